@@ -1,0 +1,119 @@
+"""Atomic table versions on plain Parquet, using only Spark writes.
+
+Parquet has no transaction log, so a table here is a folder of immutable
+data folders plus an append-only commit log (itself a small Parquet table).
+Data is written first, to a folder of its own; it becomes visible only when
+its commit row is appended.  A job that dies mid-write leaves an uncommitted
+folder that readers never see, so every visible state is a complete one.
+
+* ``SnapshotTable``: each commit replaces the whole state (one or more named
+  parts, committed together) -- used for keyed upserts.
+* ``AppendTable``: each commit adds one batch folder -- used for
+  exactly-once appends.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType(), False),
+    T.StructField("paths", T.MapType(T.StringType(), T.StringType()), False),
+    T.StructField("committed_at", T.TimestampType(), False),
+])
+
+
+class CommitLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.path = f"{self.root}/_commits"
+
+    def entries(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def latest(self):
+        log = self.entries()
+        if log is None:
+            return None
+        rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
+        return rows[0] if rows else None
+
+    def next_seq(self) -> int:
+        last = self.latest()
+        return 0 if last is None else int(last.seq) + 1
+
+    def data_path(self, seq: int, part: str) -> str:
+        return f"{self.root}/{part}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, seq: int, paths: dict[str, str]) -> None:
+        row = [(seq, paths, datetime.now(timezone.utc))]
+        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+
+class SnapshotTable:
+    """A table whose every commit is a complete new state of its named parts."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+        self.spark = spark
+        self.log = CommitLog(spark, root)
+        self.schemas = schemas
+
+    def read(self, part: str) -> DataFrame:
+        last = self.log.latest()
+        schema = self.schemas[part]
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(last.paths[part])
+
+    def replace(self, parts: dict[str, DataFrame]) -> int:
+        """Write every part to a fresh folder, then commit them together."""
+        seq = self.log.next_seq()
+        paths = {}
+        for name, df in parts.items():
+            paths[name] = self.log.data_path(seq, name)
+            df.select(*[f.name for f in self.schemas[name].fields]).write.parquet(paths[name])
+        self.log.commit(seq, paths)
+        return seq
+
+
+class AppendTable:
+    """A table that grows by committed batches; each batch may hold several parts
+    (for example accepted rows and quarantined rows), committed together."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+        self.spark = spark
+        self.log = CommitLog(spark, root)
+        self.schemas = schemas
+
+    def batch_paths(self, part: str) -> list[str]:
+        log = self.log.entries()
+        if log is None:
+            return []
+        rows = log.select(F.col("paths")[part].alias("p")).where(F.col("p").isNotNull()).collect()
+        return [r.p for r in rows]
+
+    def read(self, part: str) -> DataFrame:
+        paths = self.batch_paths(part)
+        schema = self.schemas[part]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def append(self, parts: dict[str, DataFrame]) -> int:
+        seq = self.log.next_seq()
+        paths = {}
+        for name, df in parts.items():
+            paths[name] = self.log.data_path(seq, name)
+            df.select(*[f.name for f in self.schemas[name].fields]).write.parquet(paths[name])
+        self.log.commit(seq, paths)
+        return seq
