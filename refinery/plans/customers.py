@@ -266,3 +266,185 @@ def customer_quality_check(spark: SparkSession, data_dir: str, now: datetime | N
 def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed customers linked, directly or through others, by equal email or phone."""
     return clusters.duplicate_clusters(spark, cleansed(spark, data_dir))
+
+
+# Reference SQL (DuckDB, input tables as views named after them), used to test
+# the reports above.  Run-time clock columns are left out: they are not data.
+
+VALID_KEY_SQL = ("CASE WHEN regexp_full_match(trim(customer_id, ' '), '[+-]?[0-9]+') "
+                 "THEN try_cast(trim(customer_id, ' ') AS INTEGER) END")
+
+CLEANSED_CUSTOMERS_SQL = f"""
+WITH keyed AS (
+  SELECT {VALID_KEY_SQL} AS k, customer_name, email, phone, source_file, line_no, landed_at
+  FROM customer_rows
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY landed_at DESC, source_file DESC,
+                                                       line_no DESC) AS rn
+  FROM keyed WHERE k IS NOT NULL
+), cleaned AS (
+  SELECT k AS customer_id, trim(customer_name, ' ') AS customer_name,
+         lower(trim(email, ' ')) AS email, regexp_replace(phone, '[^0-9]', '', 'g') AS phone,
+         landed_at AS ingestion_timestamp
+  FROM ranked WHERE rn = 1
+)
+SELECT customer_id, customer_name, email, phone,
+       email IS NOT NULL AS has_email, phone IS NOT NULL AS has_phone,
+       customer_name IS NOT NULL AND email IS NOT NULL AND phone IS NOT NULL AS is_complete,
+       ingestion_timestamp
+FROM cleaned
+"""
+
+COVERAGE_COUNTS_SQL = f"""
+WITH silver AS ({CLEANSED_CUSTOMERS_SQL})
+SELECT count(DISTINCT customer_id) AS total_customers, count(*) AS total_records,
+       CAST(count_if(has_email) AS BIGINT) AS customers_with_email,
+       CAST(count_if(has_phone) AS BIGINT) AS customers_with_phone,
+       CAST(count_if(is_complete) AS BIGINT) AS complete_profiles,
+       round(count_if(has_email)::DOUBLE / nullif(count(DISTINCT customer_id), 0) * 100, 2) AS email_coverage_pct,
+       round(count_if(has_phone)::DOUBLE / nullif(count(DISTINCT customer_id), 0) * 100, 2) AS phone_coverage_pct,
+       round(count_if(is_complete)::DOUBLE / nullif(count(DISTINCT customer_id), 0) * 100, 2) AS completeness_pct,
+       'customer_summary' AS metric_name
+FROM silver
+"""
+
+SILVER_QUALITY_SUMMARY_SQL = f"""
+WITH silver AS ({CLEANSED_CUSTOMERS_SQL})
+SELECT count(*) AS total_records, CAST(count_if(has_email) AS BIGINT) AS records_with_email,
+       CAST(count_if(has_phone) AS BIGINT) AS records_with_phone,
+       CAST(count_if(is_complete) AS BIGINT) AS complete_records
+FROM silver
+"""
+
+CUSTOMER_LOAD_STATS_SQL = """
+SELECT count(*) AS total_records, count(DISTINCT source_file) AS source_files,
+       min(landed_at) AS first_ingestion, max(landed_at) AS last_ingestion
+FROM customer_rows
+"""
+
+CUSTOMER_NULL_PROFILE_SQL = """
+SELECT """ + ",\n       ".join(
+    f"CAST(count_if({c} IS NULL) AS BIGINT) AS {c}" for c in
+    ("customer_id", "customer_name", "email", "phone", "city", "state", "postcode",
+     "loyalty_segment", "signup_date", "updated_at", "source_file", "line_no", "landed_at")) + """
+FROM customer_rows
+"""
+
+NULL_PROFILE_BY_FILE_SQL = """
+SELECT source_file, count(*) AS rows,
+       CAST(count_if(customer_id IS NULL) AS BIGINT) AS null_customer_id,
+       CAST(count_if(customer_name IS NULL) AS BIGINT) AS null_customer_name,
+       CAST(count_if(email IS NULL) AS BIGINT) AS null_email,
+       CAST(count_if(phone IS NULL) AS BIGINT) AS null_phone
+FROM customer_rows GROUP BY source_file
+"""
+
+CUSTOMER_DUPLICATE_COUNT_SQL = """
+WITH per_key AS (SELECT customer_id, count(*) AS n FROM customer_rows GROUP BY customer_id)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS total_records, count(*) AS distinct_keys,
+       CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS duplicate_records
+FROM per_key
+"""
+
+DUPLICATE_KEYS_TOP_SQL = """
+WITH per_key AS (SELECT customer_id, count(*) AS n FROM customer_rows GROUP BY customer_id)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, customer_id ASC NULLS FIRST) AS INTEGER) AS rank,
+       customer_id AS customer_id_text, n AS rows
+FROM per_key ORDER BY n DESC, customer_id ASC NULLS FIRST LIMIT 20
+"""
+
+LOAD_ROW_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS load_day,
+       count(DISTINCT (source_file, landed_at)) AS loads, count(DISTINCT source_file) AS files,
+       count(*) AS rows, count(DISTINCT (source_file, line_no, landed_at)) AS distinct_rows
+FROM customer_rows GROUP BY 1
+"""
+
+DROP_MISSING_CUSTOMER_KEYS_SQL = """
+SELECT * FROM customer_rows WHERE customer_id IS NOT NULL AND customer_id <> ''
+"""
+
+CUSTOMER_KEY_CAST_SQL = f"""
+SELECT customer_id AS customer_id_text, {VALID_KEY_SQL} AS customer_id, count(*) AS rows
+FROM customer_rows GROUP BY customer_id
+"""
+
+CUSTOMER_KEY_REJECTS_SQL = f"""
+SELECT DISTINCT source_file, line_no, landed_at, customer_id AS customer_id_text,
+       CASE WHEN customer_id IS NULL OR trim(customer_id, ' ') = '' THEN 'missing'
+            ELSE 'invalid' END AS reason
+FROM customer_rows WHERE ({VALID_KEY_SQL}) IS NULL
+"""
+
+LATEST_CUSTOMER_RECORD_SQL = f"""
+WITH keyed AS (SELECT {VALID_KEY_SQL} AS k, source_file, line_no, landed_at FROM customer_rows),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY landed_at DESC, source_file DESC,
+                                                       line_no DESC) AS rn,
+         count(*) OVER (PARTITION BY k) AS versions
+  FROM keyed WHERE k IS NOT NULL)
+SELECT k AS customer_id, source_file, line_no, landed_at, versions FROM ranked WHERE rn = 1
+"""
+
+CLEAN_CONTACT_FIELDS_SQL = """
+SELECT DISTINCT source_file, line_no, landed_at, trim(customer_name, ' ') AS customer_name,
+       lower(trim(email, ' ')) AS email, regexp_replace(phone, '[^0-9]', '', 'g') AS phone
+FROM customer_rows
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT 'landed' AS stage, count(*) AS rows FROM customer_rows
+UNION ALL SELECT 'distinct_records', count(*) FROM (SELECT DISTINCT source_file, line_no, landed_at FROM customer_rows)
+UNION ALL SELECT 'valid_key', count(*) FROM customer_rows WHERE ({VALID_KEY_SQL}) IS NOT NULL
+UNION ALL SELECT 'cleansed', count(*) FROM ({CLEANSED_CUSTOMERS_SQL})
+"""
+
+CUSTOMER_ROW_LOSS_SQL = f"""
+WITH c AS (SELECT (SELECT count(*) FROM customer_rows) AS b,
+                  (SELECT count(*) FROM ({CLEANSED_CUSTOMERS_SQL})) AS a)
+SELECT b AS before_records, a AS after_records, b - a AS records_dropped,
+       CASE WHEN b = 0 THEN 0.0 ELSE (b - a)::DOUBLE / b * 100 END AS drop_pct,
+       CASE WHEN b = 0 THEN 0.0 ELSE (b - a)::DOUBLE / b * 100 END > 10 AS warning
+FROM c
+"""
+
+DAILY_COVERAGE_HISTORY_SQL = f"""
+WITH days AS (SELECT DISTINCT CAST(timezone('UTC', landed_at) AS DATE) AS d FROM customer_rows),
+keyed AS (
+  SELECT {VALID_KEY_SQL} AS k, customer_name, email, phone, source_file, line_no, landed_at
+  FROM customer_rows),
+state_at AS (
+  SELECT d, k, customer_name, email, phone,
+         row_number() OVER (PARTITION BY d, k ORDER BY landed_at DESC, source_file DESC,
+                                                       line_no DESC) AS rn
+  FROM days JOIN keyed ON k IS NOT NULL
+                      AND timezone('UTC', landed_at) < CAST(d + INTERVAL 1 DAY AS TIMESTAMP)),
+flags AS (
+  SELECT d, k, lower(trim(email, ' ')) IS NOT NULL AS e, phone IS NOT NULL AS p,
+         customer_name IS NOT NULL AND email IS NOT NULL AND phone IS NOT NULL AS c
+  FROM state_at WHERE rn = 1)
+SELECT days.d AS snapshot_day, count(k) AS total_customers,
+       CAST(count_if(e) AS BIGINT) AS customers_with_email,
+       CAST(count_if(p) AS BIGINT) AS customers_with_phone,
+       CAST(count_if(c) AS BIGINT) AS complete_profiles,
+       round(count_if(e)::DOUBLE / nullif(count(k), 0) * 100, 2) AS email_coverage_pct,
+       round(count_if(p)::DOUBLE / nullif(count(k), 0) * 100, 2) AS phone_coverage_pct,
+       round(count_if(c)::DOUBLE / nullif(count(k), 0) * 100, 2) AS completeness_pct
+FROM days LEFT JOIN flags ON flags.d = days.d GROUP BY days.d
+"""
+
+CUSTOMER_DUPLICATE_CLUSTERS_SQL = f"""
+WITH RECURSIVE silver AS ({CLEANSED_CUSTOMERS_SQL}),
+edges AS (
+  SELECT a.customer_id AS x, b.customer_id AS y FROM silver a JOIN silver b
+    ON a.email = b.email AND a.email <> '' AND a.customer_id <> b.customer_id
+  UNION
+  SELECT a.customer_id, b.customer_id FROM silver a JOIN silver b
+    ON a.phone = b.phone AND a.phone <> '' AND a.customer_id <> b.customer_id),
+reach(x, y) AS (
+  SELECT x, x FROM edges
+  UNION
+  SELECT reach.x, edges.y FROM reach JOIN edges ON reach.y = edges.x),
+comp AS (SELECT x AS customer_id, min(y) AS cluster_id FROM reach GROUP BY x)
+SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.functions.rules import load_rules
 from refinery.operators import digest as D
 from refinery.operators import extract
+from refinery.plans.releases import ENTRIES_OF_PAGES_SQL, ENTRY_DATE_SQL, OK_PAGES_SQL
 from refinery.sources import pages as P
 from refinery.sources import tables
 
@@ -97,3 +98,151 @@ def highlight_poster_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def poster_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = D.monthly_counts(months(spark, data_dir), window_entries(spark, data_dir))
     return D.monthly_bars(monthly)
+
+
+# Reference SQL (DuckDB, input tables as views named after them), used to test
+# the reports above.  ``we`` holds every request's window entries with arrival.
+
+WINDOW_ENTRIES_SQL = f"""
+WITH {OK_PAGES_SQL},
+req AS (SELECT request_id, feed, as_of, coalesce(n_months, 3) AS n FROM digest_requests),
+months AS (
+  SELECT request_id, feed, as_of, n, month_index,
+         CAST(date_trunc('month', as_of) - to_months(CAST(n - month_index AS INTEGER)) AS DATE) AS month_start
+  FROM (SELECT *, CAST(unnest(range(1, n + 1)) AS INTEGER) AS month_index FROM req)
+), cands AS (
+  SELECT m.request_id, m.month_index, m.month_start, o.page_id, o.url, o.fetched_at
+  FROM months m JOIN ok o ON o.feed = m.feed AND o.page_year = year(m.month_start)
+                         AND o.page_month = month(m.month_start)
+  WHERE o.fetched_at < timezone('UTC', CAST(m.as_of + INTERVAL 1 DAY AS TIMESTAMP))
+), wp AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id, month_index
+                                              ORDER BY fetched_at DESC, page_id DESC) AS rn FROM cands)
+  WHERE rn = 1
+), pages AS (SELECT * FROM ok WHERE page_id IN (SELECT page_id FROM wp)),
+{ENTRIES_OF_PAGES_SQL},
+we AS (
+  SELECT wp.request_id, wp.month_index, wp.month_start, e.position, e.title, e.date, e.description,
+         e.url, e.category, e.tier, strftime(wp.month_start, '%B') AS month,
+         row_number() OVER (PARTITION BY wp.request_id ORDER BY wp.month_index, e.position) AS arrival
+  FROM wp JOIN entries e ON e.page_id = wp.page_id
+), cat AS (
+  SELECT request_id, category, count(*) AS entries, min(arrival) AS first FROM we GROUP BY ALL
+), counts AS (
+  SELECT request_id, category, entries, first,
+         CAST(row_number() OVER (PARTITION BY request_id ORDER BY entries DESC, first) AS INTEGER) AS rank
+  FROM cat
+), digest AS (
+  SELECT f.request_id, f.category, c.rank AS category_rank, CAST(f.item_rank AS INTEGER) AS item_rank,
+         f.title, f.date, f.url, c.entries AS category_total,
+         CAST(greatest(c.entries - 6, 0) AS BIGINT) AS not_shown
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id, category ORDER BY arrival) AS item_rank
+        FROM we) f
+  JOIN counts c ON c.request_id = f.request_id AND c.category = f.category
+  WHERE f.item_rank <= 6
+), top5 AS (
+  SELECT * FROM (
+    SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY tier, category, arrival)
+                            AS INTEGER) AS rank, title, category, tier, date, url FROM we)
+  WHERE rank <= 5
+), monthly AS (
+  SELECT m.request_id, m.month_index, m.month_start, strftime(m.month_start, '%B %Y') AS month_label,
+         count(we.arrival) AS entries
+  FROM months m LEFT JOIN we ON we.request_id = m.request_id AND we.month_index = m.month_index
+  GROUP BY ALL
+)"""
+
+TRAILING_MONTHS_SQL = WINDOW_ENTRIES_SQL + """
+SELECT request_id, month_index, month_start, strftime(month_start, '%B %Y') AS month_label FROM months
+"""
+
+DIGEST_WINDOW_PAGES_SQL = WINDOW_ENTRIES_SQL + """
+SELECT request_id, month_index, month_start, page_id, url FROM wp
+"""
+
+RELEASE_DIGEST_SQL = WINDOW_ENTRIES_SQL + """
+SELECT request_id, CAST(arrival AS INTEGER) AS arrival, title, date, description, category, tier, month, url
+FROM we
+"""
+
+CATEGORY_COUNTS_SQL = WINDOW_ENTRIES_SQL + """
+SELECT request_id, category, entries, rank FROM counts
+"""
+
+MONTHLY_COUNTS_SQL = WINDOW_ENTRIES_SQL + """
+SELECT request_id, month_start, month_label, entries FROM monthly
+"""
+
+CATEGORY_SHARE_SQL = WINDOW_ENTRIES_SQL + """
+, share AS (
+  SELECT request_id, category, entries,
+         entries / sum(entries) OVER (PARTITION BY request_id) * 100.0 AS share_pct,
+         CAST(row_number() OVER (PARTITION BY request_id ORDER BY first) AS INTEGER) AS first_seen
+  FROM cat)
+SELECT request_id, category, entries, share_pct,
+       CAST(CAST(round_even(share_pct, 0) AS BIGINT) AS VARCHAR) || '%' AS share_label, first_seen
+FROM share
+"""
+
+PERIOD_SUMMARY_SQL = WINDOW_ENTRIES_SQL + """
+SELECT m.request_id,
+       strftime(min(m.month_start), '%B %Y') AS first_month,
+       strftime(max(m.month_start), '%B %Y') AS last_month,
+       CAST(sum(coalesce(mo.entries, 0)) AS BIGINT) AS total_entries,
+       any_value(m.as_of) AS generated_on
+FROM months m JOIN monthly mo ON mo.request_id = m.request_id AND mo.month_index = m.month_index
+GROUP BY m.request_id
+"""
+
+CATEGORY_DIGEST_SQL = WINDOW_ENTRIES_SQL + """
+SELECT * FROM digest
+"""
+
+NUMBERED_LISTING_SQL = WINDOW_ENTRIES_SQL + f"""
+SELECT request_id,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY {ENTRY_DATE_SQL} DESC NULLS LAST, arrival)
+            AS INTEGER) AS n,
+       date, category, title AS "update", month
+FROM we
+"""
+
+NUMBERED_LISTING_LEXICAL_SQL = WINDOW_ENTRIES_SQL + """
+SELECT request_id,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY date DESC, arrival) AS INTEGER) AS n,
+       date, category, title AS "update", month
+FROM we
+"""
+
+TOP_HIGHLIGHTS_SQL = WINDOW_ENTRIES_SQL + """
+SELECT * FROM top5
+"""
+
+DIVERSE_HIGHLIGHTS_SQL = WINDOW_ENTRIES_SQL + """
+, placed AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id, category ORDER BY tier, arrival) AS place FROM we)
+SELECT * FROM (
+  SELECT request_id,
+         CAST(row_number() OVER (PARTITION BY request_id ORDER BY place > 1, tier, category, arrival)
+              AS INTEGER) AS rank, title, category, tier, date, url
+  FROM placed)
+WHERE rank <= 5
+"""
+
+DIGEST_CARD_LINES_SQL = WINDOW_ENTRIES_SQL + """
+SELECT request_id, category, category_rank, item_rank,
+       CASE WHEN length(title) > 95 THEN left(title, 95) || '...' ELSE title END AS title_text,
+       left(replace(date, ',', ''), 12) AS date_label,
+       CASE WHEN not_shown > 0 THEN '+' || CAST(not_shown AS VARCHAR) || ' more' END AS more_label
+FROM digest
+"""
+
+HIGHLIGHT_POSTER_LINES_SQL = WINDOW_ENTRIES_SQL + """
+SELECT request_id, rank,
+       CASE WHEN length(title) > 80 THEN left(title, 80) || '...' ELSE title END AS title_text,
+       category, left(date, 12) AS date_label
+FROM top5
+"""
+
+POSTER_MONTHLY_BARS_SQL = WINDOW_ENTRIES_SQL + """
+SELECT request_id, month_index AS bar, strftime(month_start, '%b %y') AS short_label, entries FROM monthly
+"""

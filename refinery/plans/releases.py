@@ -179,3 +179,145 @@ def weekly_release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ga_entries").cast("string"), F.lit(" generally available."))
     return joined.select("feed", "week_start", "entries", "ga_entries", "top_categories",
                          summary.alias("summary"))
+
+
+# Reference SQL (DuckDB, input tables as views named after them), used to test
+# the reports above.  DuckDB's regex engine is RE2, whose \s lacks U+000B, so
+# white space is spelled out; the rules are joined as data.
+
+WS_RE2 = r"[\s\x{0b}\p{Z}\x{85}\x{1c}-\x{1f}]"
+ENTRY_PATTERN_RE2 = (rf"(?s)<h2[^>]*id=([^>]+)>(.+?)</h2>{WS_RE2}*<p><strong>(.+?)</strong></p>"
+                     rf"{WS_RE2}*<p>(.+?)</p>")
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{WS_RE2}+|{WS_RE2}+$', '', 'g')"
+
+
+def _markup_sql(x: str) -> str:
+    return f"regexp_replace(regexp_replace({x}, '<!--[^>]*-->', '', 'g'), '<[^>]+>', '', 'g')"
+
+
+def _group_sql(i: int) -> str:
+    return f"regexp_extract(m, '{ENTRY_PATTERN_RE2}', {i})"
+
+
+_TITLE_SQL = _strip_sql(
+    f"regexp_replace({_markup_sql(_group_sql(2))}, "
+    r"'[\x{80}-\x{FF}\x{200B}-\x{200F}\x{2028}-\x{202E}]', '', 'g')")
+_DESCRIPTION_SQL = (f"left(regexp_replace({_strip_sql(_markup_sql(_group_sql(4)))}, "
+                    f"'{WS_RE2}+', ' ', 'g'), 250)")
+
+# Entries of the page rows in the CTE named ``pages`` (one row per page_id).
+ENTRIES_OF_PAGES_SQL = f"""
+matches AS (
+  SELECT page_id, feed, page_year, page_month, url,
+         unnest(regexp_extract_all(html, '{ENTRY_PATTERN_RE2}', 0)) AS m,
+         CAST(generate_subscripts(regexp_extract_all(html, '{ENTRY_PATTERN_RE2}', 0), 1) AS INTEGER) AS position
+  FROM pages
+), parsed AS (
+  SELECT page_id, feed, page_year, page_month, position,
+         {_strip_sql(_group_sql(1))} AS anchor,
+         {_TITLE_SQL} AS title,
+         {_strip_sql(_group_sql(3))} AS date,
+         {_DESCRIPTION_SQL} AS description, url AS page_url
+  FROM matches
+), titled AS (
+  SELECT t.title, min(r.priority * 1000000 + r.rule_id) AS best
+  FROM (SELECT DISTINCT title FROM parsed) t
+  LEFT JOIN category_rules r ON contains(lower(t.title), r.keyword)
+  GROUP BY t.title
+), entries AS (
+  SELECT p.page_id, p.feed, p.page_year, p.page_month, p.position, p.anchor, p.title, p.date,
+         p.description, p.page_url || '#' || p.anchor AS url,
+         coalesce(r.label, 'Other') AS category,
+         CASE WHEN contains(lower(p.title), 'generally available') AND NOT contains(lower(p.title), 'ga') THEN 0
+              WHEN contains(lower(p.title), 'public preview') THEN 1
+              WHEN contains(lower(p.title), 'beta') THEN 2 ELSE 3 END AS tier,
+         r.priority, r.keyword
+  FROM parsed p JOIN titled t ON t.title = p.title
+  LEFT JOIN category_rules r ON r.priority * 1000000 + r.rule_id = t.best
+)"""
+
+OK_PAGES_SQL = """
+ok AS (
+  SELECT DISTINCT ON (page_id) * FROM release_pages WHERE status_code = 200 AND html IS NOT NULL
+)"""
+
+CURRENT_PAGES_SQL = OK_PAGES_SQL + """, pages AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed, page_year, page_month
+                                              ORDER BY fetched_at DESC, page_id DESC) AS rn FROM ok)
+  WHERE rn = 1
+)"""
+
+ENTRY_SELECT = ("SELECT page_id, feed, page_year, page_month, position, anchor, title, date, description, "
+                "url, category, tier FROM entries")
+
+EXTRACT_RELEASE_ENTRIES_SQL = f"WITH {OK_PAGES_SQL}, pages AS (SELECT * FROM ok), {ENTRIES_OF_PAGES_SQL}\n{ENTRY_SELECT}"
+CURRENT_RELEASE_ENTRIES_SQL = f"WITH {CURRENT_PAGES_SQL}, {ENTRIES_OF_PAGES_SQL}\n{ENTRY_SELECT}"
+
+CLASSIFY_ENTRY_TITLES_SQL = (f"WITH {OK_PAGES_SQL}, pages AS (SELECT * FROM ok), {ENTRIES_OF_PAGES_SQL}\n"
+                             "SELECT DISTINCT title, category, priority, keyword FROM entries")
+RELEASE_TIERS_SQL = (f"WITH {OK_PAGES_SQL}, pages AS (SELECT * FROM ok), {ENTRIES_OF_PAGES_SQL}\n"
+                     "SELECT DISTINCT title, tier FROM entries")
+
+PAGE_FETCH_HEALTH_SQL = f"""
+WITH {CURRENT_PAGES_SQL}, {ENTRIES_OF_PAGES_SQL},
+log AS (SELECT DISTINCT ON (page_id) * FROM release_pages),
+cur AS (SELECT feed, page_year, page_month, count(*) AS n FROM entries GROUP BY ALL),
+health AS (
+  SELECT feed, page_year, page_month, count(*) AS attempts,
+         CAST(count_if(status_code = 200 AND html IS NOT NULL) AS BIGINT) AS ok,
+         CAST(count_if(status_code = 404) AS BIGINT) AS not_found,
+         CAST(count_if(status_code BETWEEN 500 AND 599) AS BIGINT) AS server_errors,
+         CAST(count_if(status_code IS NULL) AS BIGINT) AS timeouts,
+         arg_max(status_code, (fetched_at, page_id)) AS latest_status
+  FROM log GROUP BY ALL)
+SELECT h.*, coalesce(c.n, 0) AS current_entries
+FROM health h LEFT JOIN cur c USING (feed, page_year, page_month)
+"""
+
+CATEGORY_MONTH_TREND_SQL = (f"WITH {CURRENT_PAGES_SQL}, {ENTRIES_OF_PAGES_SQL}\n"
+                            "SELECT feed, page_year, page_month, category, count(*) AS entries "
+                            "FROM entries GROUP BY ALL")
+RELEASE_STAGE_COUNTS_SQL = (f"WITH {CURRENT_PAGES_SQL}, {ENTRIES_OF_PAGES_SQL}\n"
+                            "SELECT feed, category, tier, count(*) AS entries FROM entries GROUP BY ALL")
+
+RULE_KEYWORD_HITS_SQL = f"""
+WITH {CURRENT_PAGES_SQL}, {ENTRIES_OF_PAGES_SQL}
+SELECT r.rule_id, r.priority, r.label, r.keyword,
+       CAST(count_if(contains(lower(e.title), r.keyword)) AS BIGINT) AS contained,
+       CAST(count_if(e.priority = r.priority AND e.keyword = r.keyword) AS BIGINT) AS decided
+FROM category_rules r, entries e GROUP BY ALL
+"""
+
+HEADING_EXTRACTION_GAPS_SQL = f"""
+WITH {OK_PAGES_SQL}
+SELECT page_id, feed, page_year, page_month,
+       CAST((length(html) - length(replace(html, '<h2', ''))) / 3 AS BIGINT) AS headings,
+       CAST(len(regexp_extract_all(html, '{ENTRY_PATTERN_RE2}', 0)) AS BIGINT) AS entries,
+       CAST(greatest((length(html) - length(replace(html, '<h2', ''))) / 3
+                     - len(regexp_extract_all(html, '{ENTRY_PATTERN_RE2}', 0)), 0) AS BIGINT) AS gap
+FROM ok
+"""
+
+# An entry date such as 'June 3, 2025': full English month name, day, comma, year.
+ENTRY_DATE_SQL = ("CASE WHEN regexp_full_match(date, '(January|February|March|April|May|June|July|"
+                  "August|September|October|November|December) [0-9]{1,2}, [0-9]{4}') "
+                  "THEN CAST(try_strptime(date, '%B %d, %Y') AS DATE) END")
+
+ENTRY_DATE_MISMATCHES_SQL = f"""
+WITH {CURRENT_PAGES_SQL}, {ENTRIES_OF_PAGES_SQL},
+d AS (SELECT page_id, position, date, page_year, page_month, {ENTRY_DATE_SQL} AS parsed_date FROM entries)
+SELECT page_id, position, date, parsed_date,
+       CASE WHEN parsed_date IS NULL THEN 'unparsed' ELSE 'other_month' END AS problem
+FROM d
+WHERE parsed_date IS NULL OR year(parsed_date) <> page_year OR month(parsed_date) <> page_month
+"""
+
+UNCATEGORISED_TITLES_SQL = f"""
+WITH {CURRENT_PAGES_SQL}, {ENTRIES_OF_PAGES_SQL},
+t AS (SELECT title, count(*) AS entries, count(DISTINCT feed) AS feeds FROM entries
+      WHERE category = 'Other' GROUP BY title)
+SELECT CAST(row_number() OVER (ORDER BY entries DESC, title) AS INTEGER) AS rank, title, entries, feeds FROM t
+"""
