@@ -39,11 +39,10 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read a rule table; its size is checked before it reaches the driver."""
-    n = rules.count()
-    if n > MAX_COMPILED_RULES:
-        raise ValueError(f"rule table has {n} rows; at most {MAX_COMPILED_RULES} can be compiled")
-    rows = rules.select("rule_id", "priority", "label", "keyword").collect()
+    """Read a rule table; at most ``MAX_COMPILED_RULES + 1`` rows ever reach the driver."""
+    rows = rules.select("rule_id", "priority", "label", "keyword").limit(MAX_COMPILED_RULES + 1).collect()
+    if len(rows) > MAX_COMPILED_RULES:
+        raise ValueError(f"rule table has more than {MAX_COMPILED_RULES} rows; too many to compile")
     out = [Rule(int(r.rule_id), int(r.priority), r.label, r.keyword) for r in rows]
     return sorted(out, key=lambda r: (r.priority, r.rule_id))
 

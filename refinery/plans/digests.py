@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.functions.rules import load_rules
 from refinery.operators import digest as D
 from refinery.operators import extract
+from refinery.session import spread_for_cpu
 from refinery.plans.releases import ENTRIES_OF_PAGES_SQL, ENTRY_DATE_SQL, OK_PAGES_SQL
 from refinery.sources import pages as P
 from refinery.sources import tables
@@ -31,7 +32,7 @@ def window_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = tables.release_pages(spark, data_dir)
     chosen = window_pages(spark, data_dir)
     rules = load_rules(tables.category_rules(spark, data_dir))
-    entries = extract.unique_entries(extract.extract_entries(P.pages_by_id(pages, chosen), rules))
+    entries = extract.unique_entries(extract.extract_entries(spread_for_cpu(P.pages_by_id(pages, chosen)), rules))
     return D.window_entries(chosen, entries)
 
 

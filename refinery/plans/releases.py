@@ -12,6 +12,7 @@ from refinery.functions.dates import parse_entry_date
 from refinery.functions.rules import load_rules
 from refinery.operators import extract
 from refinery.operators.ranking import global_rank
+from refinery.session import spread_for_cpu
 from refinery.sources import pages as P
 from refinery.sources import tables
 
@@ -26,7 +27,7 @@ def _rules(spark: SparkSession, data_dir: str):
 
 
 def _entries_of(pages: DataFrame, rules) -> DataFrame:
-    return extract.unique_entries(extract.extract_entries(pages, rules))
+    return extract.unique_entries(extract.extract_entries(spread_for_cpu(pages), rules))
 
 
 def extract_release_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ def rule_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heading_extraction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per successful page: '<h2' occurrences versus extracted entries."""
-    pages = P.successful(tables.release_pages(spark, data_dir))
+    pages = spread_for_cpu(P.successful(tables.release_pages(spark, data_dir)))
     per_page = pages.select(
         "page_id", *P.FEED_MONTH, extract.heading_count("html").alias("headings"),
         F.size(extract.entry_matches("html")).cast("long").alias("entries"))

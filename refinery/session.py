@@ -68,3 +68,17 @@ def new_namespace(spark: SparkSession, prefix: str = "refinery") -> str:
     location = new_work_dir(spark, schema)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{schema} LOCATION '{location}'")
     return f"spark_catalog.{schema}"
+
+
+def spread_for_cpu(df):
+    """Spread rows over all cores before CPU-heavy per-row work (regex parsing).
+
+    A scan of few, large rows (whole pages, whole files) may come back as fewer
+    partitions than the cluster has cores.  Only then are the rows
+    redistributed; a scan that is already split is left alone, so large inputs
+    pay no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 # A quoted field: quotes around runs of non-quotes and doubled quotes.
 QUOTED = r'"(?:[^"]++|"")*+"'
-# One record up to and including its LF (or the end of the body). An
-# unquoted field runs to the next comma or LF; a quoted field not followed by
-# a delimiter falls back to being read as unquoted text.
-RECORD_PATTERN = rf'(?:{QUOTED}|[^,\n]*+)(?:,(?:{QUOTED}|[^,\n]*+))*(?:\n|\z)'
+# One record up to and including its line end (or the end of the body). An
+# unquoted field runs to the next comma or LF (a CR before the LF stays in the
+# record text and is removed with the line end); a quoted field not followed
+# by a delimiter falls back to being read as unquoted text.
+RECORD_PATTERN = rf'(?:{QUOTED}|[^,\n]*+)(?:,(?:{QUOTED}|[^,\n]*+))*(?:\r?\n|\z)'
 # The header: the first record of a body, without its line end.
 HEADER_PATTERN = rf'\A(?:{QUOTED}|[^,\n]*+)(?:,(?:{QUOTED}|[^,\n]*+))*'
 # Fields of a record prefixed with one comma: each match is a comma and one field.
