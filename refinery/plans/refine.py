@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators import checks, cleanse, coverage
-from refinery.session import new_namespace, new_work_dir
+from refinery.session import new_namespace
 from refinery.sources import catalog, csv_drops, tables
 
 LAYERS = ("bronze_customers", "silver_customers", "gold_customer_summary", "gold_quality_metrics")
@@ -54,10 +54,9 @@ def ingest_csv(spark: SparkSession, files: DataFrame, namespace: str, run_id: st
 
 def compact_layer(spark: SparkSession, table: str) -> None:
     """Rewrite a layer table into few files at a new location and repoint the table."""
-    dest = new_work_dir(spark, table.split(".")[-1] + "-compacted")
+    dest = catalog.fresh_location(spark, table)
     catalog.compact_table(spark, spark.read.table(table), dest)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{dest}'")
-    spark.catalog.refreshTable(table)
+    catalog.relocate_table(spark, table, dest)
 
 
 def build_layers(spark: SparkSession, raw: DataFrame, namespace: str, now: datetime | None = None,

@@ -1,8 +1,12 @@
 """Layer tables: replace, refresh without schema change, append, compact, scan.
 
 Tables are Parquet tables in the session catalog, addressed as
-``catalog.schema.table``.  Parquet has no transaction log, so an overwrite is
-not atomic; jobs that need atomic replacement use ``versioned`` tables.
+``catalog.schema.table``.  Every overwrite writes a new location under the
+shared work folder and then points the table at it, so files written by an
+earlier run are never deleted or rewritten in place, and a failed write
+leaves the previous version in place.  Old versions are left for retention
+and clean-up outside the job.  Jobs that need atomic multi-part commits use
+``refinery.streaming.store``.
 """
 
 from __future__ import annotations
@@ -10,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from refinery.session import new_work_dir
+
 DEFAULT_FORMAT = "parquet"
 
 
@@ -36,9 +42,21 @@ def check_same_schema(current: T.StructType, incoming: T.StructType, table: str)
             f"{_shape(current)} -> {_shape(incoming)}")
 
 
-def replace_table(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Overwrite rows and schema of ``table`` (created when absent)."""
-    df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").saveAsTable(table)
+def fresh_location(spark: SparkSession, table: str) -> str:
+    return new_work_dir(spark, table.replace("`", "").replace(".", "__"))
+
+
+def replace_table(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> str:
+    """Replace rows and schema of ``table`` (created when absent); returns the new location."""
+    location = fresh_location(df.sparkSession, table)
+    df.write.format(fmt).mode("overwrite").option("path", location).saveAsTable(table)
+    return location
+
+
+def relocate_table(spark: SparkSession, table: str, location: str) -> None:
+    """Point ``table`` at data already written (same schema) at ``location``."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
 
 
 def refresh_table(spark: SparkSession, df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> None:
@@ -47,17 +65,19 @@ def refresh_table(spark: SparkSession, df: DataFrame, table: str, fmt: str = DEF
     A rejected refresh raises before anything is written, so the old rows and
     schema stay in place.  An absent table is created with ``df``'s schema.
     """
-    if not table_exists(spark, table):
-        df.write.format(fmt).mode("overwrite").saveAsTable(table)
-        return
-    check_same_schema(spark.read.table(table).schema, df.schema, table)
-    df.write.mode("overwrite").insertInto(table)
+    if table_exists(spark, table):
+        check_same_schema(spark.read.table(table).schema, df.schema, table)
+        location = fresh_location(spark, table)
+        df.write.format(fmt).save(location)
+        relocate_table(spark, table, location)
+    else:
+        replace_table(df, table, fmt)
 
 
 def append_table(spark: SparkSession, df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Append to ``table``, creating it on first use; a schema mismatch is an error."""
     if not table_exists(spark, table):
-        df.write.format(fmt).mode("append").saveAsTable(table)
+        df.write.format(fmt).mode("append").option("path", fresh_location(spark, table)).saveAsTable(table)
         return
     check_same_schema(spark.read.table(table).schema, df.schema, table)
     df.write.mode("append").insertInto(table)
