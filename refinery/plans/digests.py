@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.functions.rules import load_rules
 from refinery.operators import digest as D
 from refinery.operators import extract
-from refinery.session import spread_for_cpu
+from refinery.session import new_namespace, spread_for_cpu
+from refinery.sources import catalog
 from refinery.plans.releases import ENTRIES_OF_PAGES_SQL, ENTRY_DATE_SQL, OK_PAGES_SQL
 from refinery.sources import pages as P
 from refinery.sources import tables
@@ -45,10 +46,46 @@ def digest_window_pages(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 "page_id", "url")
 
 
-def release_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    we = D.with_arrival(window_entries(spark, data_dir))
-    return we.select("request_id", "arrival", "title", "date", "description", "category", "tier",
-                     "month", "url")
+DIGEST_COLUMNS = ("request_id", "arrival", "title", "date", "description", "category", "tier",
+                  "month", "url")
+
+
+def publish_digests(spark: SparkSession, data_dir: str, namespace: str) -> dict[str, str]:
+    """Write the digest entry table, then every per-request chart and listing table.
+
+    The entry table is written once and read back, so page selection and
+    entry extraction run a single time; the seven report tables are small
+    aggregations and rankings over the stored entries.  Returns the table names.
+    """
+    entries_table = f"{namespace}.digest_entries"
+    catalog.replace_table(D.with_arrival(window_entries(spark, data_dir)), entries_table)
+    we = spark.read.table(entries_table)
+    m = months(spark, data_dir)
+    reports = {
+        "category_counts": D.category_counts(we),
+        "monthly_counts": D.monthly_counts(m, we).select("request_id", "month_start", "month_label", "entries"),
+        "category_share": D.category_share(we),
+        "period_summary": D.period_summary(m, we),
+        "category_digest": D.category_digest(we),
+        "numbered_listing": D.numbered_listing(we),
+        "top_highlights": D.top_highlights(we),
+    }
+    names = {"digest_entries": entries_table}
+    for name, df in reports.items():
+        names[name] = f"{namespace}.digest_{name}"
+        catalog.replace_table(df, names[name])
+    return names
+
+
+def release_digest(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Publish every request's digest tables; returns the digest entry table."""
+    names = publish_digests(spark, data_dir, namespace or new_namespace(spark))
+    return spark.read.table(names["digest_entries"]).select(*DIGEST_COLUMNS)
+
+
+def digest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digest entry table as a lazy plan (nothing written)."""
+    return D.with_arrival(window_entries(spark, data_dir)).select(*DIGEST_COLUMNS)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

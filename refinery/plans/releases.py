@@ -12,7 +12,9 @@ from refinery.functions.dates import parse_entry_date
 from refinery.functions.rules import load_rules
 from refinery.operators import extract
 from refinery.operators.ranking import global_rank
-from refinery.session import spread_for_cpu
+from refinery.session import new_namespace, new_work_dir, spread_for_cpu
+from refinery.sources import catalog
+from refinery.streaming import jobs
 from refinery.sources import pages as P
 from refinery.sources import tables
 
@@ -30,26 +32,45 @@ def _entries_of(pages: DataFrame, rules) -> DataFrame:
     return extract.unique_entries(extract.extract_entries(spread_for_cpu(pages), rules))
 
 
-def extract_release_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry of every successful page (distinct page_id)."""
+def all_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of every successful page (distinct page_id), as a lazy plan."""
     pages = tables.release_pages(spark, data_dir)
     return _entries_of(P.successful(pages), _rules(spark, data_dir)).select(*extract.ENTRY_COLUMNS)
 
 
-def current_release_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries of each feed month's latest successful fetch only."""
+def current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of each feed month's latest successful fetch only, as a lazy plan."""
     pages = tables.release_pages(spark, data_dir)
     current = P.pages_by_id(pages, P.current_page_ids(pages))
     return _entries_of(current, _rules(spark, data_dir)).select(*extract.ENTRY_COLUMNS)
 
 
+def extract_release_entries(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Write the ``release_entries`` table of every successful page and return it."""
+    table = f"{namespace or new_namespace(spark)}.release_entries"
+    catalog.replace_table(all_entries(spark, data_dir), table)
+    return spark.read.table(table)
+
+
+def current_release_entries(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Maintain the current-entries table from the fetched pages and return it.
+
+    The pages are offered to the per-feed-month upsert, which replaces a feed
+    month's entries only for a later successful fetch; offering more fetches
+    later (or the same ones again) keeps the table current.
+    """
+    table = jobs.entries_table(spark, table_root or new_work_dir(spark, "current-entries"))
+    jobs.upsert_release_pages(spark, table, tables.release_pages(spark, data_dir), _rules(spark, data_dir))
+    return table.read("entries")
+
+
 def classify_entry_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles = extract_release_entries(spark, data_dir).select("title").distinct()
+    titles = all_entries(spark, data_dir).select("title").distinct()
     return extract.classify_titles(titles, _rules(spark, data_dir))
 
 
 def release_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_release_entries(spark, data_dir).select("title", "tier").distinct()
+    return all_entries(spark, data_dir).select("title", "tier").distinct()
 
 
 def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +84,7 @@ def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(status.between(500, 599)).cast("long").alias("server_errors"),
         F.count_if(status.isNull()).cast("long").alias("timeouts"),
         F.max(F.struct("fetched_at", "page_id", "status_code")).alias("latest"))
-    current = (current_release_entries(spark, data_dir)
+    current = (current_entries(spark, data_dir)
                .groupBy(*P.FEED_MONTH).agg(F.count(F.lit(1)).alias("current_entries")))
     return health.join(current, list(P.FEED_MONTH), "left").select(
         *P.FEED_MONTH, "attempts", "ok", "not_found", "server_errors", "timeouts",
@@ -72,12 +93,12 @@ def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (current_release_entries(spark, data_dir)
+    return (current_entries(spark, data_dir)
             .groupBy(*P.FEED_MONTH, "category").agg(F.count(F.lit(1)).alias("entries")))
 
 
 def release_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (current_release_entries(spark, data_dir)
+    return (current_entries(spark, data_dir)
             .groupBy("feed", "category", "tier").agg(F.count(F.lit(1)).alias("entries")))
 
 
@@ -88,7 +109,7 @@ def rule_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     the one-row result is then unpivoted to one row per rule.
     """
     rules = _rules(spark, data_dir)
-    entries = current_release_entries(spark, data_dir)
+    entries = current_entries(spark, data_dir)
     t = F.lower("title")
     decided_by = extract.classify_titles(entries.select("title"), rules)
     aggs = []
@@ -115,7 +136,7 @@ def heading_extraction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = current_release_entries(spark, data_dir)
+    entries = current_entries(spark, data_dir)
     parsed = entries.select("page_id", "position", "date", "page_year", "page_month",
                             parse_entry_date("date").alias("parsed_date"))
     problem = (F.when(F.col("parsed_date").isNull(), F.lit("unparsed"))
@@ -126,7 +147,7 @@ def entry_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncategorised_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = current_release_entries(spark, data_dir).where(F.col("category") == "Other")
+    entries = current_entries(spark, data_dir).where(F.col("category") == "Other")
     per_title = entries.groupBy("title").agg(F.count(F.lit(1)).alias("entries"),
                                              F.count_distinct("feed").alias("feeds"))
     ranked = global_rank(spark, per_title, [F.col("entries").desc(), F.col("title").asc()], "rank")
@@ -139,7 +160,7 @@ def deprecation_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     ``kind`` names the first matching term; ``rank`` orders each feed's
     highlights by page month (newest first), then position.
     """
-    entries = current_release_entries(spark, data_dir)
+    entries = current_entries(spark, data_dir)
     text = F.lower(F.concat_ws(" ", "title", "description"))
     kind = None
     for term in DEPRECATION_TERMS:
@@ -159,7 +180,7 @@ def weekly_release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     whose date does not parse are left out.  The summary sentence names the
     entry count, the three largest categories and the generally available count.
     """
-    entries = current_release_entries(spark, data_dir).withColumn("d", parse_entry_date("date")) \
+    entries = current_entries(spark, data_dir).withColumn("d", parse_entry_date("date")) \
         .where(F.col("d").isNotNull()).withColumn("week_start", F.date_trunc("week", "d").cast("date"))
     per_cat = entries.groupBy("feed", "week_start", "category").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("feed", "week_start").orderBy(F.col("n").desc(), "category")

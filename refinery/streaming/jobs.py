@@ -19,7 +19,7 @@ from refinery.operators import cleanse, extract
 from refinery.sources import csv_drops
 from refinery.sources import pages as P
 from refinery.session import ensure_checkpoint_dir
-from refinery.streaming.store import AppendTable, SnapshotTable
+from refinery.streaming.store import AppendTable, BucketedTable
 
 ORDER_TYPE = T.StructType([T.StructField("landed_at", T.TimestampType()),
                            T.StructField("source_file", T.StringType()),
@@ -65,23 +65,26 @@ ENTRY_STATE = T.StructType([
 
 # -- silver upserts ---------------------------------------------------------------
 
-def silver_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, {"silver": SILVER_STATE})
+def silver_table(spark: SparkSession, root: str, n_buckets: int = 64) -> BucketedTable:
+    return BucketedTable(spark, root, {"silver": ["customer_id"]}, {"silver": SILVER_STATE}, n_buckets)
 
 
-def merge_customers(spark: SparkSession, table: SnapshotTable, batch_rows: DataFrame,
+def merge_customers(spark: SparkSession, table: BucketedTable, batch_rows: DataFrame,
                     now: datetime | None = None) -> DataFrame:
     """Upsert a batch of landed rows into the cleansed table in one commit.
 
     An incoming row replaces the stored one only when it is later by
     (landed_at, source_file, line_no); an equal record leaves the stored row.
-    Returns one row per valid key of the batch with its action: 'inserted',
-    'updated' or 'unchanged'.
+    Only the key buckets the batch touches are read and rewritten.  Returns
+    one row per valid key of the batch with its action: 'inserted', 'updated'
+    or 'unchanged'.
     """
     ensure_checkpoint_dir(spark)
     at = now or datetime.now(timezone.utc)
-    incoming = cleanse.cleanse_with_order(batch_rows, at).alias("i")
-    stored = table.read("silver").alias("s")
+    incoming = cleanse.cleanse_with_order(batch_rows, at).checkpoint(eager=True)
+    buckets = table.touched(incoming, "silver")
+    incoming = incoming.alias("i")
+    stored = table.read("silver", buckets).alias("s")
     both = stored.join(incoming, F.col("s.customer_id") == F.col("i.customer_id"), "full_outer")
     take_new = F.col("s.customer_id").isNull() | (
         F.col("i.customer_id").isNotNull() & (F.col("i._order") > F.col("s._order")))
@@ -92,11 +95,11 @@ def merge_customers(spark: SparkSession, table: SnapshotTable, batch_rows: DataF
                           .when(take_new, F.lit("updated"))
                           .otherwise(F.lit("unchanged")).alias("_action"))
     merged = merged.checkpoint(eager=True)
-    table.replace({"silver": merged.drop("_action")})
+    table.replace_buckets({"silver": merged.drop("_action")}, buckets)
     return merged.where(F.col("_action").isNotNull()).select("customer_id", F.col("_action").alias("action"))
 
 
-def read_silver(table: SnapshotTable) -> DataFrame:
+def read_silver(table: BucketedTable) -> DataFrame:
     return table.read("silver").drop("_order")
 
 
@@ -175,20 +178,27 @@ def append_new_loads(spark: SparkSession, table: AppendTable, batch_rows: DataFr
 
 # -- current release entries ----------------------------------------------------------
 
-def entries_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, {"pages": PAGE_STATE, "entries": ENTRY_STATE})
+def entries_table(spark: SparkSession, root: str, n_buckets: int = 64) -> BucketedTable:
+    keys = list(P.FEED_MONTH)
+    return BucketedTable(spark, root, {"pages": keys, "entries": keys},
+                         {"pages": PAGE_STATE, "entries": ENTRY_STATE}, n_buckets)
 
 
-def upsert_release_pages(spark: SparkSession, table: SnapshotTable, batch_pages: DataFrame,
+def upsert_release_pages(spark: SparkSession, table: BucketedTable, batch_pages: DataFrame,
                          rules: list[Rule]) -> int | None:
     """Replace a feed month's entries when the batch holds a later successful fetch.
 
     Later means greater (fetched_at, page_id); older or repeated fetches change
-    nothing.  Page markers and entries are committed together.
+    nothing.  Page markers and entries are committed together, and only the
+    feed-month buckets the batch touches are read and rewritten.
     """
     ensure_checkpoint_dir(spark)
-    batch_best = P.current_page_ids(batch_pages).alias("b")
-    stored = table.read("pages").alias("s")
+    batch_best = P.current_page_ids(batch_pages).checkpoint(eager=True)
+    buckets = table.touched(batch_best, "pages")
+    if not buckets:
+        return None
+    batch_best = batch_best.alias("b")
+    stored = table.read("pages", buckets).alias("s")
     keys = [F.col(f"b.{k}") == F.col(f"s.{k}") for k in P.FEED_MONTH]
     cond = keys[0] & keys[1] & keys[2]
     both = batch_best.join(stored, cond, "full_outer")
@@ -202,9 +212,9 @@ def upsert_release_pages(spark: SparkSession, table: SnapshotTable, batch_pages:
     if replaced.isEmpty():
         return None
     fresh = extract.unique_entries(extract.extract_entries(P.pages_by_id(batch_pages, replaced), rules))
-    kept = table.read("entries").join(replaced.select(*P.FEED_MONTH), list(P.FEED_MONTH), "left_anti")
+    kept = table.read("entries", buckets).join(replaced.select(*P.FEED_MONTH), list(P.FEED_MONTH), "left_anti")
     entries_state = kept.unionByName(fresh.select(*ENTRY_STATE.fieldNames())).checkpoint(eager=True)
-    return table.replace({"pages": pages_state.drop("_new"), "entries": entries_state})
+    return table.replace_buckets({"pages": pages_state.drop("_new"), "entries": entries_state}, buckets)
 
 
 def run_release_stream(spark: SparkSession, pages_stream: DataFrame, table_root: str,

@@ -6,14 +6,16 @@ Data is written first, to a folder of its own; it becomes visible only when
 its commit row is appended.  A job that dies mid-write leaves an uncommitted
 folder that readers never see, so every visible state is a complete one.
 
-* ``SnapshotTable``: each commit replaces the whole state (one or more named
-  parts, committed together) -- used for keyed upserts.
+* ``BucketedTable``: keyed state hash-bucketed by key; a commit replaces only
+  the buckets a batch touches (copy-on-write per bucket, one or more named
+  parts committed together) -- used for keyed upserts.
 * ``AppendTable``: each commit adds one batch folder -- used for
   exactly-once appends.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -60,29 +62,72 @@ class CommitLog:
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
-class SnapshotTable:
-    """A table whose every commit is a complete new state of its named parts."""
+class BucketedTable:
+    """Keyed state split into ``n_buckets`` hash buckets per named part.
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+    A commit row maps ``part/bucket`` to the folder holding that bucket's rows.
+    ``replace_buckets`` rewrites the touched buckets into a new folder and
+    carries every other mapping over unchanged, so the cost of a commit follows
+    the data a batch touches, not the size of the table.
+    """
+
+    BUCKET = "_bucket"
+
+    def __init__(self, spark: SparkSession, root: str, keys: dict[str, list[str]],
+                 schemas: dict[str, T.StructType], n_buckets: int = 64):
         self.spark = spark
         self.log = CommitLog(spark, root)
+        self.keys = keys
         self.schemas = schemas
+        last = self.log.latest()
+        self.n_buckets = int(last.paths["_buckets"]) if last is not None else n_buckets
 
-    def read(self, part: str) -> DataFrame:
+    def bucket_of(self, part: str):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys[part]]), F.lit(self.n_buckets)).cast("int")
+
+    def _mapping(self) -> dict[str, str]:
         last = self.log.latest()
+        return dict(last.paths) if last is not None else {"_buckets": str(self.n_buckets)}
+
+    def read(self, part: str, buckets: list[int] | None = None) -> DataFrame:
+        mapping = self._mapping()
+        wanted = None if buckets is None else {f"{part}/{b}" for b in buckets}
+        paths = [p for k, p in mapping.items()
+                 if k.startswith(part + "/") and (wanted is None or k in wanted)]
         schema = self.schemas[part]
-        if last is None:
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(last.paths[part])
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def touched(self, df: DataFrame, part: str) -> list[int]:
+        """Buckets holding any row of ``df`` (at most ``n_buckets`` small ints)."""
+        return sorted(r[0] for r in df.select(self.bucket_of(part)).distinct().collect())
 
-    def replace(self, parts: dict[str, DataFrame]) -> int:
-        """Write every part to a fresh folder, then commit them together."""
+    def replace_buckets(self, parts: dict[str, DataFrame], buckets: list[int]) -> int:
+        """Commit new contents for ``buckets`` of every part in ``parts``.
+
+        Each frame holds the complete new rows of those buckets; a bucket left
+        without rows is dropped from the mapping.
+        """
         seq = self.log.next_seq()
-        paths = {}
-        for name, df in parts.items():
-            paths[name] = self.log.data_path(seq, name)
-            df.select(*[f.name for f in self.schemas[name].fields]).write.parquet(paths[name])
-        self.log.commit(seq, paths)
+        mapping = self._mapping()
+        for part, df in parts.items():
+            folder = self.log.data_path(seq, part)
+            cols = [f.name for f in self.schemas[part].fields]
+            (df.select(*cols, self.bucket_of(part).alias(self.BUCKET))
+             .repartition(self.BUCKET).write.partitionBy(self.BUCKET).parquet(folder))
+            try:
+                files = self.spark.read.parquet(folder).inputFiles()
+            except AnalysisException:  # nothing written: every touched bucket is now empty
+                files = []
+            written = {int(m.group(1)) for f in files if (m := re.search(rf"/{self.BUCKET}=(\d+)/", f))}
+            for b in buckets:
+                key = f"{part}/{b}"
+                if b in written:
+                    mapping[key] = f"{folder}/{self.BUCKET}={b}"
+                else:
+                    mapping.pop(key, None)
+        self.log.commit(seq, mapping)
         return seq
 
 
