@@ -51,7 +51,12 @@ def extract_entries(pages: DataFrame, rules: list[Rule], pattern: str = ENTRY_PA
 
 
 def unique_entries(entries: DataFrame) -> DataFrame:
-    return entries.dropDuplicates(["page_id", "position"])
+    """One row per (page_id, position).
+
+    Page rows that share a page_id are identical copies, so their entries are
+    identical too and a whole-row ``distinct`` (a hash aggregation) removes them.
+    """
+    return entries.distinct()
 
 
 def classify_titles(titles: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -135,7 +135,8 @@ def customer_key_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records without a valid key, with the reason."""
     raw = _rows(spark, data_dir).select(*RECORD_KEY, "customer_id")
-    rejected = raw.where(int_key("customer_id").isNull()).dropDuplicates(list(RECORD_KEY))
+    # Rows equal in (source_file, line_no, landed_at) are copies: distinct rows are distinct records.
+    rejected = raw.where(int_key("customer_id").isNull()).distinct()
     return rejected.select(*RECORD_KEY, F.col("customer_id").alias("customer_id_text"),
                            key_reject_reason("customer_id").alias("reason"))
 
@@ -154,7 +155,7 @@ def latest_customer_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_contact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed contact fields of every distinct record."""
     raw = _rows(spark, data_dir).select(*RECORD_KEY, "customer_name", "email", "phone")
-    return raw.dropDuplicates(list(RECORD_KEY)).select(
+    return raw.distinct().select(
         *RECORD_KEY, clean_name("customer_name").alias("customer_name"),
         clean_email("email").alias("email"), clean_phone("phone").alias("phone"))
 

@@ -131,7 +131,7 @@ def heading_extraction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     per_page = pages.select(
         "page_id", *P.FEED_MONTH, extract.heading_count("html").alias("headings"),
         F.size(extract.entry_matches("html")).cast("long").alias("entries"))
-    return (per_page.dropDuplicates(["page_id"])
+    return (per_page.distinct()
             .withColumn("gap", F.greatest(F.col("headings") - F.col("entries"), F.lit(0)).cast("long")))
 
 

@@ -53,9 +53,12 @@ def _split_fields(record_text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Field text: quotes removed and doubled quotes undone; empty unquoted gives NULL."""
+    """Field text: quotes removed and doubled quotes undone; empty unquoted gives NULL.
+
+    The quote regex only runs on fields that start with a quote.
+    """
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return (F.when(field.rlike(FULLY_QUOTED), inner)
+    return (F.when(field.startswith(F.lit('"')) & field.rlike(FULLY_QUOTED), inner)
             .when(field == F.lit(""), F.lit(None).cast("string"))
             .otherwise(field))
 
@@ -104,11 +107,15 @@ def records(files: DataFrame) -> DataFrame:
 def raw_rows(parsed: DataFrame, columns: Sequence[str] = CUSTOMER_FIELDS) -> DataFrame:
     """Records with the header's field count, mapped to ``columns`` by header name."""
     good = parsed.where(F.col("n_fields") == F.col("expected"))
-    values = []
-    for name in columns:
-        idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        values.append(F.when(idx > 0, unquote(F.element_at(F.col("fields"), idx))).alias(name))
-    return good.select("file_id", "path", "landed_at", "line_no", *values)
+    lineage = ["file_id", "path", "landed_at", "line_no"]
+    # Each step is its own projection, so a field is looked up once per row and
+    # not once per reference inside the unquoting expression.
+    located = good.select(*lineage, "fields", *[
+        F.array_position(F.col("header"), F.lit(name)).cast("int").alias(f"_i_{name}") for name in columns])
+    raw = located.select(*lineage, *[
+        F.when(F.col(f"_i_{name}") > 0, F.element_at(F.col("fields"), F.col(f"_i_{name}"))).alias(f"_v_{name}")
+        for name in columns])
+    return raw.select(*lineage, *[unquote(F.col(f"_v_{name}")).alias(name) for name in columns])
 
 
 def malformed(parsed: DataFrame) -> DataFrame:

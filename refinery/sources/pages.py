@@ -24,10 +24,13 @@ def successful(pages: DataFrame) -> DataFrame:
 
 
 def fetch_log(pages: DataFrame) -> DataFrame:
-    """One narrow row per distinct page_id: feed month, fetch time, status, success."""
+    """One narrow row per distinct page_id: feed month, fetch time, status, success.
+
+    Rows sharing a page_id are identical copies, so a whole-row ``distinct`` suffices.
+    """
     return (pages.select("page_id", *FEED_MONTH, "url", "fetched_at", "status_code",
                          is_success().alias("ok"))
-            .dropDuplicates(["page_id"]))
+            .distinct())
 
 
 def current_page_ids(pages: DataFrame) -> DataFrame:
