@@ -51,9 +51,13 @@ def _lower(c: Column | str) -> Column:
     return F.lower(F.col(c) if isinstance(c, str) else c)
 
 
-def matching_rule(title: Column | str, rules: list[Rule]) -> Column:
-    """Struct (priority, label, keyword, rule_id) of the first matching rule, or NULL."""
-    t = _lower(title)
+def matching_rule(title: Column | str, rules: list[Rule], lowered: bool = False) -> Column:
+    """Struct (priority, label, keyword, rule_id) of the first matching rule, or NULL.
+
+    Pass an already lower-cased column with ``lowered=True`` (computed in its own
+    projection) so the text is lower-cased once rather than once per rule.
+    """
+    t = (F.col(title) if isinstance(title, str) else title) if lowered else _lower(title)
     expr = None
     for r in rules:
         hit = F.struct(F.lit(r.priority).alias("priority"), F.lit(r.label).alias("label"),
@@ -65,13 +69,14 @@ def matching_rule(title: Column | str, rules: list[Rule]) -> Column:
     return expr
 
 
-def category(title: Column | str, rules: list[Rule], default: str = DEFAULT_LABEL) -> Column:
+def category(title: Column | str, rules: list[Rule], default: str = DEFAULT_LABEL,
+             lowered: bool = False) -> Column:
     """Label of the first rule whose keyword the lower-cased title contains, else ``default``."""
-    return F.coalesce(matching_rule(title, rules)["label"], F.lit(default))
+    return F.coalesce(matching_rule(title, rules, lowered)["label"], F.lit(default))
 
 
-def release_tier(title: Column | str) -> Column:
-    t = _lower(title)
+def release_tier(title: Column | str, lowered: bool = False) -> Column:
+    t = (F.col(title) if isinstance(title, str) else title) if lowered else _lower(title)
     ga = F.contains(t, F.lit(TIER_GA_PHRASE))
     for word in TIER_GA_EXCLUSIONS:
         ga = ga & ~F.contains(t, F.lit(word))

@@ -43,11 +43,12 @@ def extract_entries(pages: DataFrame, rules: list[Rule], pattern: str = ENTRY_PA
         clean_title(group(2)).alias("title"),
         strip_ws(group(3)).alias("date"),
         clean_description(group(4)).alias("description"))
-    return parsed.withColumns({
+    lowered = parsed.withColumn("_t", F.lower("title"))
+    return lowered.withColumns({
         "url": F.concat(F.col("url"), F.lit("#"), F.col("anchor")),
-        "category": category("title", rules),
-        "tier": release_tier("title"),
-    })
+        "category": category("_t", rules, lowered=True),
+        "tier": release_tier("_t", lowered=True),
+    }).drop("_t")
 
 
 def unique_entries(entries: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def unique_entries(entries: DataFrame) -> DataFrame:
 
 def classify_titles(titles: DataFrame, rules: list[Rule]) -> DataFrame:
     """Per title: category, deciding priority and keyword (NULL when no rule matches)."""
-    hit = matching_rule("title", rules)
-    return titles.select(
+    hit = matching_rule("_t", rules, lowered=True)
+    return titles.withColumn("_t", F.lower("title")).select(
         "title",
         F.coalesce(hit["label"], F.lit("Other")).alias("category"),
         hit["priority"].alias("priority"),

@@ -110,8 +110,8 @@ def rule_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules = _rules(spark, data_dir)
     entries = current_entries(spark, data_dir)
-    t = F.lower("title")
-    decided_by = extract.classify_titles(entries.select("title"), rules)
+    t = F.col("_t")
+    decided_by = extract.classify_titles(entries.select("title"), rules).withColumn("_t", F.lower("title"))
     aggs = []
     for r in rules:
         aggs.append(F.count_if(F.contains(t, F.lit(r.keyword))).alias(f"c{r.rule_id}"))
