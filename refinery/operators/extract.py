@@ -8,7 +8,7 @@ each (small) match text, so the page itself is scanned once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.rules import Rule, category, matching_rule, release_tier
@@ -74,3 +74,22 @@ def heading_count(html: Column | str) -> Column:
     """Occurrences of the text '<h2' (case-sensitive)."""
     h = F.col(html) if isinstance(html, str) else html
     return ((F.length(h) - F.length(F.replace(h, F.lit("<h2"), F.lit("")))) / F.lit(3)).cast("long")
+
+
+def deprecation_entries(entries: DataFrame, terms: tuple[str, ...]) -> DataFrame:
+    """Entries whose lower-cased title or description contains one of ``terms``.
+
+    ``matched_term`` is the first term found (in the given order); ``rank``
+    orders each feed's hits by page month, newest first, then position.
+    """
+    text = F.lower(F.concat_ws(" ", "title", "description"))
+    kind = None
+    for term in terms:
+        cond = F.contains(F.col("_text"), F.lit(term))
+        kind = F.when(cond, F.lit(term)) if kind is None else kind.when(cond, F.lit(term))
+    hits = (entries.withColumn("_text", text).withColumn("matched_term", kind)
+            .where(F.col("matched_term").isNotNull()).drop("_text"))
+    w = Window.partitionBy("feed").orderBy(F.col("page_year").desc(), F.col("page_month").desc(),
+                                           "position")
+    return hits.select("feed", F.row_number().over(w).cast("int").alias("rank"), "page_year",
+                       "page_month", "title", "date", "category", "tier", "matched_term", "url")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.dates import utc_day
 from refinery.functions.keys import int_key, key_reject_reason
+from refinery.functions.metrics import percentage
 from refinery.functions.text import clean_email, clean_name, clean_phone
 from refinery.operators import checks, cleanse, clusters, combine, coverage, profile
 from refinery.plans.refine import build_layers, log_checks
@@ -269,6 +270,41 @@ def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return clusters.duplicate_clusters(spark, cleansed(spark, data_dir))
 
 
+# A plausible email: one '@', no spaces, and a dot inside the domain part.
+EMAIL_SHAPE = r"\A[^@\s]+@[^@\s.]+(\.[^@\s.]+)+\z"
+# A plausible phone: 10 to 15 digits once everything else is removed.
+PHONE_DIGITS = (10, 15)
+
+
+def contact_validity_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: distinct records, and how many cleansed emails and phones
+    are present (not NULL, not empty) and plausibly usable.
+
+    Exposes files whose contact data is mostly placeholders ('n/a', blanks,
+    'at' for '@') before they reach the cleansed table.
+    """
+    records = _rows(spark, data_dir).select(*RECORD_KEY, "email", "phone").distinct()
+    email = clean_email("email")
+    phone = clean_phone("phone")
+    lo, hi = PHONE_DIGITS
+    flagged = records.select(
+        "source_file",
+        (email.isNotNull() & (email != "")).alias("e_present"),
+        email.rlike(EMAIL_SHAPE).alias("e_valid"),
+        (phone.isNotNull() & (phone != "")).alias("p_present"),
+        F.length(phone).between(lo, hi).alias("p_valid"))
+    per_file = flagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("e_present").cast("long").alias("emails_present"),
+        F.count_if("e_valid").cast("long").alias("emails_valid"),
+        F.count_if("p_present").cast("long").alias("phones_present"),
+        F.count_if("p_valid").cast("long").alias("phones_valid"))
+    return per_file.withColumns({
+        "email_valid_pct": percentage(F.col("emails_valid"), F.col("records")),
+        "phone_valid_pct": percentage(F.col("phones_valid"), F.col("records")),
+    })
+
+
 # Reference SQL (DuckDB, input tables as views named after them), used to test
 # the reports above.  Run-time clock columns are left out: they are not data.
 
@@ -449,3 +485,18 @@ reach(x, y) AS (
 comp AS (SELECT x AS customer_id, min(y) AS cluster_id FROM reach GROUP BY x)
 SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
 """
+
+CONTACT_VALIDITY_BY_FILE_SQL = """
+WITH r AS (SELECT DISTINCT source_file, line_no, landed_at, lower(trim(email, ' ')) AS e,
+                  regexp_replace(phone, '[^0-9]', '', 'g') AS p FROM customer_rows),
+f AS (
+  SELECT source_file, count(*) AS records,
+         CAST(count_if(e IS NOT NULL AND e <> '') AS BIGINT) AS emails_present,
+         CAST(count_if(regexp_full_match(e, '[^@\\s]+@[^@\\s.]+(\\.[^@\\s.]+)+')) AS BIGINT) AS emails_valid,
+         CAST(count_if(p IS NOT NULL AND p <> '') AS BIGINT) AS phones_present,
+         CAST(count_if(length(p) BETWEEN 10 AND 15) AS BIGINT) AS phones_valid
+  FROM r GROUP BY source_file)
+SELECT *, round(emails_valid::DOUBLE / records * 100, 2) AS email_valid_pct,
+       round(phones_valid::DOUBLE / records * 100, 2) AS phone_valid_pct
+FROM f
+"""

@@ -155,22 +155,8 @@ def uncategorised_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deprecation_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current entries announcing a deprecation or retirement, newest page month first.
-
-    ``kind`` names the first matching term; ``rank`` orders each feed's
-    highlights by page month (newest first), then position.
-    """
-    entries = current_entries(spark, data_dir)
-    text = F.lower(F.concat_ws(" ", "title", "description"))
-    kind = None
-    for term in DEPRECATION_TERMS:
-        cond = F.contains(text, F.lit(term))
-        kind = F.when(cond, F.lit(term)) if kind is None else kind.when(cond, F.lit(term))
-    hits = entries.withColumn("matched_term", kind).where(F.col("matched_term").isNotNull())
-    w = Window.partitionBy("feed").orderBy(F.col("page_year").desc(), F.col("page_month").desc(),
-                                           "position")
-    return hits.select("feed", F.row_number().over(w).cast("int").alias("rank"), "page_year",
-                       "page_month", "title", "date", "category", "tier", "matched_term", "url")
+    """Current entries announcing a deprecation or retirement, newest page month first."""
+    return extract.deprecation_entries(current_entries(spark, data_dir), DEPRECATION_TERMS)
 
 
 def weekly_release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +189,40 @@ def weekly_release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                          summary.alias("summary"))
 
 
+def release_entry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per successful fetch: entries added, removed and retitled since the
+    previous successful fetch of the same feed month (matched by anchor).
+
+    Shows how a month's notes evolve between fetches: late additions, silent
+    removals and renamed entries.  The first fetch of a month has no previous
+    fetch, so all its entries count as added.  An anchor repeated within a
+    page counts once, with the title of its first position.
+    """
+    pages = tables.release_pages(spark, data_dir)
+    ok = P.fetch_log(pages).where("ok")
+    order = Window.partitionBy(*P.FEED_MONTH).orderBy("fetched_at", "page_id")
+    fetches = ok.select(*P.FEED_MONTH, "page_id", "fetched_at",
+                        F.lag("page_id").over(order).alias("previous_page_id"))
+    anchors = (all_entries(spark, data_dir)
+               .groupBy("page_id", "anchor").agg(F.min(F.struct("position", "title")).alias("f"))
+               .select("page_id", "anchor", F.col("f.title").alias("title")))
+    now = anchors
+    before = (fetches.where(F.col("previous_page_id").isNotNull()).select("page_id", "previous_page_id")
+              .join(anchors.withColumnsRenamed({"page_id": "previous_page_id", "title": "previous_title"}),
+                    "previous_page_id")
+              .drop("previous_page_id"))
+    pairs = now.join(before, ["page_id", "anchor"], "full_outer")
+    counts = pairs.groupBy("page_id").agg(
+        F.count_if(F.col("title").isNotNull()).alias("entries"),
+        F.count_if(F.col("title").isNotNull() & F.col("previous_title").isNull()).alias("added"),
+        F.count_if(F.col("title").isNull() & F.col("previous_title").isNotNull()).alias("removed"),
+        F.count_if(F.col("title") != F.col("previous_title")).alias("retitled"))
+    return (fetches.join(counts, "page_id", "left")
+            .select(*P.FEED_MONTH, "page_id", "fetched_at", "previous_page_id",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                      for c in ("entries", "added", "removed", "retitled")]))
+
+
 # Reference SQL (DuckDB, input tables as views named after them), used to test
 # the reports above.  DuckDB's regex engine is RE2, whose \s lacks U+000B, so
 # white space is spelled out; the rules are joined as data.
@@ -343,3 +363,29 @@ t AS (SELECT title, count(*) AS entries, count(DISTINCT feed) AS feeds FROM entr
       WHERE category = 'Other' GROUP BY title)
 SELECT CAST(row_number() OVER (ORDER BY entries DESC, title) AS INTEGER) AS rank, title, entries, feeds FROM t
 """
+
+RELEASE_ENTRY_CHANGES_SQL = f"""
+WITH {OK_PAGES_SQL}, pages AS (SELECT * FROM ok), {ENTRIES_OF_PAGES_SQL},
+fetches AS (
+  SELECT feed, page_year, page_month, page_id, fetched_at,
+         lag(page_id) OVER (PARTITION BY feed, page_year, page_month ORDER BY fetched_at, page_id)
+           AS previous_page_id
+  FROM ok),
+anchors AS (SELECT page_id, anchor, arg_min(title, position) AS title FROM entries GROUP BY ALL),
+pairs AS (
+  SELECT coalesce(n.page_id, b.page_id) AS page_id, n.title, b.previous_title
+  FROM anchors n
+  FULL OUTER JOIN (SELECT f.page_id, a.anchor, a.title AS previous_title
+                   FROM fetches f JOIN anchors a ON a.page_id = f.previous_page_id) b
+    ON n.page_id = b.page_id AND n.anchor = b.anchor),
+counts AS (
+  SELECT page_id, count_if(title IS NOT NULL) AS entries,
+         count_if(title IS NOT NULL AND previous_title IS NULL) AS added,
+         count_if(title IS NULL AND previous_title IS NOT NULL) AS removed,
+         count_if(title <> previous_title) AS retitled
+  FROM pairs GROUP BY page_id)
+SELECT f.feed, f.page_year, f.page_month, f.page_id, f.fetched_at, f.previous_page_id,
+       CAST(coalesce(c.entries, 0) AS BIGINT) AS entries, CAST(coalesce(c.added, 0) AS BIGINT) AS added,
+       CAST(coalesce(c.removed, 0) AS BIGINT) AS removed, CAST(coalesce(c.retitled, 0) AS BIGINT) AS retitled
+FROM fetches f LEFT JOIN counts c ON c.page_id = f.page_id
+"""

@@ -29,6 +29,7 @@ CASES = [
     (C.customer_row_loss, C.CUSTOMER_ROW_LOSS_SQL),
     (C.daily_coverage_history, C.DAILY_COVERAGE_HISTORY_SQL),
     (C.customer_duplicate_clusters, C.CUSTOMER_DUPLICATE_CLUSTERS_SQL),
+    (C.contact_validity_by_file, C.CONTACT_VALIDITY_BY_FILE_SQL),
 ]
 
 

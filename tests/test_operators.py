@@ -275,3 +275,16 @@ def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
     catalog.compact_table(spark, spark.read.parquet(src), dest)
     assert catalog.file_count(spark, dest) < catalog.file_count(spark, src)
     assert sorted(map(tuple, spark.read.parquet(dest).collect())) == sorted(map(tuple, spark.read.parquet(src).collect()))
+
+
+def test_deprecation_entries(spark):
+    # Made-up entries of two feeds.
+    rows = [("f", 2025, 5, 1, "Legacy runtime is deprecated", "x", "d", "Other", 3, "u1"),
+            ("f", 2025, 6, 2, "New thing", "The old API will be retired soon", "d", "Other", 3, "u2"),
+            ("f", 2025, 6, 1, "Plain update", "nothing here", "d", "Other", 3, "u3"),
+            ("g", 2025, 1, 1, "Sunset of v1", "", "d", "Other", 3, "u4")]
+    df = spark.createDataFrame(rows, "feed string, page_year int, page_month int, position int, title string, "
+                                     "description string, date string, category string, tier int, url string")
+    got = sorted((r.feed, r.rank, r.url, r.matched_term)
+                 for r in extract.deprecation_entries(df, ("deprecat", "retire", "sunset")).collect())
+    assert got == [("f", 1, "u2", "retire"), ("f", 2, "u1", "deprecat"), ("g", 1, "u4", "sunset")]

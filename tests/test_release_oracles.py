@@ -21,6 +21,7 @@ CASES = [
     (R.heading_extraction_gaps, R.HEADING_EXTRACTION_GAPS_SQL),
     (R.entry_date_mismatches, R.ENTRY_DATE_MISMATCHES_SQL),
     (R.uncategorised_titles, R.UNCATEGORISED_TITLES_SQL),
+    (R.release_entry_changes, R.RELEASE_ENTRY_CHANGES_SQL),
     (G.trailing_months, G.TRAILING_MONTHS_SQL),
     (G.digest_window_pages, G.DIGEST_WINDOW_PAGES_SQL),
     (G.release_digest, G.RELEASE_DIGEST_SQL),
