@@ -49,3 +49,15 @@ def parse_entry_date(c: Column | str) -> Column:
     """Date of an entry date text such as 'June 3, 2025'; NULL when it does not parse."""
     c = _col(c)
     return F.when(c.rlike(ENTRY_DATE_PATTERN), F.try_to_date(c, "MMMM d, yyyy"))
+
+
+def page_url(base: Column | str, month_start: Column | str) -> Column:
+    """``base/year/month name`` in lower case, the address of a monthly page."""
+    d = _col(month_start)
+    return F.concat(_col(base), F.lit("/"), F.year(d).cast("string"), F.lit("/"),
+                    F.lower(month_name(F.month(d))))
+
+
+def entry_url(base: Column | str, month_start: Column | str, anchor: Column | str) -> Column:
+    """The page address, '#' and the anchor."""
+    return F.concat(page_url(base, month_start), F.lit("#"), _col(anchor))

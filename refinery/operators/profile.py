@@ -15,6 +15,11 @@ from refinery.functions.dates import utc_day
 from refinery.functions.keys import int_key
 
 
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """``n`` rows; with ``order_by`` the first ``n`` in that order (a top-k, checkable)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 

@@ -33,7 +33,8 @@ def window_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = tables.release_pages(spark, data_dir)
     chosen = window_pages(spark, data_dir)
     rules = load_rules(tables.category_rules(spark, data_dir))
-    entries = extract.unique_entries(extract.extract_entries(spread_for_cpu(P.pages_by_id(pages, chosen)), rules))
+    ok = spread_for_cpu(P.successful(pages))
+    entries = extract.unique_entries(extract.extract_entries(P.pages_by_id(ok, chosen), rules))
     return D.window_entries(chosen, entries)
 
 

@@ -29,19 +29,23 @@ def _rules(spark: SparkSession, data_dir: str):
 
 
 def _entries_of(pages: DataFrame, rules) -> DataFrame:
-    return extract.unique_entries(extract.extract_entries(spread_for_cpu(pages), rules))
+    return extract.unique_entries(extract.extract_entries(pages, rules))
+
+
+def successful_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful fetches, spread over the cores when the scan is under-split."""
+    return spread_for_cpu(P.successful(tables.release_pages(spark, data_dir)))
 
 
 def all_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every successful page (distinct page_id), as a lazy plan."""
-    pages = tables.release_pages(spark, data_dir)
-    return _entries_of(P.successful(pages), _rules(spark, data_dir)).select(*extract.ENTRY_COLUMNS)
+    return _entries_of(successful_pages(spark, data_dir), _rules(spark, data_dir)).select(*extract.ENTRY_COLUMNS)
 
 
 def current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries of each feed month's latest successful fetch only, as a lazy plan."""
     pages = tables.release_pages(spark, data_dir)
-    current = P.pages_by_id(pages, P.current_page_ids(pages))
+    current = P.pages_by_id(successful_pages(spark, data_dir), P.current_page_ids(pages))
     return _entries_of(current, _rules(spark, data_dir)).select(*extract.ENTRY_COLUMNS)
 
 
@@ -127,7 +131,7 @@ def rule_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heading_extraction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per successful page: '<h2' occurrences versus extracted entries."""
-    pages = spread_for_cpu(P.successful(tables.release_pages(spark, data_dir)))
+    pages = successful_pages(spark, data_dir)
     per_page = pages.select(
         "page_id", *P.FEED_MONTH, extract.heading_count("html").alias("headings"),
         F.size(extract.entry_matches("html")).cast("long").alias("entries"))

@@ -76,7 +76,9 @@ def spread_for_cpu(df):
     A scan of few, large rows (whole pages, whole files) may come back as fewer
     partitions than the cluster has cores.  Only then are the rows
     redistributed; a scan that is already split is left alone, so large inputs
-    pay no extra shuffle.
+    pay no extra shuffle.  Call it on a scan (with filters and projections
+    only): for a plan with exchanges, asking for its partition count would run
+    those stages.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:

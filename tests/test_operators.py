@@ -288,3 +288,33 @@ def test_deprecation_entries(spark):
     got = sorted((r.feed, r.rank, r.url, r.matched_term)
                  for r in extract.deprecation_entries(df, ("deprecat", "retire", "sunset")).collect())
     assert got == [("f", 1, "u2", "retire"), ("f", 2, "u1", "deprecat"), ("g", 1, "u4", "sunset")]
+
+
+def test_scan_csv_keeps_text_and_lineage(spark, tmp_path):
+    from refinery.sources.csv_files import scan_csv, union_batches
+
+    # Made-up customer drops.
+    folder = tmp_path / "drops"
+    folder.mkdir()
+    (folder / "a.csv").write_text('customer_id,customer_name\n0042,"Lee, Bo"\n7,"two\nlines"\n')
+    (folder / "b.csv").write_text("customer_id,customer_name\n,Empty key\n")
+    df = scan_csv(spark, str(folder))
+    rows = sorted((r.customer_id or "", r.customer_name, r.source_file.rsplit("/", 1)[-1]) for r in df.collect())
+    assert rows == [("", "Empty key", "b.csv"), ("0042", "Lee, Bo", "a.csv"), ("7", "two\nlines", "a.csv")]
+    typed = scan_csv(spark, str(folder), infer_types=True)
+    assert dict(typed.dtypes)["customer_id"] == "int"
+    assert union_batches(df, df).count() == 6
+
+
+def test_page_and_entry_urls(spark):
+    from refinery.functions.dates import entry_url, page_url
+
+    df = spark.createDataFrame([("https://releases.example.test/f", dt.date(2025, 3, 1), "x-1")],
+                               "b string, m date, a string")
+    r = df.select(page_url("b", "m").alias("p"), entry_url("b", "m", "a").alias("e")).first()
+    assert r.p == "https://releases.example.test/f/2025/march" and r.e == r.p + "#x-1"
+
+
+def test_preview_is_ordered_top_k(spark):
+    df = spark.range(100).repartition(4)
+    assert [r.id for r in profile.preview(df, 3, [F.col("id").desc()]).collect()] == [99, 98, 97]
