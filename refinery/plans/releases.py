@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.dates import parse_entry_date
-from refinery.functions.rules import load_rules
+from refinery.functions.rules import Rule, load_rules
 from refinery.operators import extract
 from refinery.operators.ranking import global_rank
 from refinery.session import new_namespace, new_work_dir, spread_for_cpu
@@ -37,16 +37,18 @@ def successful_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_cpu(P.successful(tables.release_pages(spark, data_dir)))
 
 
-def all_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_entries(spark: SparkSession, data_dir: str, rules: list[Rule] | None = None) -> DataFrame:
     """Every entry of every successful page (distinct page_id), as a lazy plan."""
-    return _entries_of(successful_pages(spark, data_dir), _rules(spark, data_dir)).select(*extract.ENTRY_COLUMNS)
+    rules = rules if rules is not None else _rules(spark, data_dir)
+    return _entries_of(successful_pages(spark, data_dir), rules).select(*extract.ENTRY_COLUMNS)
 
 
-def current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_entries(spark: SparkSession, data_dir: str, rules: list[Rule] | None = None) -> DataFrame:
     """Entries of each feed month's latest successful fetch only, as a lazy plan."""
+    rules = rules if rules is not None else _rules(spark, data_dir)
     pages = tables.release_pages(spark, data_dir)
     current = P.pages_by_id(successful_pages(spark, data_dir), P.current_page_ids(pages))
-    return _entries_of(current, _rules(spark, data_dir)).select(*extract.ENTRY_COLUMNS)
+    return _entries_of(current, rules).select(*extract.ENTRY_COLUMNS)
 
 
 def extract_release_entries(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
@@ -69,8 +71,9 @@ def current_release_entries(spark: SparkSession, data_dir: str, table_root: str
 
 
 def classify_entry_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles = all_entries(spark, data_dir).select("title").distinct()
-    return extract.classify_titles(titles, _rules(spark, data_dir))
+    rules = _rules(spark, data_dir)
+    titles = all_entries(spark, data_dir, rules).select("title").distinct()
+    return extract.classify_titles(titles, rules)
 
 
 def release_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,24 +112,30 @@ def release_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule: current titles containing its keyword, and titles it decides.
 
-    One aggregation computes two conditional counts per rule over the entries;
-    the one-row result is then unpivoted to one row per rule.
+    Each title's matching rules come from one ``filter`` over the rule list
+    and are exploded -- one row per actual match, never one per title and
+    rule -- then counted per rule.  Rules that never match get zeros.
     """
     rules = _rules(spark, data_dir)
-    entries = current_entries(spark, data_dir)
-    t = F.col("_t")
-    decided_by = extract.classify_titles(entries.select("title"), rules).withColumn("_t", F.lower("title"))
-    aggs = []
-    for r in rules:
-        aggs.append(F.count_if(F.contains(t, F.lit(r.keyword))).alias(f"c{r.rule_id}"))
-        aggs.append(F.count_if((F.col("priority") == r.priority) & (F.col("keyword") == r.keyword))
-                    .alias(f"d{r.rule_id}"))
-    counts = decided_by.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.priority).alias("priority"),
-                              F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
-                              F.col(f"c{r.rule_id}").cast("long").alias("contained"),
-                              F.col(f"d{r.rule_id}").cast("long").alias("decided")) for r in rules])
-    return counts.select(F.inline(rows))
+    rule_list = F.array(*[F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.keyword).alias("keyword"))
+                          for r in rules])
+    decided = extract.classify_titles(current_entries(spark, data_dir, rules).select("title"), rules)
+    matches = decided.select(
+        F.col("priority").alias("d_priority"), F.col("keyword").alias("d_keyword"),
+        F.explode(F.filter(rule_list, lambda r: F.contains(F.lower("title"), r["keyword"]))).alias("r"))
+    by_rule = {r.rule_id: r for r in rules}
+    rule_priority = F.element_at(F.create_map(*[x for r in rules for x in (F.lit(r.rule_id), F.lit(r.priority))]),
+                                 F.col("r.rule_id"))
+    counts = matches.groupBy(F.col("r.rule_id").alias("rule_id")).agg(
+        F.count(F.lit(1)).alias("contained"),
+        F.count_if((F.col("d_priority") == rule_priority) & (F.col("d_keyword") == F.col("r.keyword")))
+         .alias("decided"))
+    catalogue = spark.createDataFrame([(r.rule_id, r.priority, r.label, r.keyword) for r in by_rule.values()],
+                                      "rule_id int, priority int, label string, keyword string")
+    return (catalogue.join(counts, "rule_id", "left")
+            .select("rule_id", "priority", "label", "keyword",
+                    F.coalesce("contained", F.lit(0)).cast("long").alias("contained"),
+                    F.coalesce("decided", F.lit(0)).cast("long").alias("decided")))
 
 
 def heading_extraction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
