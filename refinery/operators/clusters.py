@@ -10,8 +10,11 @@ anything and are dropped before the first round.
 
 Each round's labels are checkpointed to the shared checkpoint folder, which
 cuts the lineage so a lost executor recomputes one round, not all of them.
-The group-side aggregation has a partial phase, and adaptive execution splits
-a hot group's side of the membership join.
+The group-side aggregation has a partial phase.  Handing a group's label
+back to its members is a join on the group; for a hot group (a shared house
+phone can hold a third of all customers) the members are spread over
+``salts`` salt values derived from their key and the group's one label row
+is replicated once per salt, so no single task receives the whole group.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from pyspark.sql import functions as F
 from refinery.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 1000
+# Groups with more members than this are split over SALTS tasks in the join.
+HOT_GROUP_MEMBERS = 100_000
+SALTS = 64
 
 
 def memberships(nodes: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
@@ -35,18 +41,27 @@ def memberships(nodes: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     linked = out.groupBy("grp").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    return out.join(linked.select("grp"), "grp", "left_semi").distinct()
+    return out.distinct().join(linked, "grp")
 
 
-def components(spark: SparkSession, member: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) for every node in ``member``: label = smallest node of its component."""
+def components(spark: SparkSession, member: DataFrame, max_rounds: int = MAX_ROUNDS,
+               hot_members: int = HOT_GROUP_MEMBERS, salts: int = SALTS) -> DataFrame:
+    """(node, label) for every node in ``member``: label = smallest node of its component.
+
+    ``member`` holds (grp, node, members) rows, ``members`` being the group's size.
+    """
     ensure_checkpoint_dir(spark)
-    member = member.checkpoint(eager=True)
+    hot = F.col("members") > F.lit(hot_members)
+    member = (member.withColumn("salt", F.when(hot, F.pmod(F.xxhash64("node"), F.lit(salts))).otherwise(0)
+                                .cast("int"))
+              .checkpoint(eager=True))
+    salt_values = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     labels = member.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     for _ in range(max_rounds):
         group_min = (member.join(labels, "node")
-                     .groupBy("grp").agg(F.min("label").alias("gmin")))
-        proposed = (member.join(group_min, "grp")
+                     .groupBy("grp", "members").agg(F.min("label").alias("gmin"))
+                     .select("grp", "gmin", F.explode(salt_values).alias("salt")))
+        proposed = (member.join(group_min, ["grp", "salt"])
                     .groupBy("node").agg(F.min("gmin").alias("proposal")))
         updated = (labels.join(proposed, "node", "left")
                    .select("node", F.least("label", F.coalesce("proposal", "label")).alias("label"),

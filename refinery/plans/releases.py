@@ -326,7 +326,7 @@ health AS (
          CAST(count_if(status_code = 404) AS BIGINT) AS not_found,
          CAST(count_if(status_code BETWEEN 500 AND 599) AS BIGINT) AS server_errors,
          CAST(count_if(status_code IS NULL) AS BIGINT) AS timeouts,
-         arg_max(status_code, (fetched_at, page_id)) AS latest_status
+         first(status_code ORDER BY fetched_at DESC, page_id DESC) AS latest_status
   FROM log GROUP BY ALL)
 SELECT h.*, coalesce(c.n, 0) AS current_entries
 FROM health h LEFT JOIN cur c USING (feed, page_year, page_month)

@@ -246,6 +246,20 @@ def test_duplicate_clusters_follow_chains_and_hot_groups(spark):
     assert 5 not in got and 6 not in got and 7 not in got
 
 
+def test_hot_groups_are_salted_without_changing_clusters(spark):
+    from refinery.operators.clusters import components, memberships
+
+    # Made-up contacts: one phone shared by 300 keys, chained to a second group by an email.
+    rows = [(k, f"h{k}@x.test", "999") for k in range(10, 310)]
+    rows += [(5, "h10@x.test", "111"), (6, None, "111"), (1, "solo@x.test", "222")]
+    silver = spark.createDataFrame(rows, "customer_id int, email string, phone string")
+    member = memberships(silver, "customer_id", ["email", "phone"])
+    plain = {r.node: r.label for r in components(spark, member).collect()}
+    salted = {r.node: r.label for r in components(spark, member, hot_members=50, salts=8).collect()}
+    assert plain == salted
+    assert set(plain.values()) == {5} and len(plain) == 302
+
+
 def test_global_rank_matches_row_number(spark):
     from pyspark.sql import Window
 
