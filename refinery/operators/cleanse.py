@@ -119,9 +119,10 @@ def cleanse_customers(raw: DataFrame, now: datetime | None = None,
 
 def cleanse_reference_order(raw: DataFrame, now: datetime | None = None,
                             order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
-    """Cleansing in the original step order: deduplicate on the raw key text,
-    drop NULL and empty texts, then cast.  Texts such as '42' and '0042' both
-    survive as 42, and invalid texts stay with a NULL key."""
+    """Cleansing that deduplicates on the raw key text first, then drops NULL
+    and empty texts, then casts.  Texts such as '42' and '0042' both survive
+    as 42, and invalid texts stay with a NULL key; kept for comparison with
+    the key-first cleansing above, which it over-counts."""
     require_columns(raw, (*REQUIRED_COLUMNS, *order_by))
     latest = latest_per_key(raw.select("customer_id", "customer_name", "email", "phone",
                                        *dict.fromkeys(order_by)),
