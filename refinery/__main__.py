@@ -12,6 +12,7 @@ session and the data folder) to ``--out``; the output folder must not exist.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from refinery.plans import csv_ingest, customers, digests, quality, refine, releases
@@ -48,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     w.add_argument("--format", default="parquet")
     sub.add_parser("list", help="list report names")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     if args.command == "list":
         print("\n".join(sorted(reports())))

@@ -95,7 +95,7 @@ def key_cast_table(df: DataFrame, key: str = "customer_id") -> DataFrame:
             .select(F.col(key).alias("customer_id_text"), int_key(key).alias("customer_id"), "rows"))
 
 
-def stage_counts(stages: Sequence[tuple[str, Column | DataFrame]]) -> DataFrame:
+def stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """Union of one-row counts, one per named stage."""
     frames = [frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
               for name, frame in stages]

@@ -6,6 +6,7 @@ the run time (the current time when not given).
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -20,6 +21,8 @@ from refinery.plans.refine import build_layers, log_checks
 from refinery.session import new_namespace
 from refinery.sources import catalog, tables
 
+log = logging.getLogger(__name__)
+
 RECORD_KEY = ("source_file", "line_no", "landed_at")
 
 
@@ -47,7 +50,7 @@ def cleanse_customers(spark: SparkSession, data_dir: str, now: datetime | None =
     after = Observation("silver_rows")
     catalog.replace_table(silver.observe(after, F.count(F.lit(1)).alias("rows")),
                           f"{ns}.silver_customers")
-    print(f"silver_customers: {before.get['rows']} raw rows -> {after.get['rows']} cleansed rows")
+    log.info("silver_customers: %s raw rows -> %s cleansed rows", before.get["rows"], after.get["rows"])
     return spark.read.table(f"{ns}.silver_customers")
 
 

@@ -7,6 +7,7 @@ lineage, and every layer is compacted after it is written.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +17,8 @@ from refinery.operators import checks, cleanse, coverage
 from refinery.session import new_namespace
 from refinery.sources import catalog, csv_drops, tables
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("bronze_customers", "silver_customers", "gold_customer_summary", "gold_quality_metrics")
 LOG_TABLE = "dq_validation_log"
 
@@ -48,7 +51,7 @@ def ingest_csv(spark: SparkSession, files: DataFrame, namespace: str, run_id: st
         csv_drops.malformed(parsed).observe(quarantined, F.count(F.lit(1)).alias("records")),
         f"{namespace}.bronze_quarantine")
     stats = {**loaded.get, "malformed": quarantined.get["records"]}
-    print(f"bronze_customers: {stats}")
+    log.info("bronze_customers: %s", stats)
     return stats
 
 
@@ -91,7 +94,7 @@ def refine_customers_job(spark: SparkSession, files: DataFrame, namespace: str,
     report = checks.table_health(spark, [names[k] for k in ("bronze", "silver", "summary", "quality")], now)
     log_checks(spark, report, namespace)
     v = checks.verdict(report).first()
-    print(f"refine_customers {run_id}: {v.verdict} ({v.failed} of {v.checked} checks failed)")
+    log.info("refine_customers %s: %s (%s of %s checks failed)", run_id, v.verdict, v.failed, v.checked)
     return report
 
 

@@ -155,25 +155,33 @@ def run_csv_stream(spark: SparkSession, files_stream: DataFrame, table_root: str
 
 # -- incremental customer loads -----------------------------------------------------
 
+LOADS_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
+                             T.StructField("landed_at", T.TimestampType())])
+
+
 def raw_rows_table(spark: SparkSession, root: str) -> AppendTable:
-    return AppendTable(spark, root, {"data": CUSTOMER_ROWS_SCHEMA})
+    return AppendTable(spark, root, {"data": CUSTOMER_ROWS_SCHEMA, "loads": LOADS_SCHEMA})
 
 
 def append_new_loads(spark: SparkSession, table: AppendTable, batch_rows: DataFrame) -> int | None:
     """Append the loads of a batch that are not stored yet; a load is (source_file, landed_at).
 
-    The stored loads are read from the stored rows themselves, so the record of
-    which loads are stored is committed atomically with them.  Exact repeated
-    rows (replayed loads) are stored once.
+    Each commit carries the list of loads it stored next to its rows, so the
+    record of stored loads is atomic with them and checking a batch reads
+    only that small ledger, not the stored rows.  Exact repeated rows
+    (replayed loads) are stored once; a file delivered again with a later
+    landed_at is a new load.
     """
     ensure_checkpoint_dir(spark)
-    stored = table.read("data").select("source_file", "landed_at").distinct()
+    stored = table.read("loads")
+    # Rows equal in (source_file, landed_at, line_no) are copies, so whole-row distinct suffices.
     new_rows = (batch_rows.join(stored, ["source_file", "landed_at"], "left_anti")
-                .dropDuplicates(["source_file", "landed_at", "line_no"])
+                .distinct()
                 .checkpoint(eager=True))
     if new_rows.isEmpty():
         return None
-    return table.append({"data": new_rows})
+    return table.append({"data": new_rows,
+                         "loads": new_rows.select("source_file", "landed_at").distinct()})
 
 
 # -- current release entries ----------------------------------------------------------
