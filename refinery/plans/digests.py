@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.functions.rules import load_rules
 from refinery.operators import digest as D
 from refinery.operators import extract
-from refinery.session import new_namespace, spread_for_cpu
+from refinery.session import is_under_split, new_namespace, spread_for_cpu
 from refinery.sources import catalog
 from refinery.plans.releases import ENTRIES_OF_PAGES_SQL, ENTRY_DATE_SQL, OK_PAGES_SQL
 from refinery.sources import pages as P
@@ -33,8 +33,9 @@ def window_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = tables.release_pages(spark, data_dir)
     chosen = window_pages(spark, data_dir)
     rules = load_rules(tables.category_rules(spark, data_dir))
-    ok = spread_for_cpu(P.successful(pages))
-    entries = extract.unique_entries(extract.extract_entries(P.pages_by_id(ok, chosen), rules))
+    ok = P.successful(pages)
+    selected = spread_for_cpu(P.pages_by_id(ok, chosen), is_under_split(ok))
+    entries = extract.unique_entries(extract.extract_entries(selected, rules))
     return D.window_entries(chosen, entries)
 
 

@@ -12,7 +12,7 @@ from refinery.functions.dates import parse_entry_date
 from refinery.functions.rules import Rule, load_rules
 from refinery.operators import extract
 from refinery.operators.ranking import global_rank
-from refinery.session import new_namespace, new_work_dir, spread_for_cpu
+from refinery.session import is_under_split, new_namespace, new_work_dir, spread_for_cpu
 from refinery.sources import catalog
 from refinery.streaming import jobs
 from refinery.sources import pages as P
@@ -47,7 +47,8 @@ def current_entries(spark: SparkSession, data_dir: str, rules: list[Rule] | None
     """Entries of each feed month's latest successful fetch only, as a lazy plan."""
     rules = rules if rules is not None else _rules(spark, data_dir)
     pages = tables.release_pages(spark, data_dir)
-    current = P.pages_by_id(successful_pages(spark, data_dir), P.current_page_ids(pages))
+    ok = P.successful(pages)
+    current = spread_for_cpu(P.pages_by_id(ok, P.current_page_ids(pages)), is_under_split(ok))
     return _entries_of(current, rules).select(*extract.ENTRY_COLUMNS)
 
 

@@ -70,17 +70,27 @@ def new_namespace(spark: SparkSession, prefix: str = "refinery") -> str:
     return f"spark_catalog.{schema}"
 
 
-def spread_for_cpu(df):
+def is_under_split(scan) -> bool:
+    """True when a scan yields fewer partitions than the cluster has cores.
+
+    Call it on a scan (with filters and projections only): for a plan with
+    exchanges, asking for its partition count would run those stages.
+    """
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_for_cpu(df, under_split: bool | None = None):
     """Spread rows over all cores before CPU-heavy per-row work (regex parsing).
 
     A scan of few, large rows (whole pages, whole files) may come back as fewer
     partitions than the cluster has cores.  Only then are the rows
     redistributed; a scan that is already split is left alone, so large inputs
-    pay no extra shuffle.  Call it on a scan (with filters and projections
-    only): for a plan with exchanges, asking for its partition count would run
-    those stages.
+    pay no extra shuffle.  ``under_split`` may be decided on the underlying
+    scan (see ``is_under_split``) and the spreading applied after a selective
+    join, so that only the selected rows move.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+    if under_split is None:
+        under_split = is_under_split(df)
+    if under_split:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
