@@ -33,6 +33,7 @@ def reports() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m refinery")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refine", help="CSV drops to checked layer tables")

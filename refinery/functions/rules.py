@@ -76,6 +76,7 @@ def category(title: Column | str, rules: list[Rule], default: str = DEFAULT_LABE
 
 
 def release_tier(title: Column | str, lowered: bool = False) -> Column:
+    """0 generally available, 1 public preview, 2 beta, 3 other, from the lower-cased title."""
     t = (F.col(title) if isinstance(title, str) else title) if lowered else _lower(title)
     ga = F.contains(t, F.lit(TIER_GA_PHRASE))
     for word in TIER_GA_EXCLUSIONS:

@@ -28,6 +28,7 @@ def trim_spaces(c: Column | str) -> Column:
 
 
 def clean_name(c: Column | str) -> Column:
+    """Trim spaces; NULL stays NULL."""
     return trim_spaces(c)
 
 
@@ -42,6 +43,7 @@ def clean_phone(c: Column | str) -> Column:
 
 
 def blank_to_null(c: Column | str) -> Column:
+    """NULL for the empty string, the value otherwise."""
     c = _col(c)
     return F.when(c != F.lit(""), c)
 
@@ -62,10 +64,12 @@ def strip_markup(c: Column | str) -> Column:
 
 
 def clean_title(c: Column | str, drop_chars: str = TITLE_DROP_CHARS) -> Column:
+    """Entry title: markup and ``drop_chars`` removed, white space stripped."""
     return strip_ws(F.regexp_replace(strip_markup(c), drop_chars, ""))
 
 
 def clean_description(c: Column | str, width: int = 250) -> Column:
+    """Entry description: markup removed, stripped, white-space runs made one space, cut to ``width``."""
     return F.substring(collapse_ws(strip_ws(strip_markup(c))), 1, width)
 
 
@@ -76,6 +80,7 @@ def ellipsize(c: Column | str, width: int) -> Column:
 
 
 def date_label(c: Column | str, drop_commas: bool, width: int = 12) -> Column:
+    """First ``width`` characters of the date text, commas removed first when asked."""
     c = _col(c)
     if drop_commas:
         c = F.replace(c, F.lit(","), F.lit(""))

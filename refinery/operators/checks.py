@@ -30,6 +30,7 @@ STATUS_FAILED = "FAILED"
 
 
 def now_utc() -> datetime:
+    """The current time, time-zone aware."""
     return datetime.now(timezone.utc)
 
 
@@ -88,6 +89,7 @@ def row_loss(before: DataFrame, after: DataFrame, max_pct: float = 10.0) -> Data
 
 def freshness(silver: DataFrame, load_col: str = "ingestion_timestamp",
               processed_col: str = "silver_processed_timestamp") -> DataFrame:
+    """Latest load time and latest processing time held by a cleansed table."""
     return silver.agg(F.max(load_col).alias("latest_bronze_ingestion"),
                       F.max(processed_col).alias("latest_silver_processing"))
 

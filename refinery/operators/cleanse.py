@@ -75,6 +75,7 @@ def clean_contacts(df: DataFrame) -> DataFrame:
 
 
 def blanks_as_null(df: DataFrame, columns: Sequence[str] = ("customer_name", "email", "phone")) -> DataFrame:
+    """Empty strings in ``columns`` become NULL."""
     return df.withColumns({c: blank_to_null(c) for c in columns})
 
 
@@ -117,7 +118,7 @@ def cleanse_customers(raw: DataFrame, now: datetime | None = None,
             .select(*SILVER_COLUMNS))
 
 
-def cleanse_reference_order(raw: DataFrame, now: datetime | None = None,
+def cleanse_dedupe_first(raw: DataFrame, now: datetime | None = None,
                             order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Cleansing that deduplicates on the raw key text first, then drops NULL
     and empty texts, then casts.  Texts such as '42' and '0042' both survive

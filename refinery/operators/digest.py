@@ -168,6 +168,7 @@ def diverse_highlights(we: DataFrame, k: int = 5) -> DataFrame:
 
 
 def card_lines(digest: DataFrame, width: int = 95) -> DataFrame:
+    """Digest card text: titles cut to ``width`` with '...', comma-free date labels, '+n more'."""
     more = F.when(F.col("not_shown") > 0,
                   F.concat(F.lit("+"), F.col("not_shown").cast("string"), F.lit(" more")))
     return digest.select("request_id", "category", "category_rank", "item_rank",
@@ -177,10 +178,12 @@ def card_lines(digest: DataFrame, width: int = 95) -> DataFrame:
 
 
 def poster_lines(highlights: DataFrame, width: int = 80) -> DataFrame:
+    """Poster text: titles cut to ``width`` with '...', date labels."""
     return highlights.select("request_id", "rank", ellipsize("title", width).alias("title_text"),
                              "category", date_label("date", drop_commas=False).alias("date_label"))
 
 
 def monthly_bars(monthly: DataFrame) -> DataFrame:
+    """Monthly counts as numbered bars with 'Mar 25' labels."""
     return monthly.select("request_id", F.col("month_index").cast("int").alias("bar"),
                           short_month_label("month_start").alias("short_label"), "entries")

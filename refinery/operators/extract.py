@@ -22,6 +22,7 @@ ENTRY_COLUMNS = ("page_id", "feed", "page_year", "page_month", "position", "anch
 
 
 def entry_matches(html: Column | str, pattern: str = ENTRY_PATTERN) -> Column:
+    """All non-overlapping entry matches of a page, left to right."""
     return F.regexp_extract_all(F.col(html) if isinstance(html, str) else html, F.lit(pattern), 0)
 
 

@@ -21,6 +21,7 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str | Column] | None =
 
 
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
+    """One row with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
@@ -31,6 +32,7 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def null_profile_by(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Per value of ``group``: rows and NULL counts of ``columns``."""
     return df.groupBy(group).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).cast("long").alias(f"null_{c}") for c in columns])
@@ -62,6 +64,7 @@ def top_keys(df: DataFrame, key: str, k: int = 20) -> DataFrame:
 
 def ingestion_stats(df: DataFrame, load_time: str = "landed_at",
                     source: str = "source_file") -> DataFrame:
+    """Rows, distinct sources and first and last load time."""
     return df.agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_distinct(source).alias("source_files"),

@@ -17,6 +17,7 @@ from refinery.session import ensure_checkpoint_dir
 
 
 def global_rank(spark: SparkSession, df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` over the whole frame."""
     ensure_checkpoint_dir(spark)
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -21,11 +21,13 @@ def ingest_customer_csv(spark: SparkSession, data_dir: str, namespace: str | Non
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the drops whose field count differs from their file's header."""
     parsed = csv_drops.records(tables.customer_csv(spark, data_dir))
     return csv_drops.malformed(parsed).drop("raw_text")
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dropped file's header against the expected columns."""
     return csv_drops.header_drift(tables.customer_csv(spark, data_dir))
 
 

@@ -72,17 +72,23 @@ def completeness_breakdown(spark: SparkSession, data_dir: str, now: datetime | N
     return spark.read.table(f"{ns}.gold_quality_metrics")
 
 
-def cleanse_customers_reference_order(spark: SparkSession, data_dir: str,
+def cleanse_customers_dedupe_first(spark: SparkSession, data_dir: str,
                                       now: datetime | None = None) -> DataFrame:
-    return cleanse.cleanse_reference_order(_rows(spark, data_dir), now)
+    """Cleansed customers deduplicated on the raw key text before validation.
+
+    Shows how many extra rows that order keeps ('42' and '0042' both survive).
+    """
+    return cleanse.cleanse_dedupe_first(_rows(spark, data_dir), now)
 
 
 def coverage_blank_as_null(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Coverage KPIs where empty cleansed names, emails and phones count as missing."""
     silver = cleanse.cleanse_customers(_rows(spark, data_dir), now, blank_as_null=True)
     return coverage.coverage_summary(silver, now)
 
 
 def silver_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the cleansed table with email, with phone and with a complete profile."""
     return coverage.quality_summary(cleansed(spark, data_dir))
 
 
@@ -95,6 +101,7 @@ def customer_preview(spark: SparkSession, data_dir: str, n: int = 5,
 
 
 def daily_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage KPIs of the cleansed table as it stood at the end of every UTC landing day."""
     raw = _rows(spark, data_dir)
     keyed = cleanse.valid_key_rows(raw.select("customer_id", "customer_name", "email", "phone",
                                               *RECORD_KEY))
@@ -104,35 +111,43 @@ def daily_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: rows and NULL counts of key, name, email and phone."""
     return profile.null_profile_by(_rows(spark, data_dir), "source_file",
                                    ["customer_id", "customer_name", "email", "phone"])
 
 
 def customer_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every column of the landed records."""
     return profile.null_profile(_rows(spark, data_dir))
 
 
 def customer_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct source files and first and last load time of the landed records."""
     return profile.ingestion_stats(_rows(spark, data_dir))
 
 
 def customer_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct raw key texts (NULL as one) and rows that repeat a key."""
     return profile.duplicate_count(_rows(spark, data_dir), "customer_id")
 
 
 def duplicate_keys_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` raw key texts with the most rows, exposing placeholder and skewed keys."""
     return profile.top_keys(_rows(spark, data_dir), "customer_id", k)
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC landing day: loads, files, rows and distinct records."""
     return profile.load_row_counts(_rows(spark, data_dir))
 
 
 def drop_missing_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose key is present (not NULL, not empty), repeats kept."""
     return cleanse.drop_missing_keys(_rows(spark, data_dir))
 
 
 def customer_key_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw key text with its integer key (or NULL) and row count."""
     return profile.key_cast_table(_rows(spark, data_dir))
 
 
@@ -165,6 +180,7 @@ def clean_contact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows at each refinement stage: landed, distinct records, valid keys, cleansed."""
     raw = _rows(spark, data_dir)
     return profile.stage_counts([
         ("landed", raw),
@@ -175,11 +191,13 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_row_loss(spark: SparkSession, data_dir: str, max_pct: float = 10.0) -> DataFrame:
+    """Rows lost from landing to cleansing, as a count and percentage, with a warning above ``max_pct``."""
     raw = _rows(spark, data_dir)
     return checks.row_loss(raw, cleanse.cleanse_customers(raw), max_pct)
 
 
 def customer_freshness(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Latest load time and latest cleansing time held by the cleansed table."""
     return checks.freshness(cleansed(spark, data_dir, now))
 
 

@@ -20,10 +20,12 @@ from refinery.sources import tables
 
 
 def months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's window months (request_id, feed, as_of, month_index, month_start, month_label)."""
     return D.trailing_months(tables.digest_requests(spark, data_dir))
 
 
 def window_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request and window month, the page as it could be fetched on the run date."""
     pages = tables.release_pages(spark, data_dir)
     return D.window_pages(months(spark, data_dir), P.fetch_log(pages))
 
@@ -40,10 +42,12 @@ def window_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's window of calendar months, oldest first."""
     return months(spark, data_dir).select("request_id", "month_index", "month_start", "month_label")
 
 
 def digest_window_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request and window month, the chosen page and its address."""
     return window_pages(spark, data_dir).select("request_id", "month_index", "month_start",
                                                 "page_id", "url")
 
@@ -91,51 +95,63 @@ def digest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window entries per request and category, ranked largest first."""
     return D.category_counts(window_entries(spark, data_dir))
 
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window entries per request and month, months without entries included."""
     return D.monthly_counts(months(spark, data_dir), window_entries(spark, data_dir)).select(
         "request_id", "month_start", "month_label", "entries")
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of its request's entries, for the pie chart."""
     return D.category_share(window_entries(spark, data_dir))
 
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last window month, entry total and run date per request."""
     return D.period_summary(months(spark, data_dir), window_entries(spark, data_dir))
 
 
 def category_digest(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """First ``n`` entries of every category per request, with totals and the number not shown."""
     return D.category_digest(window_entries(spark, data_dir), n)
 
 
 def numbered_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All window entries numbered from 1, newest parsed date first."""
     return D.numbered_listing(window_entries(spark, data_dir))
 
 
 def numbered_listing_lexical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All window entries numbered from 1 by date text, descending."""
     return D.numbered_listing(window_entries(spark, data_dir), lexical=True)
 
 
 def top_highlights(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each request's first ``k`` entries by tier, category and arrival."""
     return D.top_highlights(window_entries(spark, data_dir), k)
 
 
 def diverse_highlights(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each request's ``k`` highlights, each category's best entry first."""
     return D.diverse_highlights(window_entries(spark, data_dir), k)
 
 
 def digest_card_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text lines of the one-page digest card: shortened titles, date labels, '+n more'."""
     return D.card_lines(category_digest(spark, data_dir))
 
 
 def highlight_poster_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text lines of the highlights poster: shortened titles and date labels."""
     return D.poster_lines(top_highlights(spark, data_dir))
 
 
 def poster_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bar data of the highlights poster, with short month labels."""
     monthly = D.monthly_counts(months(spark, data_dir), window_entries(spark, data_dir))
     return D.monthly_bars(monthly)
 

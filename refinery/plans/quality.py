@@ -23,6 +23,7 @@ def input_table_health(spark: SparkSession, data_dir: str, names: Sequence[str],
 
 def quality_verdict(spark: SparkSession, data_dir: str, names: Sequence[str] = VERDICT_TABLES,
                     now: datetime | None = None) -> DataFrame:
+    """Checked tables, failures and 'Success' only when every named input table is readable."""
     return checks.verdict(input_table_health(spark, data_dir, names, now))
 
 

@@ -79,6 +79,7 @@ def build_layers(spark: SparkSession, raw: DataFrame, namespace: str, now: datet
 
 
 def log_checks(spark: SparkSession, report: DataFrame, namespace: str) -> None:
+    """Append check rows to the run's validation log (created on first use)."""
     catalog.append_table(spark, report, f"{namespace}.{LOG_TABLE}")
 
 
@@ -100,6 +101,7 @@ def refine_customers_job(spark: SparkSession, files: DataFrame, namespace: str,
 
 def refine_customers(spark: SparkSession, data_dir: str, namespace: str | None = None,
                      run_id: str | None = None, now: datetime | None = None) -> DataFrame:
+    """Run the refinement over the drops in ``data_dir``; returns this run's check rows."""
     ns = namespace or new_namespace(spark)
     at = now or datetime.now(timezone.utc)
     rid = run_id or f"refine-{at.strftime('%Y%m%dT%H%M%S')}"

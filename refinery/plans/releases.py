@@ -72,16 +72,19 @@ def current_release_entries(spark: SparkSession, data_dir: str, table_root: str
 
 
 def classify_entry_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category, deciding priority and keyword of every distinct entry title."""
     rules = _rules(spark, data_dir)
     titles = all_entries(spark, data_dir, rules).select("title").distinct()
     return extract.classify_titles(titles, rules)
 
 
 def release_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release tier (0 generally available, 1 public preview, 2 beta, 3 other) of every distinct title."""
     return all_entries(spark, data_dir).select("title", "tier").distinct()
 
 
 def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed month: attempts, successes, failures by kind, latest status and current entries."""
     pages = tables.release_pages(spark, data_dir)
     log = P.fetch_log(pages)
     status = F.col("status_code")
@@ -101,11 +104,13 @@ def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current entries per feed, page month and category, for trend charts."""
     return (current_entries(spark, data_dir)
             .groupBy(*P.FEED_MONTH, "category").agg(F.count(F.lit(1)).alias("entries")))
 
 
 def release_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current entries per feed, category and release tier."""
     return (current_entries(spark, data_dir)
             .groupBy("feed", "category", "tier").agg(F.count(F.lit(1)).alias("entries")))
 
@@ -150,6 +155,7 @@ def heading_extraction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current entries whose date text does not parse or falls outside the page's month."""
     entries = current_entries(spark, data_dir)
     parsed = entries.select("page_id", "position", "date", "page_year", "page_month",
                             parse_entry_date("date").alias("parsed_date"))
@@ -161,6 +167,7 @@ def entry_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncategorised_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles no rule catches, most frequent first, to guide rule maintenance."""
     entries = current_entries(spark, data_dir).where(F.col("category") == "Other")
     per_title = entries.groupBy("title").agg(F.count(F.lit(1)).alias("entries"),
                                              F.count_distinct("feed").alias("feeds"))

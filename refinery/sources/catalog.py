@@ -24,10 +24,12 @@ class SchemaChangeError(ValueError):
 
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a layer table by name."""
     return spark.read.table(table)
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog knows ``table``."""
     return spark.catalog.tableExists(table)
 
 
@@ -36,6 +38,7 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def check_same_schema(current: T.StructType, incoming: T.StructType, table: str) -> None:
+    """Raise unless both schemas have the same column names, types and order."""
     if _shape(current) != _shape(incoming):
         raise SchemaChangeError(
             f"refusing to change the schema of {table}: "
@@ -43,6 +46,7 @@ def check_same_schema(current: T.StructType, incoming: T.StructType, table: str)
 
 
 def fresh_location(spark: SparkSession, table: str) -> str:
+    """A new, unique folder for the next version of ``table``."""
     return new_work_dir(spark, table.replace("`", "").replace(".", "__"))
 
 

@@ -15,6 +15,7 @@ FEED_MONTH = ("feed", "page_year", "page_month")
 
 
 def is_success(status: str = "status_code", html: str = "html") -> Column:
+    """Status 200 with a body."""
     return (F.col(status) == F.lit(200)) & F.col(html).isNotNull()
 
 

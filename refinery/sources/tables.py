@@ -38,6 +38,7 @@ EXPECTED_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the input table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

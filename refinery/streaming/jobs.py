@@ -66,6 +66,7 @@ ENTRY_STATE = T.StructType([
 # -- silver upserts ---------------------------------------------------------------
 
 def silver_table(spark: SparkSession, root: str, n_buckets: int = 64) -> BucketedTable:
+    """The cleansed-customer upsert table at ``root``."""
     return BucketedTable(spark, root, {"silver": ["customer_id"]}, {"silver": SILVER_STATE}, n_buckets)
 
 
@@ -100,6 +101,7 @@ def merge_customers(spark: SparkSession, table: BucketedTable, batch_rows: DataF
 
 
 def read_silver(table: BucketedTable) -> DataFrame:
+    """The cleansed customers held by an upsert table."""
     return table.read("silver").drop("_order")
 
 
@@ -119,6 +121,7 @@ def run_silver_stream(spark: SparkSession, rows_stream: DataFrame, table_root: s
 # -- CSV drops, exactly once per file ----------------------------------------------
 
 def raw_csv_table(spark: SparkSession, root: str) -> AppendTable:
+    """The raw table fed from CSV drops: rows, quarantined records and ingested file ids."""
     return AppendTable(spark, root, {"data": RAW_CSV_SCHEMA, "quarantine": QUARANTINE_SCHEMA,
                                      "files": T.StructType([T.StructField("file_id", T.LongType())])})
 
@@ -143,6 +146,7 @@ def ingest_csv_batch(spark: SparkSession, table: AppendTable, files: DataFrame)
 
 def run_csv_stream(spark: SparkSession, files_stream: DataFrame, table_root: str, checkpoint: str,
                    available_now: bool = True):
+    """Ingest a stream of drop-file rows into the raw table, each file exactly once."""
     table = raw_csv_table(spark, table_root)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -160,6 +164,7 @@ LOADS_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
 
 
 def raw_rows_table(spark: SparkSession, root: str) -> AppendTable:
+    """The raw table fed by landed loads, with its ledger of stored loads."""
     return AppendTable(spark, root, {"data": CUSTOMER_ROWS_SCHEMA, "loads": LOADS_SCHEMA})
 
 
@@ -187,6 +192,7 @@ def append_new_loads(spark: SparkSession, table: AppendTable, batch_rows: DataFr
 # -- current release entries ----------------------------------------------------------
 
 def entries_table(spark: SparkSession, root: str, n_buckets: int = 64) -> BucketedTable:
+    """The current-entries upsert table at ``root``, bucketed by feed month."""
     keys = list(P.FEED_MONTH)
     return BucketedTable(spark, root, {"pages": keys, "entries": keys},
                          {"pages": PAGE_STATE, "entries": ENTRY_STATE}, n_buckets)
@@ -227,6 +233,7 @@ def upsert_release_pages(spark: SparkSession, table: BucketedTable, batch_pages:
 
 def run_release_stream(spark: SparkSession, pages_stream: DataFrame, table_root: str,
                        checkpoint: str, rules: list[Rule], available_now: bool = True):
+    """Keep the current entries up to date from a stream of fetched pages."""
     table = entries_table(spark, table_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

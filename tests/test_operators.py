@@ -77,7 +77,7 @@ def test_cleanse_latest_record_and_padded_keys(spark):
     assert set(silver) == {42, 7}
     assert silver[42].customer_name == "New" and silver[42].email == "new@x.test"
     assert silver[7].phone == "" and silver[7].has_phone and silver[7].is_complete
-    ref = cleanse.cleanse_reference_order(_raw(spark, rows), T1).collect()
+    ref = cleanse.cleanse_dedupe_first(_raw(spark, rows), T1).collect()
     assert sorted((r.key_text, r.customer_id) for r in ref) == [("0042", 42), ("42", 42), ("7", 7), ("x7", None)]
 
 
