@@ -182,12 +182,16 @@ def clean_contact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at each refinement stage: landed, distinct records, valid keys, cleansed."""
     raw = _rows(spark, data_dir)
-    return profile.stage_counts([
-        ("landed", raw),
+    # Landed and valid-key counts share one pass over the rows.
+    both = raw.agg(F.count(F.lit(1)).alias("landed"),
+                   F.count_if(int_key("customer_id").isNotNull()).cast("long").alias("valid_key"))
+    first_pass = both.select(F.inline(F.array(
+        F.struct(F.lit("landed").alias("stage"), F.col("landed").alias("rows")),
+        F.struct(F.lit("valid_key").alias("stage"), F.col("valid_key").alias("rows")))))
+    return first_pass.unionByName(profile.stage_counts([
         ("distinct_records", raw.select(*RECORD_KEY).distinct()),
-        ("valid_key", raw.where(int_key("customer_id").isNotNull())),
         ("cleansed", cleanse.cleanse_customers(raw)),
-    ])
+    ]))
 
 
 def customer_row_loss(spark: SparkSession, data_dir: str, max_pct: float = 10.0) -> DataFrame:

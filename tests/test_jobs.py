@@ -114,3 +114,12 @@ def test_cleanse_prunes_and_combines_map_side(spark, sf001):
     assert "partial_max" in plan
     for unused in ("city", "postcode", "signup_date", "updated_at"):
         assert unused not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_entry_extraction_scans_each_page_once(spark, sf001):
+    plan = _plan(releases.all_entries(spark, sf001))
+    assert plan.count("regexp_extract_all(") == 1
+
+
+def test_category_digest_limits_groups_before_shuffle(spark, sf001):
+    assert "WindowGroupLimit" in _plan(digests.category_digest(spark, sf001))
