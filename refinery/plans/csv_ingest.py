@@ -39,8 +39,10 @@ def customer_csv_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass: per-file record counts from the parse, outer-joined to the file
     list (so files without records count), then one global aggregate.
     """
-    files = csv_drops.distinct_files(tables.customer_csv(spark, data_dir))
-    parsed = csv_drops.records(files)
+    drops = tables.customer_csv(spark, data_dir)
+    # Listings of one file_id are copies: a narrow distinct gives the file list.
+    files = drops.select("file_id", "landed_at").distinct()
+    parsed = csv_drops.records(drops)
     per_file = parsed.groupBy("file_id").agg(
         F.count_if(F.col("n_fields") == F.col("expected")).alias("loaded"),
         F.count_if(F.col("n_fields") != F.col("expected")).alias("bad"))

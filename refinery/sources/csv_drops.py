@@ -73,8 +73,13 @@ def header_names(body: Column) -> Column:
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
-    """One row per file_id (repeated listings are identical copies)."""
-    return files.dropDuplicates(["file_id"])
+    """One row per file_id (repeated listings are identical copies).
+
+    Hash-partitioning on file_id and dropping whole-row duplicates inside each
+    partition moves every body once and sorts none; the result stays
+    partitioned by file_id for the line-number window.
+    """
+    return files.repartition("file_id").distinct()
 
 
 def records(files: DataFrame) -> DataFrame:
