@@ -525,3 +525,45 @@ SELECT *, round(emails_valid::DOUBLE / records * 100, 2) AS email_valid_pct,
        round(phones_valid::DOUBLE / records * 100, 2) AS phone_valid_pct
 FROM f
 """
+
+CUSTOMER_PREVIEW_SQL = f"""
+WITH silver AS ({CLEANSED_CUSTOMERS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS preview_rank, *
+FROM silver ORDER BY customer_id LIMIT 5
+"""
+
+CLEANSED_DEDUPE_FIRST_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC, source_file DESC,
+                                                                 line_no DESC) AS rn
+  FROM customer_rows
+), kept AS (
+  SELECT customer_id AS key_text,
+         CASE WHEN regexp_full_match(trim(customer_id, ' '), '[+-]?[0-9]+')
+              THEN try_cast(trim(customer_id, ' ') AS INTEGER) END AS customer_id,
+         trim(customer_name, ' ') AS customer_name, lower(trim(email, ' ')) AS email,
+         regexp_replace(phone, '[^0-9]', '', 'g') AS phone, landed_at AS ingestion_timestamp
+  FROM ranked WHERE rn = 1 AND customer_id IS NOT NULL AND customer_id <> ''
+)
+SELECT key_text, customer_id, customer_name, email, phone,
+       email IS NOT NULL AS has_email, phone IS NOT NULL AS has_phone,
+       customer_name IS NOT NULL AND email IS NOT NULL AND phone IS NOT NULL AS is_complete,
+       ingestion_timestamp
+FROM kept
+"""
+
+COVERAGE_BLANK_AS_NULL_SQL = f"""
+WITH silver AS (
+  SELECT customer_id, nullif(customer_name, '') AS n, nullif(email, '') AS e, nullif(phone, '') AS p
+  FROM ({CLEANSED_CUSTOMERS_SQL}))
+SELECT count(DISTINCT customer_id) AS total_customers, count(*) AS total_records,
+       CAST(count_if(e IS NOT NULL) AS BIGINT) AS customers_with_email,
+       CAST(count_if(p IS NOT NULL) AS BIGINT) AS customers_with_phone,
+       CAST(count_if(n IS NOT NULL AND e IS NOT NULL AND p IS NOT NULL) AS BIGINT) AS complete_profiles,
+       round(count_if(e IS NOT NULL)::DOUBLE / nullif(count(DISTINCT customer_id), 0) * 100, 2) AS email_coverage_pct,
+       round(count_if(p IS NOT NULL)::DOUBLE / nullif(count(DISTINCT customer_id), 0) * 100, 2) AS phone_coverage_pct,
+       round(count_if(n IS NOT NULL AND e IS NOT NULL AND p IS NOT NULL)::DOUBLE
+             / nullif(count(DISTINCT customer_id), 0) * 100, 2) AS completeness_pct,
+       'customer_summary' AS metric_name
+FROM silver
+"""

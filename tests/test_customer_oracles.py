@@ -30,6 +30,9 @@ CASES = [
     (C.daily_coverage_history, C.DAILY_COVERAGE_HISTORY_SQL),
     (C.customer_duplicate_clusters, C.CUSTOMER_DUPLICATE_CLUSTERS_SQL),
     (C.contact_validity_by_file, C.CONTACT_VALIDITY_BY_FILE_SQL),
+    (C.customer_preview, C.CUSTOMER_PREVIEW_SQL),
+    (C.cleanse_customers_dedupe_first, C.CLEANSED_DEDUPE_FIRST_SQL),
+    (C.coverage_blank_as_null, C.COVERAGE_BLANK_AS_NULL_SQL),
 ]
 
 
