@@ -567,3 +567,7 @@ SELECT count(DISTINCT customer_id) AS total_customers, count(*) AS total_records
        'customer_summary' AS metric_name
 FROM silver
 """
+
+CUSTOMER_FRESHNESS_SQL = f"""
+SELECT max(ingestion_timestamp) AS latest_bronze_ingestion FROM ({CLEANSED_CUSTOMERS_SQL})
+"""

@@ -8,7 +8,7 @@ from refinery.plans import customers as C
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
-CLOCK = ("silver_processed_timestamp", "snapshot_date")
+CLOCK = ("silver_processed_timestamp", "snapshot_date", "latest_silver_processing")
 
 CASES = [
     (C.cleansed, C.CLEANSED_CUSTOMERS_SQL),
@@ -33,6 +33,7 @@ CASES = [
     (C.customer_preview, C.CUSTOMER_PREVIEW_SQL),
     (C.cleanse_customers_dedupe_first, C.CLEANSED_DEDUPE_FIRST_SQL),
     (C.coverage_blank_as_null, C.COVERAGE_BLANK_AS_NULL_SQL),
+    (C.customer_freshness, C.CUSTOMER_FRESHNESS_SQL),
 ]
 
 
