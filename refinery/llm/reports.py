@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refinery.llm import quality_rules
+from refinery.llm import licenses, quality_rules
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -14,3 +14,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_rules.quality_report(read(spark, data_dir, "documents")).drop("clean_text")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices found in every document."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents")).drop("notices")
