@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from refinery.llm import byte_bpe, licenses, quality_rules
+
 
-from refinery.llm import licenses, quality_rules
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names, the same on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -19,3 +27,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices found in every document."""
     return licenses.scan_licenses(read(spark, data_dir, "documents")).drop("notices")
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ids = byte_bpe.encode_documents(read(spark, data_dir, "documents"), ranks)
+    return ids.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded_text(F.col("token_ids"), ranks).cast("binary"), 256).alias("decoded_sha256"))
