@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm import chunks
@@ -39,9 +39,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Turns the bytes of one word into token ids."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000):
         self.ranks, self.max_states = ranks, max_states
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
+        # States share one copy of each byte string and of each division.
+        self.shared: dict = {token: token for token in self.openings | ranks.keys()}
         self.agreed: dict[tuple[bytes, bytes], bool] = {}
         self._restart()
 
@@ -77,6 +79,7 @@ class Transducer:
         living = []
         for last, open_bytes, ids in self.states[state]:
             longer = open_bytes + bytes((byte,))
+            longer = self.shared.get(longer, longer)
             if longer in self.ranks and self.agree(last, longer):
                 living.append((longer, b"", (*ids, self.ranks[longer])))
             if longer in self.openings:
@@ -115,7 +118,11 @@ class Encoder:
     made: dict[str, "Encoder"] = {}
 
     def __init__(self, path: str):
-        self.words, self.split = Transducer(read_ranks(path)), regex.compile(SPLIT_PATTERN)
+        ranks = read_ranks(path)
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+        self.words, self.split = Transducer(ranks), regex.compile(SPLIT_PATTERN)
         self.pieces = chunks.Remembered(self._encode)
 
     @classmethod
@@ -135,25 +142,10 @@ class Encoder:
         ids = self.pieces(distinct)
         return [b"".join([ids[i] for i in numbers[a:b].tolist()]) for a, b in zip(bounds, bounds[1:])]
 
-
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Token ids of every whole text.
-
-    One row (doc_id, n_tokens, token_ids) per row of ``docs``, of which only
-    doc_id and text are read.  ``token_ids`` holds little-endian unsigned 32-bit
-    integers, as training data loaders read them.  NULL and empty texts have no
-    ids.  ``rank_file`` must exist on every machine.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder.of(rank_file)
-        for batch in chunks.small_batches(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(encoder.encode(batch.column("text")), pa.binary())],
-                ["doc_id", "token_ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    ids = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, token_ids binary")
-    return ids.select("doc_id", F.expr("cast(length(token_ids) div 4 as bigint)").alias("n_tokens"), "token_ids")
+    def decode(self, ids: bytes) -> str:
+        """The text of ids stored as ``encode`` returns them."""
+        blocks = (np.frombuffer(ids[i : i + 4 * BLOCK], "<u4").tolist() for i in range(0, len(ids), 4 * BLOCK))
+        return "".join(stream_text(blocks, self.tokens))
 
 
 def stream_text(blocks: Iterable[list[int]], tokens: list[bytes]) -> Iterator[str]:
@@ -171,28 +163,26 @@ def stream_text(blocks: Iterable[list[int]], tokens: list[bytes]) -> Iterator[st
         yield text
 
 
-_TOKENS: dict[str, list[bytes]] = {}
-
-
-def _token_list(rank_file: str) -> list[bytes]:
-    if rank_file not in _TOKENS:
-        ranks = read_ranks(rank_file)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        _TOKENS[rank_file] = tokens
-    return _TOKENS[rank_file]
-
-
-def decoded_text(token_ids: Column, rank_file: str) -> Column:
-    """The text of a ``token_ids`` column; NULL for NULL."""
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        tokens = _token_list(rank_file)
+def encode_documents(docs: DataFrame, rank_file: str, decode: bool = False) -> DataFrame:
+    """Token ids of every whole text.
 
-        def blocks(x: bytes) -> Iterator[list[int]]:
-            return (np.frombuffer(x[i : i + 4 * BLOCK], "<u4").tolist() for i in range(0, len(x), 4 * BLOCK))
+    One row (doc_id, n_tokens, token_ids) per row of ``docs``, of which only
+    doc_id and text are read.  ``token_ids`` holds little-endian unsigned 32-bit
+    integers, as training data loaders read them.  With ``decode`` there is also
+    ``decoded``, the text that the ids stand for.  NULL and empty texts have no
+    ids.  ``rank_file`` must exist on every machine.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, token_ids binary" + ", decoded string" * decode
 
-        return pa.array([None if x is None else "".join(stream_text(blocks(x), tokens))
-                         for x in ids.to_pylist()], pa.string())
-    return decode(token_ids)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder.of(rank_file)
+        for batch in chunks.small_batches(batches):
+            ids = encoder.encode(batch.column("text"))
+            columns = {"doc_id": batch.column("doc_id"), "token_ids": pa.array(ids, pa.binary())}
+            if decode:
+                columns["decoded"] = pa.array(map(encoder.decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.select("doc_id", "text").mapInArrow(run, schema).withColumn(
+        "n_tokens", F.expr("cast(length(token_ids) div 4 as bigint)"))

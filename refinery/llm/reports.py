@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import byte_bpe, licenses, quality_rules
+from refinery.llm import byte_bpe, licenses, prefix_counts, quality_rules
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,7 +32,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = byte_bpe.encode_documents(read(spark, data_dir, "documents"), ranks)
+    ids = byte_bpe.encode_documents(read(spark, data_dir, "documents"), ranks, decode=True)
     return ids.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded_text(F.col("token_ids"), ranks).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document and how much of it fits a 2048-token window."""
+    steps = prefix_counts.count_prefixes(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2048)
+    return steps.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"), "fitting_chars")
