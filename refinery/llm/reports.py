@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import byte_bpe, licenses, prefix_counts, quality_rules
+from refinery.llm import byte_bpe, licenses, packing, prefix_counts, quality_rules
 
 
 def tokenizer_file(name: str) -> str:
@@ -42,3 +42,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document and how much of it fits a 2048-token window."""
     steps = prefix_counts.count_prefixes(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2048)
     return steps.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"), "fitting_chars")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the packed 1024-token sequences."""
+    placed, _ = packing.pack(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return placed.drop("part", "nth")
