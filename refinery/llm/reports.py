@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import byte_bpe, licenses, packing, prefix_counts, quality_rules
+from refinery.llm import byte_bpe, languages, licenses, packing, prefix_counts, quality_rules
 
 
 def tokenizer_file(name: str) -> str:
@@ -48,3 +48,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed 1024-token sequences."""
     placed, _ = packing.pack(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return placed.drop("part", "nth")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out of the learning."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = languages.identify(docs, languages.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"),
+                        F.col("share").alias("score"))
