@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import byte_bpe, languages, licenses, packing, prefix_counts, quality_rules
+from refinery.llm import byte_bpe, languages, licenses, near_duplicates, packing, prefix_counts, quality_rules
 
 
 def tokenizer_file(name: str) -> str:
@@ -57,3 +57,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = languages.identify(docs, languages.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"),
                         F.col("share").alias("score"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
