@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm import chunks
@@ -180,45 +180,61 @@ def word_scores(words: Words, model: Model) -> np.ndarray:
     return np.where(possible | ~possible.any(axis=1, keepdims=True), scores, np.float32(-1e4))
 
 
+SPAN = pa.struct([("language", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])
+FOUND = "struct<language:string,share:double,spans:array<struct<language:string,first_word:bigint,n_words:bigint>>>"
+
+
+def describe(texts: pa.Array, has_letter: pa.Array, model: Model, penalty: float) -> pa.StructArray:
+    """Language, share and spans of each text of a batch."""
+    names = np.array([*model.languages, UNKNOWN])
+    words = split_words(texts)
+    n, langs = len(texts), len(model.languages)
+    labels = label_words(word_scores(words, model), words.bounds, penalty) if langs else np.zeros(
+        len(words.first), np.int16)
+    text = np.repeat(np.arange(n), np.diff(words.bounds))
+    covered = np.bincount(text * (langs + 1) + labels, words.size, n * (langs + 1)).reshape(n, langs + 1)
+    best, total = covered.argmax(axis=1), covered.sum(axis=1)
+    known = (total > 0) & has_letter.to_numpy(zero_copy_only=False).astype(bool) & (langs > 0)
+    # A span starts at a text's first word and wherever the label changes.
+    starts = np.ones(len(labels), bool)
+    starts[1:] = (labels[1:] != labels[:-1]) | (text[1:] != text[:-1])
+    at = np.flatnonzero(starts & known[text])
+    stops = np.flatnonzero(np.append(starts[1:], len(starts) > 0) & known[text]) + 1
+    spans = pa.StructArray.from_arrays(
+        [pa.array(names[labels[at]], pa.string()), pa.array(at - words.bounds[text[at]], pa.int64()),
+         pa.array(stops - at, pa.int64())], fields=list(SPAN))
+    bounds = pa.array(np.searchsorted(text[at], np.arange(n + 1)), pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.array(names[np.where(known, best, langs)], pa.string()),
+         pa.array(np.where(known, covered.max(axis=1) / np.maximum(total, 1), 0.0)),
+         pa.ListArray.from_arrays(bounds, spans)], ["language", "share", "spans"])
+
+
+def language_of(text: Column, model: Model, penalty: float = 12.0) -> Column:
+    """``language``, ``share`` (of the letters, in bytes, that lie in its spans) and ``spans`` of a text.
+
+    A text that is NULL or has no letter is 'und' with share 0 and no spans, and
+    so is any text if nothing was learned.
+    """
+    @F.arrow_udf(FOUND)
+    def find(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts, has_letter], ["text", "has_letter"])
+        return pa.concat_arrays([describe(*part.columns, model, penalty) for part in chunks.small_batches([rows])])
+
+    # Marked so that a filter on the result does not evaluate it a second time.
+    return find.asNondeterministic()(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
+
 def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
-    """Language of every whole text, and its spans.
+    """doc_id, ``language``, ``share`` and ``spans`` for every row of ``docs``, of which only doc_id and text are read."""
+    return docs.select("doc_id", language_of(F.col("text"), model, penalty).alias("found")).select("doc_id", "found.*")
 
-    One row per row of ``docs``, of which only doc_id and text are read:
-    ``language``, ``share`` (of the letters, in bytes, that lie in spans of that
-    language) and ``spans`` (language, first_word, n_words).  A text that is NULL or has
-    no letter is 'und' with share 0 and no spans, and so is any text if nothing was learned.
-    """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    span = "array<struct<language:string,first_word:bigint,n_words:bigint>>"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.languages, UNKNOWN])
-        spans_type = pa.struct([("language", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])
-        for batch in chunks.small_batches(batches):
-            words = split_words(batch.column("text"))
-            n, langs = batch.num_rows, len(model.languages)
-            labels = label_words(word_scores(words, model), words.bounds, penalty) if langs else np.zeros(
-                len(words.first), np.int16)
-            text = np.repeat(np.arange(n), np.diff(words.bounds))
-            covered = np.bincount(text * (langs + 1) + labels, words.size, n * (langs + 1)).reshape(n, langs + 1)
-            best, total = covered.argmax(axis=1), covered.sum(axis=1)
-            known = (total > 0) & batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool) & (langs > 0)
-            # A span starts at a text's first word and wherever the label changes.
-            starts = np.ones(len(labels), bool)
-            starts[1:] = (labels[1:] != labels[:-1]) | (text[1:] != text[:-1])
-            starts &= known[text]
-            at = np.flatnonzero(starts)
-            stops = np.minimum(np.append(at[1:], len(labels)), words.bounds[text[at] + 1])
-            flat = pa.StructArray.from_arrays(
-                [pa.array(names[labels[at]], pa.string()), pa.array(at - words.bounds[text[at]], pa.int64()),
-                 pa.array(stops - at, pa.int64())], fields=list(spans_type))
-            bounds = np.searchsorted(text[at], np.arange(n + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"),
-                "language": pa.array(names[np.where(known, best, langs)], pa.string()),
-                "share": pa.array(np.where(known, covered.max(axis=1) / np.maximum(total, 1), 0.0)),
-                "spans": pa.ListArray.from_arrays(pa.array(bounds), flat)})
-
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    return docs.select("doc_id", "text", letters).mapInArrow(
-        run, f"doc_id {kind}, language string, share double, spans {span}")
+def keep_identified(docs: DataFrame, model: Model, min_share: float = 0.5) -> DataFrame:
+    """The documents with a known language in at least ``min_share`` of the text.
+
+    The columns of ``docs``, with the language found in ``lang``.
+    """
+    found = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), model).alias("found"))
+    return found.where((F.col("found.language") != UNKNOWN) & (F.col("found.share") >= min_share)).select(
+        *[(F.col("found.language") if c == "lang" else F.col("doc").getField(c)).alias(c) for c in docs.columns])

@@ -251,3 +251,13 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def keep_one_each(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
+    """One document of each group of near-duplicates, with the columns of ``docs``.
+
+    The one with the smallest id stays, and one row of it; rows without a doc_id all stay.
+    """
+    kept = near_duplicates(docs, settings).where("kept and doc_id is not null").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(
+        docs.where("doc_id is null"))
