@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import byte_bpe, languages, licenses, near_duplicates, packing, prefix_counts, quality_rules
+from refinery.llm import byte_bpe, co_training, languages, licenses, near_duplicates, packing, prefix_counts, quality_rules, top_k, url_filter
 
 
 def tokenizer_file(name: str) -> str:
@@ -62,3 +62,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product, for every fiftieth embedding."""
+    vectors = read(spark, data_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), top_k.whole_vectors(F.col("embedding"), 256).alias("vector")
+    ).where("id is not null and vector is not null")
+    return top_k.top_k(vectors, vectors.where("id % 50 = 0")).select(
+        "query_id", "rank", F.col("item_id").alias("vec_id"), "score")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked."""
+    return url_filter.judge_urls(read(spark, data_dir, "pages"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document from co-trained classifiers."""
+    docs = read(spark, data_dir, "documents")
+    return co_training.score_documents(docs, co_training.train(docs, read(spark, data_dir, "labels")))
