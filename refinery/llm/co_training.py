@@ -33,7 +33,7 @@ LAYOUT = 5
 def text_view(texts: pa.Array) -> np.ndarray:
     """Square roots of the shares of hashed byte pairs in each text, damped for short ones.
 
-    A few words say little about quality, so their features stay near zero.
+    A few words say little about quality; ``completed`` fills up what is missing.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -48,6 +48,11 @@ def text_view(texts: pa.Array) -> np.ndarray:
     return np.sqrt(out / (out.sum(axis=1, keepdims=True) + DAMPING))
 
 
+def completed(text: np.ndarray, average: np.ndarray) -> np.ndarray:
+    """Damped text features moved towards the average text by as much as they are damped."""
+    return text + (1 - np.sqrt((text**2).sum(axis=1, keepdims=True))) * average
+
+
 def page_view(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> np.ndarray:
     """Hashed source and language, and the size and line layout of each text."""
     out = np.zeros((len(texts), PAGE_FEATURES))
@@ -87,6 +92,7 @@ class Model(NamedTuple):
     text: np.ndarray
     page: np.ndarray
     both: np.ndarray  # calibration over the two decisions
+    average: np.ndarray  # text features of the average document
 
 
 def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int = 5, share: float = 0.05) -> Model:
@@ -96,12 +102,13 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int
     it is surest of, good and bad ones in the proportion of the labels.  A fifth
     of the labelled rows is held out for the calibration.
     """
-    views = {"text": text, "page": page}
+    average = text.mean(axis=0) if len(text) else np.zeros(text.shape[1])
+    views = {"text": completed(text, average), "page": page}
     labelled = np.flatnonzero(~np.isnan(label))
     if len(np.unique(label[labelled])) < 2:  # nothing to tell apart
         constant = np.zeros(3)
         constant[-1] = 5.0 if not len(labelled) or label[labelled[0]] else -5.0
-        return Model(np.zeros(text.shape[1] + 1), np.zeros(page.shape[1] + 1), constant)
+        return Model(np.zeros(text.shape[1] + 1), np.zeros(page.shape[1] + 1), constant, average)
     held_out = labelled[::5]
     taught = {v: np.where(np.isin(np.arange(len(label)), held_out), np.nan, label) for v in views}
     pool = np.flatnonzero(np.isnan(label))
@@ -124,7 +131,7 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int
                 taught[other][rows[np.abs(p - value) < 0.2]] = value
     w = {v: fitted(v) for v in views}
     both = np.column_stack([decision(views[v][held_out], w[v]) for v in views])
-    return Model(w["text"], w["page"], fit(both, label[held_out], decay=1e-4))
+    return Model(w["text"], w["page"], fit(both, label[held_out], decay=1e-4), average)
 
 
 def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +177,7 @@ def score_documents(docs: DataFrame, model: Model, threshold: float = 0.3) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks.small_batches(batches):
             text, page = _views(batch)
-            z = np.column_stack([decision(text, model.text), decision(page, model.page)])
+            z = np.column_stack([decision(completed(text, model.average), model.text), decision(page, model.page)])
             score = probability(decision(z, model.both))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "text_score": pa.array(probability(z[:, 0])),
