@@ -40,8 +40,9 @@ def search_shard(query: np.ndarray, postings: np.ndarray, ids: np.ndarray, low:
     first = first[other[first]]
     full = query @ postings[:, first]
     worst = np.partition(full, -k)[-k] if len(full) >= k else np.iinfo(np.int64).min
-    essential = int(np.searchsorted(-remaining, -worst, "right"))  # non-essential terms sum to less than it
-    met = np.zeros(n, bool)
+    # The bounds of non-essential terms sum to less than it; if no terms' do, every item can win.
+    essential = min(int(np.searchsorted(-remaining, -worst, "right")), len(terms))
+    met = np.full(n, remaining[essential] >= worst)
     partial = np.zeros(n, np.int64)
     for i, t in enumerate(terms[:essential]):
         gains = query[t] * postings[t]
