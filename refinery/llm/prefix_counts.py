@@ -162,7 +162,7 @@ class PrefixCounter:
                 counts[at:] = [done] * (len(text) + 1 - at)
             else:  # contractions, special tokens, changes of length
                 counts = [self.count(text[:i]) for i in range(len(text) + 1)]
-            out.append(np.diff(counts).astype(np.int8).tobytes())
+            out.append(bytes([b - a & 255 for a, b in zip(counts, counts[1:])]))
         return out
 
     def steps(self, texts: pa.Array) -> list[bytes]:
@@ -177,9 +177,9 @@ def tokens_at(steps: bytes) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)])
 
 
-def fitting(steps: bytes, budget: int) -> int:
-    """Length in characters of the longest prefix with at most ``budget`` tokens."""
-    return int(np.flatnonzero(tokens_at(steps) <= budget)[-1])
+def fitting(counts: np.ndarray, budget: int) -> int:
+    """Length in characters of the longest prefix with at most ``budget`` tokens, from ``tokens_at``."""
+    return len(counts) - 1 - int(np.argmax(counts[::-1] <= budget))
 
 
 def count_prefixes(docs: DataFrame, vocabulary_file: str, budget: int) -> DataFrame:
@@ -200,11 +200,12 @@ def count_prefixes(docs: DataFrame, vocabulary_file: str, budget: int) -> DataFr
         for batch in chunks.small_batches(batches):
             texts = batch.column("text")
             steps = counter.steps(texts)
+            counts = [tokens_at(s) for s in steps]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"),
                 "n_bytes": pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()),
-                "n_tokens": pa.array([int(tokens_at(s)[-1]) for s in steps], pa.int64()),
-                "fitting_chars": pa.array([fitting(s, budget) for s in steps], pa.int64()),
+                "n_tokens": pa.array([int(c[-1]) for c in counts], pa.int64()),
+                "fitting_chars": pa.array([fitting(c, budget) for c in counts], pa.int64()),
                 "token_steps": pa.array(steps, pa.binary()),
             })
 
