@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_LABEL = "Other"
 
-# Rule sets are configuration, compiled into one expression. The bound keeps
-# the generated expression within what code generation handles comfortably.
-MAX_COMPILED_RULES = 5000
-
 # Release stages tested on the lower-cased title, in order: a title is tier 0
 # when it contains 'generally available' and none of the exclusions, else 1
 # for 'public preview', else 2 for 'beta', else 3.
@@ -39,10 +35,8 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read a rule table; at most ``MAX_COMPILED_RULES + 1`` rows ever reach the driver."""
-    rows = rules.select("rule_id", "priority", "label", "keyword").limit(MAX_COMPILED_RULES + 1).collect()
-    if len(rows) > MAX_COMPILED_RULES:
-        raise ValueError(f"rule table has more than {MAX_COMPILED_RULES} rows; too many to compile")
+    """Read a whole rule table, which is configuration, in the order its rules are tested."""
+    rows = rules.select("rule_id", "priority", "label", "keyword").collect()
     out = [Rule(int(r.rule_id), int(r.priority), r.label, r.keyword) for r in rows]
     return sorted(out, key=lambda r: (r.priority, r.rule_id))
 

@@ -1,84 +1,42 @@
-"""Connected components of customers linked by equal contact values.
+"""Clusters of customers linked by equal contact values.
 
-Two keys are linked when they share a non-empty cleansed email or phone.  A
-shared value is a *group*; instead of emitting every pair inside a group
-(quadratic for a house phone shared by thousands of keys), each round takes
-the smallest label in every group and hands it to all members -- linear in
-the memberships.  Labels start as the keys themselves, so at convergence a
-component's label is its smallest key.  Groups with one member cannot link
-anything and are dropped before the first round.
-
-Each round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage so a lost executor recomputes one round, not all of them.
-The group-side aggregation has a partial phase.  Handing a group's label
-back to its members is a join on the group; for a hot group (a shared house
-phone can hold a third of all customers) the members are spread over
-``salts`` salt values derived from their key and the group's one label row
-is replicated once per salt, so no single task receives the whole group.
+Two keys are linked when they share a non-empty cleansed email or phone,
+directly or through other keys.  Contact values are nodes of the graph
+themselves: each key has an edge to every value it holds, so a house phone
+shared by thousands of keys gives thousands of edges, not millions of pairs,
+and no join on a shared value is needed to build them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from refinery.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 1000
-# Groups with more members than this are split over SALTS tasks in the join.
-HOT_GROUP_MEMBERS = 100_000
-SALTS = 64
+from functools import reduce
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def memberships(nodes: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
-    """(key, group) rows for every non-empty value, groups namespaced by column."""
-    parts = []
-    for c in value_cols:
-        parts.append(nodes.where(F.col(c).isNotNull() & (F.col(c) != ""))
-                     .select(F.col(key).alias("node"),
-                             F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")).alias("grp")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    linked = out.groupBy("grp").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    return out.distinct().join(linked, "grp")
+from refinery.operators.components import connected_components
 
 
-def components(spark: SparkSession, member: DataFrame, max_rounds: int = MAX_ROUNDS,
-               hot_members: int = HOT_GROUP_MEMBERS, salts: int = SALTS) -> DataFrame:
-    """(node, label) for every node in ``member``: label = smallest node of its component.
+def contact_edges(customers: DataFrame, key: str, value_cols: tuple[str, ...]) -> DataFrame:
+    """Edges (a, b) from each key to each non-empty value in ``value_cols``.
 
-    ``member`` holds (grp, node, members) rows, ``members`` being the group's size.
+    Nodes are structs (kind, key, value) that order keys before values, so a
+    component is named by its smallest key.
     """
-    ensure_checkpoint_dir(spark)
-    hot = F.col("members") > F.lit(hot_members)
-    member = (member.withColumn("salt", F.when(hot, F.pmod(F.xxhash64("node"), F.lit(salts))).otherwise(0)
-                                .cast("int"))
-              .checkpoint(eager=True))
-    salt_values = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    labels = member.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = (member.join(labels, "node")
-                     .groupBy("grp", "members").agg(F.min("label").alias("gmin"))
-                     .select("grp", "gmin", F.explode(salt_values).alias("salt")))
-        proposed = (member.join(group_min, ["grp", "salt"])
-                    .groupBy("node").agg(F.min("gmin").alias("proposal")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("proposal", "label")).alias("label"),
-                           (F.coalesce(F.col("proposal"), F.col("label")) < F.col("label")).alias("moved"))
-                   .checkpoint(eager=True))
-        moved = updated.where("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    def edges(column: str) -> DataFrame:
+        value = F.col(column)
+        return customers.where(value.isNotNull() & (value != "")).select(
+            F.struct(F.lit("").alias("kind"), F.col(key).alias("key"), F.lit("").alias("value")).alias("a"),
+            F.struct(F.lit(column).alias("kind"), F.lit(None).cast(customers.schema[key].dataType).alias("key"),
+                     value.alias("value")).alias("b"))
+
+    return reduce(DataFrame.union, map(edges, value_cols))
 
 
-def duplicate_clusters(spark: SparkSession, silver: DataFrame, key: str = "customer_id",
+def duplicate_clusters(customers: DataFrame, key: str = "customer_id",
                        value_cols: tuple[str, ...] = ("email", "phone")) -> DataFrame:
     """One row per key in a cluster of two or more: cluster_id (smallest key) and size."""
-    member = memberships(silver.select(key, *value_cols), key, list(value_cols))
-    labels = components(spark, member)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label").where(F.col("cluster_size") >= 2)
-            .select(F.col("node").alias(key), F.col("label").alias("cluster_id"), "cluster_size"))
+    labels = connected_components(contact_edges(customers, key, value_cols)).where("node.kind = ''").select(
+        F.col("node.key").alias(key), F.col("component.key").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")).where("cluster_size > 1")
+    return labels.join(sizes, "cluster_id").select(key, "cluster_id", "cluster_size")

@@ -21,9 +21,9 @@ ARRIVAL = ("month_index", "position")
 
 
 def trailing_months(requests: DataFrame, default_n: int = DEFAULT_MONTHS) -> DataFrame:
-    """One row per request and window month, oldest first (month_index 1..n)."""
+    """One row per request and window month, oldest first (month_index 1..n); none for n below 1."""
     n = F.coalesce(F.col("n_months"), F.lit(default_n))
-    months = requests.select(
+    months = requests.where(n >= 1).select(
         "request_id", "feed", "as_of", n.alias("n"),
         F.explode(F.sequence(F.lit(1), n)).alias("month_index"))
     start = F.add_months(F.trunc("as_of", "month"), F.col("month_index") - F.col("n"))
@@ -35,15 +35,21 @@ def window_pages(months: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per request and window month, the page as it could be fetched on the run date:
     the successful fetch of that feed month before the day after ``as_of`` with the
     greatest (fetched_at, page_id)."""
-    ok = fetches.where("ok").select("page_id", "feed", "page_year", "page_month", "url", "fetched_at")
-    cutoff = utc_day_start(F.date_add("as_of", 1))
-    m = months.select("request_id", "feed", "month_index", "month_start", cutoff.alias("cutoff"),
+    month = ["feed", "page_year", "page_month"]
+    m = months.select("request_id", "feed", "month_index", "month_start",
+                      utc_day_start(F.date_add("as_of", 1)).alias("at"),
                       F.year("month_start").alias("page_year"), F.month("month_start").alias("page_month"))
-    cands = m.join(ok, ["feed", "page_year", "page_month"]).where(F.col("fetched_at") < F.col("cutoff"))
-    best = cands.groupBy("request_id", "month_index", "month_start").agg(
-        F.max(F.struct("fetched_at", "page_id", "url")).alias("k"))
-    return best.select("request_id", "month_index", "month_start",
-                       F.col("k.page_id").alias("page_id"), F.col("k.url").alias("url"))
+    # Cutoffs and fetches of a feed month stand in one time line, a cutoff before
+    # a fetch of the same moment; the best fetch so far is then a running maximum.
+    # Requests with the same run date share a cutoff, and nothing is paired.
+    best = F.struct("fetched_at", "page_id", "url")
+    cutoffs = m.select(*month, "at").distinct().select("*", F.lit(0).alias("kind"))
+    ok = fetches.where("ok").select(*month, F.col("fetched_at").alias("at"), F.lit(1).alias("kind"), best.alias("k"))
+    so_far = Window.partitionBy(*month).orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = (cutoffs.unionByName(ok, allowMissingColumns=True).withColumn("k", F.max("k").over(so_far))
+              .where("kind = 0 and k is not null").drop("kind"))
+    return m.join(chosen, [*month, "at"]).select(
+        "request_id", "month_index", "month_start", F.col("k.page_id").alias("page_id"), F.col("k.url").alias("url"))
 
 
 def window_entries(pages_of_window: DataFrame, entries: DataFrame) -> DataFrame:

@@ -21,13 +21,18 @@ ENTRY_COLUMNS = ("page_id", "feed", "page_year", "page_month", "position", "anch
                  "date", "description", "url", "category", "tier")
 
 
+DESCRIPTION_CHARS = 250
+WHOLE_TEXT = 2**31 - 1
+
+
 def entry_matches(html: Column | str, pattern: str = ENTRY_PATTERN) -> Column:
     """All non-overlapping entry matches of a page, left to right."""
     return F.regexp_extract_all(F.col(html) if isinstance(html, str) else html, F.lit(pattern), 0)
 
 
 def extract_entries(pages: DataFrame, rules: list[Rule], pattern: str = ENTRY_PATTERN,
-                    keep: tuple[str, ...] = ("page_id", "feed", "page_year", "page_month", "url")) -> DataFrame:
+                    keep: tuple[str, ...] = ("page_id", "feed", "page_year", "page_month", "url"),
+                    description_chars: int = DESCRIPTION_CHARS) -> DataFrame:
     """One row per entry of every page row, with cleaned fields, category and tier.
 
     Rows of ``pages`` that are copies give copies of their entries; callers
@@ -43,7 +48,7 @@ def extract_entries(pages: DataFrame, rules: list[Rule], pattern: str = ENTRY_PA
         strip_ws(group(1)).alias("anchor"),
         clean_title(group(2)).alias("title"),
         strip_ws(group(3)).alias("date"),
-        clean_description(group(4)).alias("description"))
+        clean_description(group(4), description_chars).alias("description"))
     lowered = parsed.withColumn("_t", F.lower("title"))
     return lowered.withColumns({
         "url": F.concat(F.col("url"), F.lit("#"), F.col("anchor")),

@@ -242,25 +242,29 @@ def pii_masked_customers(spark: SparkSession, data_dir: str, now: datetime | Non
     """Cleansed customers with contact data masked for publication.
 
     Names keep their first letter; emails keep the first letter of the local
-    part and the domain; phones keep their last four digits.  A SHA-256 of the
-    cleansed email lets masked tables still be joined on it.
+    part and the domain; phones of at least eight digits keep their last four,
+    shorter ones none.
     """
     silver = cleansed(spark, data_dir, now)
+    return masked(silver)
+
+
+def masked(silver: DataFrame) -> DataFrame:
+    """Cleansed customer rows with name, email and phone masked."""
     email = F.col("email")
     at = F.instr(email, "@")
     masked_email = F.when(at > 1, F.concat(F.substring(email, 1, 1), F.lit("***"),
                                            F.substring(email, at, 1 << 30))) \
         .when(email.isNotNull() & (email != ""), F.lit("***"))
     phone = F.col("phone")
-    masked_phone = F.concat(F.repeat(F.lit("*"), F.greatest(F.length(phone) - 4, F.lit(0))),
-                            F.right(phone, F.lit(4)))
+    shown = F.when(F.length(phone) >= 8, 4).otherwise(0)
+    masked_phone = F.concat(F.repeat(F.lit("*"), F.length(phone) - shown), F.right(phone, shown))
     name = F.col("customer_name")
     masked_name = F.when(F.length(name) > 0, F.concat(F.substring(name, 1, 1), F.lit("***")))
     return silver.select(
         "customer_id",
         F.coalesce(masked_name, name).alias("customer_name"),
         F.coalesce(masked_email, email).alias("email"),
-        F.sha2(email, 256).alias("email_sha256"),
         F.coalesce(masked_phone, phone).alias("phone"),
         "has_email", "has_phone", "is_complete", "ingestion_timestamp", "silver_processed_timestamp")
 
@@ -292,7 +296,31 @@ def customer_quality_check(spark: SparkSession, data_dir: str, now: datetime | N
 
 def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed customers linked, directly or through others, by equal email or phone."""
-    return clusters.duplicate_clusters(spark, cleansed(spark, data_dir))
+    return clusters.duplicate_clusters(cleansed(spark, data_dir))
+
+
+def customer_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each customer's cleansed email and phone changed across loads, one row per version."""
+    keyed = _rows(spark, data_dir).select(
+        int_key("customer_id").alias("customer_id"), "landed_at", "source_file", "line_no",
+        clean_email("email").alias("email"), clean_phone("phone").alias("phone")).where("customer_id is not null")
+    load = ["customer_id", "landed_at", "source_file"]
+    contacts = keyed.groupBy(*load).agg(F.max(F.struct("line_no", "email", "phone")).alias("k")).select(
+        *load, F.struct("k.email", "k.phone").alias("now"))
+    # Versions start where a load differs from the one before; only their first loads are kept.
+    w = Window.partitionBy("customer_id").orderBy("landed_at", "source_file")
+    numbered = contacts.select("*", F.lag("now").over(w).alias("before"), F.row_number().over(w).alias("nth"),
+                               F.count("*").over(Window.partitionBy("customer_id")).alias("total"))
+    firsts = numbered.where(F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before")))
+    first, after = F.col("version") == 1, F.lead("nth").over(w)
+    return firsts.select(
+        "*", F.row_number().over(w).alias("version"), F.lead("landed_at").over(w).alias("valid_to"),
+        (F.coalesce(after, F.col("total") + 1) - F.col("nth")).cast("long").alias("loads")).select(
+        "customer_id", "version", "now.email", "now.phone",
+        F.col("before.email").alias("previous_email"), F.col("before.phone").alias("previous_phone"),
+        (~first & ~F.col("now.email").eqNullSafe(F.col("before.email"))).alias("email_changed"),
+        (~first & ~F.col("now.phone").eqNullSafe(F.col("before.phone"))).alias("phone_changed"),
+        F.col("landed_at").alias("valid_from"), "valid_to", "source_file", "loads")
 
 
 # A plausible email: one '@', no spaces, and a dot inside the domain part.

@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators import checks, cleanse, coverage
-from refinery.session import new_namespace
+from refinery.operators import checks, cleanse, combine, coverage
+from refinery.session import new_namespace, new_work_dir
 from refinery.sources import catalog, csv_drops, tables
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,9 @@ def ingest_csv(spark: SparkSession, files: DataFrame, namespace: str, run_id: st
 
     Returns load statistics gathered by observations on the writes.
     """
-    parsed = csv_drops.records(files)
+    folder = new_work_dir(spark, "parsed-records")  # bodies are parsed once for both tables
+    csv_drops.records(files).write.parquet(folder)
+    parsed = spark.read.parquet(folder)
     loaded = Observation("bronze_load")
     raw = add_audit_columns(csv_drops.raw_rows(parsed), run_id, now)
     catalog.replace_table(
@@ -106,3 +108,37 @@ def refine_customers(spark: SparkSession, data_dir: str, namespace: str | None =
     at = now or datetime.now(timezone.utc)
     rid = run_id or f"refine-{at.strftime('%Y%m%dT%H%M%S')}"
     return refine_customers_job(spark, tables.customer_csv(spark, data_dir), ns, rid, at)
+
+
+def csv_folder(spark: SparkSession, folder: str, now: datetime) -> DataFrame:
+    """The files of a folder as drops that landed at ``now``, named by file name; empty files included."""
+    name = F.regexp_extract("path", r"([^/]+)\z", 1)
+    return spark.read.format("binaryFile").load(folder).select(
+        name.alias("file_id"), name.alias("path"), F.lit(now).cast("timestamp").alias("landed_at"),
+        F.decode("content", "UTF-8").alias("body"))
+
+
+def refine_folder(spark: SparkSession, folder: str, namespace: str, run_id: str, now: datetime) -> DataFrame:
+    """Refine a folder of CSV files, whose headers may differ, and report on the run in one row.
+
+    Of a key's records the one in the greatest file name, then line, is kept.
+    The row has the verdict over the four layer tables, record counts, the row
+    loss with its warning, contact coverage and freshness.
+    """
+    files = csv_folder(spark, folder, now)
+    report = refine_customers_job(spark, files, namespace, run_id, now)
+    raw, bad, silver = (spark.read.table(f"{namespace}.{t}") for t in ("bronze_customers", "bronze_quarantine", "silver_customers"))
+    return combine.side_by_side(
+        checks.verdict(report).select("verdict"),
+        files.agg(F.count("*").alias("files")),
+        bad.agg(F.count("*").alias("malformed_records")),
+        checks.row_loss(raw, silver),
+        silver.agg(*[F.count_if(flag).alias(name) for flag, name in (
+            ("has_email", "customers_with_email"), ("has_phone", "customers_with_phone"), ("is_complete", "complete_profiles"))]),
+        checks.freshness(silver),
+    ).select(
+        "verdict", "files", F.col("before_records").alias("raw_records"), "malformed_records",
+        F.col("after_records").alias("cleansed_records"), "records_dropped", "drop_pct", F.col("warning").alias("drop_warning"),
+        "customers_with_email", "customers_with_phone", "complete_profiles",
+        F.col("latest_bronze_ingestion").alias("latest_raw_ingestion"),
+        F.col("latest_silver_processing").alias("latest_cleansed_processing"))

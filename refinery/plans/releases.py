@@ -12,9 +12,8 @@ from refinery.functions.dates import parse_entry_date
 from refinery.functions.rules import Rule, load_rules
 from refinery.operators import extract
 from refinery.operators.ranking import global_rank
-from refinery.session import is_under_split, new_namespace, new_work_dir, spread_for_cpu
+from refinery.session import is_under_split, new_namespace, spread_for_cpu
 from refinery.sources import catalog
-from refinery.streaming import jobs
 from refinery.sources import pages as P
 from refinery.sources import tables
 
@@ -43,13 +42,19 @@ def all_entries(spark: SparkSession, data_dir: str, rules: list[Rule] | None = N
     return _entries_of(successful_pages(spark, data_dir), rules).select(*extract.ENTRY_COLUMNS)
 
 
-def current_entries(spark: SparkSession, data_dir: str, rules: list[Rule] | None = None) -> DataFrame:
-    """Entries of each feed month's latest successful fetch only, as a lazy plan."""
+def current_entries(spark: SparkSession, data_dir: str, rules: list[Rule] | None = None,
+                    whole_text: bool = False) -> DataFrame:
+    """Entries of each feed month's latest successful fetch only, as a lazy plan.
+
+    With ``whole_text`` descriptions are not cut.
+    """
     rules = rules if rules is not None else _rules(spark, data_dir)
     pages = tables.release_pages(spark, data_dir)
     ok = P.successful(pages)
     current = spread_for_cpu(P.pages_by_id(ok, P.current_page_ids(pages)), is_under_split(ok))
-    return _entries_of(current, rules).select(*extract.ENTRY_COLUMNS)
+    width = extract.WHOLE_TEXT if whole_text else extract.DESCRIPTION_CHARS
+    return extract.unique_entries(extract.extract_entries(current, rules, description_chars=width)).select(
+        *extract.ENTRY_COLUMNS)
 
 
 def extract_release_entries(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
@@ -59,16 +64,11 @@ def extract_release_entries(spark: SparkSession, data_dir: str, namespace: str |
     return spark.read.table(table)
 
 
-def current_release_entries(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Maintain the current-entries table from the fetched pages and return it.
-
-    The pages are offered to the per-feed-month upsert, which replaces a feed
-    month's entries only for a later successful fetch; offering more fetches
-    later (or the same ones again) keeps the table current.
-    """
-    table = jobs.entries_table(spark, table_root or new_work_dir(spark, "current-entries"))
-    jobs.upsert_release_pages(spark, table, tables.release_pages(spark, data_dir), _rules(spark, data_dir))
-    return table.read("entries")
+def current_release_entries(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Write the ``current_entries`` table, entries of each feed month's latest successful fetch, and return it."""
+    table = f"{namespace or new_namespace(spark)}.current_entries"
+    catalog.replace_table(current_entries(spark, data_dir), table)
+    return spark.read.table(table)
 
 
 def classify_entry_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,18 +177,23 @@ def uncategorised_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deprecation_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current entries announcing a deprecation or retirement, newest page month first."""
-    return extract.deprecation_entries(current_entries(spark, data_dir), DEPRECATION_TERMS)
+    return extract.deprecation_entries(current_entries(spark, data_dir, whole_text=True), DEPRECATION_TERMS)
 
 
 def weekly_release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plain-language weekly summary per feed of the current entries.
 
-    Weeks are ISO weeks (starting Monday) of the entry's parsed date; entries
-    whose date does not parse are left out.  The summary sentence names the
-    entry count, the three largest categories and the generally available count.
+    Weeks are ISO weeks (starting Monday) of the entry's parsed date; the
+    entries of a feed whose date does not parse share a row without a week.  The
+    summary sentence names the entry count, the three largest categories and the
+    generally available count.
     """
-    entries = current_entries(spark, data_dir).withColumn("d", parse_entry_date("date")) \
-        .where(F.col("d").isNotNull()).withColumn("week_start", F.date_trunc("week", "d").cast("date"))
+    return summarise_weeks(current_entries(spark, data_dir))
+
+
+def summarise_weeks(entries: DataFrame) -> DataFrame:
+    """Weekly summary rows of a table of entries."""
+    entries = entries.withColumn("week_start", F.date_trunc("week", parse_entry_date("date")).cast("date"))
     per_cat = entries.groupBy("feed", "week_start", "category").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("feed", "week_start").orderBy(F.col("n").desc(), "category")
     top = (per_cat.withColumn("r", F.row_number().over(w)).where("r <= 3")
@@ -199,9 +204,12 @@ def weekly_release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                              ", ").alias("top_categories")))
     totals = entries.groupBy("feed", "week_start").agg(
         F.count(F.lit(1)).alias("entries"), F.count_if(F.col("tier") == 0).alias("ga_entries"))
-    joined = totals.join(top, ["feed", "week_start"])
+    t, c = totals.alias("t"), top.alias("c")
+    joined = t.join(c, (F.col("t.feed") == F.col("c.feed")) & F.col("t.week_start").eqNullSafe(F.col("c.week_start"))
+                    ).select("t.*", "c.top_categories")
     summary = F.concat(
-        F.lit("Week of "), F.date_format("week_start", "MMMM d, yyyy"), F.lit(": "),
+        F.coalesce(F.concat(F.lit("Week of "), F.date_format("week_start", "MMMM d, yyyy")), F.lit("Without a date")),
+        F.lit(": "),
         F.col("feed"), F.lit(" published "), F.col("entries").cast("string"),
         F.when(F.col("entries") == 1, F.lit(" update")).otherwise(F.lit(" updates")),
         F.lit(", mostly "), F.col("top_categories"), F.lit("; "),

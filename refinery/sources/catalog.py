@@ -5,8 +5,7 @@ Tables are Parquet tables in the session catalog, addressed as
 shared work folder and then points the table at it, so files written by an
 earlier run are never deleted or rewritten in place, and a failed write
 leaves the previous version in place.  Old versions are left for retention
-and clean-up outside the job.  Jobs that need atomic multi-part commits use
-``refinery.streaming.store``.
+and clean-up outside the job.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ class SchemaChangeError(ValueError):
 
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a layer table by name."""
+    """Read a layer table by name, as any session has left it."""
+    spark.catalog.refreshTable(table)
     return spark.read.table(table)
 
 
@@ -51,9 +51,20 @@ def fresh_location(spark: SparkSession, table: str) -> str:
 
 
 def replace_table(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> str:
-    """Replace rows and schema of ``table`` (created when absent); returns the new location."""
-    location = fresh_location(df.sparkSession, table)
-    df.write.format(fmt).mode("overwrite").option("path", location).saveAsTable(table)
+    """Replace rows and schema of ``table`` (created when absent); returns the new location.
+
+    The rows are written to a new folder first.  Only then does the catalog entry
+    change, so a failed write leaves the old rows and schema readable.
+    """
+    spark = df.sparkSession
+    location = fresh_location(spark, table)
+    df.write.format(fmt).save(location)
+    stored = spark.read.format(fmt).load(location).schema
+    if table_exists(spark, table) and _shape(spark.read.table(table).schema) == _shape(stored):
+        relocate_table(spark, table, location)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=location, source=fmt, schema=stored)
     return location
 
 
@@ -87,6 +98,21 @@ def append_table(spark: SparkSession, df: DataFrame, table: str, fmt: str = DEFA
     df.write.mode("append").insertInto(table)
 
 
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Store ``df`` as the partition ``batch_id`` of ``table``, in place of what it held.
+
+    Writing a batch again after a stop therefore never repeats its rows.  The
+    table is created on first use; ``df`` must not read from it.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, table):
+        schema = T.StructType([*df.schema.fields, T.StructField("batch_id", T.LongType())])
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING {DEFAULT_FORMAT} PARTITIONED BY (batch_id) "
+                  f"LOCATION '{fresh_location(spark, table)}'")
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) SELECT * FROM {{rows}}", rows=df)
+
+
 def compact_table(spark: SparkSession, source: DataFrame, dest: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Rewrite ``source`` into few large files at the new path ``dest``.
 

@@ -27,10 +27,12 @@ QUOTED = r'"(?:[^"]++|"")*+"'
 # One record up to and including its line end (or the end of the body). An
 # unquoted field runs to the next comma or LF (a CR before the LF stays in the
 # record text and is removed with the line end); a quoted field not followed
-# by a delimiter falls back to being read as unquoted text.
-RECORD_PATTERN = rf'(?:{QUOTED}|[^,\n]*+)(?:,(?:{QUOTED}|[^,\n]*+))*(?:\r?\n|\z)'
+# by a delimiter falls back to being read as unquoted text. The repeats give
+# nothing back, so a record may have any number of fields.
+FIELD = rf'(?:{QUOTED}(?=,|\r?\n|\z)|[^,\n]*+)'
+RECORD_PATTERN = rf'{FIELD}(?:,{FIELD})*+(?:\r?\n|\z)'
 # The header: the first record of a body, without its line end.
-HEADER_PATTERN = rf'\A(?:{QUOTED}|[^,\n]*+)(?:,(?:{QUOTED}|[^,\n]*+))*'
+HEADER_PATTERN = rf'\A{FIELD}(?:,{FIELD})*+'
 # Fields of a record prefixed with one comma: each match is a comma and one field.
 FIELD_PATTERN = rf',({QUOTED}|[^,]*+)(?=,|\z)'
 FULLY_QUOTED = rf'\A{QUOTED}\z'
@@ -68,7 +70,7 @@ def header_names(body: Column) -> Column:
     text = _strip_bom(body)
     header = F.regexp_extract(text, HEADER_PATTERN, 0)
     names = F.transform(_split_fields(F.regexp_replace(header, r"\r\z", "")),
-                        lambda f: F.lower(F.trim(unquote(f))))
+                        lambda f: F.lower(F.trim(F.coalesce(unquote(f), F.lit("")))))
     return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(names)
 
 

@@ -1,9 +1,11 @@
 """Exactly-once ingestion and keyed upserts, for batch calls and Structured Streaming.
 
-Each ``*_batch`` function is idempotent: offering the same rows again leaves
-the stored state unchanged, which is what makes a stream restarted from its
-checkpoint (that may replay its last micro-batch) exactly-once end to end.
-The ``run_*`` functions wire them to ``foreachBatch``.
+State lives in ordinary catalog tables.  An upsert writes the merged rows to a
+new folder and then points the table at it.  An append fills one partition per
+batch, leaving out what other batches have stored.  So offering the same rows
+again changes nothing, and a stream restarted from its checkpoint, which may
+replay its last batch, is exactly-once end to end.  The ``run_*`` functions
+wire the batch functions to ``foreachBatch``.
 """
 
 from __future__ import annotations
@@ -16,10 +18,9 @@ from pyspark.sql import types as T
 
 from refinery.functions.rules import Rule
 from refinery.operators import cleanse, extract
-from refinery.sources import csv_drops
+from refinery.sources import catalog, csv_drops
 from refinery.sources import pages as P
 from refinery.session import ensure_checkpoint_dir
-from refinery.streaming.store import AppendTable, BucketedTable
 
 ORDER_TYPE = T.StructType([T.StructField("landed_at", T.TimestampType()),
                            T.StructField("source_file", T.StringType()),
@@ -35,15 +36,6 @@ SILVER_STATE = T.StructType([
     T.StructField("_order", ORDER_TYPE),
 ])
 
-RAW_CSV_SCHEMA = T.StructType(
-    [T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
-     T.StructField("landed_at", T.TimestampType()), T.StructField("line_no", T.IntegerType())]
-    + [T.StructField(c, T.StringType()) for c in csv_drops.CUSTOMER_FIELDS])
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("fields", T.IntegerType()), T.StructField("expected", T.IntegerType()),
-    T.StructField("raw_text", T.StringType())])
-
 CUSTOMER_ROWS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in
      ("customer_id", "customer_name", "email", "phone", "city", "state", "postcode",
@@ -63,29 +55,32 @@ ENTRY_STATE = T.StructType([
     T.StructField("category", T.StringType()), T.StructField("tier", T.IntegerType())])
 
 
-# -- silver upserts ---------------------------------------------------------------
+def _stored(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The table's present rows; none before its first write."""
+    if not catalog.table_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return catalog.scan_table(spark, table).select(*schema.fieldNames())
+
+
+def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-def silver_table(spark: SparkSession, root: str, n_buckets: int = 64) -> BucketedTable:
-    """The cleansed-customer upsert table at ``root``."""
-    return BucketedTable(spark, root, {"silver": ["customer_id"]}, {"silver": SILVER_STATE}, n_buckets)
 
+# -- cleansed customers -------------------------------------------------------------
 
-def merge_customers(spark: SparkSession, table: BucketedTable, batch_rows: DataFrame,
+def merge_customers(spark: SparkSession, table: str, batch_rows: DataFrame,
                     now: datetime | None = None) -> DataFrame:
-    """Upsert a batch of landed rows into the cleansed table in one commit.
+    """Upsert a batch of landed rows into the cleansed table in one atomic step.
 
     An incoming row replaces the stored one only when it is later by
     (landed_at, source_file, line_no); an equal record leaves the stored row.
-    Only the key buckets the batch touches are read and rewritten.  Returns
-    one row per valid key of the batch with its action: 'inserted', 'updated'
-    or 'unchanged'.
+    Returns one row per valid key of the batch with its action: 'inserted',
+    'updated' or 'unchanged'.
     """
     ensure_checkpoint_dir(spark)
-    at = now or datetime.now(timezone.utc)
-    incoming = cleanse.cleanse_with_order(batch_rows, at).checkpoint(eager=True)
-    buckets = table.touched(incoming, "silver")
-    incoming = incoming.alias("i")
-    stored = table.read("silver", buckets).alias("s")
+    incoming = cleanse.cleanse_with_order(batch_rows, now or datetime.now(timezone.utc)).alias("i")
+    stored = _stored(spark, table, SILVER_STATE).alias("s")
     both = stored.join(incoming, F.col("s.customer_id") == F.col("i.customer_id"), "full_outer")
     take_new = F.col("s.customer_id").isNull() | (
         F.col("i.customer_id").isNotNull() & (F.col("i._order") > F.col("s._order")))
@@ -96,149 +91,96 @@ def merge_customers(spark: SparkSession, table: BucketedTable, batch_rows: DataF
                           .when(take_new, F.lit("updated"))
                           .otherwise(F.lit("unchanged")).alias("_action"))
     merged = merged.checkpoint(eager=True)
-    table.replace_buckets({"silver": merged.drop("_action")}, buckets)
+    catalog.replace_table(merged.drop("_action"), table)
     return merged.where(F.col("_action").isNotNull()).select("customer_id", F.col("_action").alias("action"))
 
 
-def read_silver(table: BucketedTable) -> DataFrame:
+def read_silver(spark: SparkSession, table: str) -> DataFrame:
     """The cleansed customers held by an upsert table."""
-    return table.read("silver").drop("_order")
+    return _stored(spark, table, SILVER_STATE).drop("_order")
 
 
-def run_silver_stream(spark: SparkSession, rows_stream: DataFrame, table_root: str,
+def run_silver_stream(spark: SparkSession, rows_stream: DataFrame, table: str,
                       checkpoint: str, available_now: bool = True):
     """Keep the cleansed table up to date from a stream of landed customer rows."""
-    table = silver_table(spark, table_root)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_customers(spark, table, batch)
-
-    writer = rows_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(rows_stream, lambda batch, _: merge_customers(spark, table, batch), checkpoint, available_now)
 
 
 # -- CSV drops, exactly once per file ----------------------------------------------
 
-def raw_csv_table(spark: SparkSession, root: str) -> AppendTable:
-    """The raw table fed from CSV drops: rows, quarantined records and ingested file ids."""
-    return AppendTable(spark, root, {"data": RAW_CSV_SCHEMA, "quarantine": QUARANTINE_SCHEMA,
-                                     "files": T.StructType([T.StructField("file_id", T.LongType())])})
+def ingest_csv_batch(spark: SparkSession, namespace: str, files: DataFrame, batch_id: int) -> None:
+    """Parse a batch of files into ``bronze_customers`` and ``bronze_quarantine``.
 
-
-def ingest_csv_batch(spark: SparkSession, table: AppendTable, files: DataFrame) -> int | None:
-    """Parse and append the files of a batch that were never ingested before.
-
-    The ids of ingested files are committed with their rows, so a file offered
-    again -- a second listing or a replay after a restart -- adds nothing.
+    Files that another batch has stored are left out, so a second listing of a
+    file adds nothing; the same batch offered again replaces itself.
     """
     ensure_checkpoint_dir(spark)
-    new_files = (csv_drops.distinct_files(files)
-                 .join(table.read("files"), "file_id", "left_anti")
-                 .checkpoint(eager=True))
-    if new_files.isEmpty():
-        return None
-    parsed = csv_drops.records(new_files).checkpoint(eager=True)
-    return table.append({"data": csv_drops.raw_rows(parsed),
-                         "quarantine": csv_drops.malformed(parsed),
-                         "files": new_files.select("file_id")})
-
-
-def run_csv_stream(spark: SparkSession, files_stream: DataFrame, table_root: str, checkpoint: str,
+    good, bad = f"{namespace}.bronze_customers", f"{namespace}.bronze_quarantine"
+    batch = csv_drops.distinct_files(files)
+    for table in (good, bad):
+        if catalog.table_exists(spark, table):
+            others = catalog.scan_table(spark, table).where(F.col("batch_id") != batch_id).select("file_id").distinct()
+            batch = batch.join(others, "file_id", "left_anti")
+    parsed = csv_drops.records(batch).checkpoint(eager=True)
+    catalog.write_batch(csv_drops.raw_rows(parsed), good, batch_id)
+    catalog.write_batch(csv_drops.malformed(parsed), bad, batch_id)
+
+
+def run_csv_stream(spark: SparkSession, files_stream: DataFrame, namespace: str, checkpoint: str,
                    available_now: bool = True):
     """Ingest a stream of drop-file rows into the raw table, each file exactly once."""
-    table = raw_csv_table(spark, table_root)
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        ingest_csv_batch(spark, table, batch)
-
-    writer = files_stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(files_stream, lambda batch, i: ingest_csv_batch(spark, namespace, batch, i), checkpoint, available_now)
 
 
 # -- incremental customer loads -----------------------------------------------------
 
-LOADS_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
-                             T.StructField("landed_at", T.TimestampType())])
+def append_new_loads(spark: SparkSession, table: str, batch_rows: DataFrame, batch_id: int) -> None:
+    """Append the loads of a batch that no other batch has stored; a load is (source_file, landed_at).
 
-
-def raw_rows_table(spark: SparkSession, root: str) -> AppendTable:
-    """The raw table fed by landed loads, with its ledger of stored loads."""
-    return AppendTable(spark, root, {"data": CUSTOMER_ROWS_SCHEMA, "loads": LOADS_SCHEMA})
-
-
-def append_new_loads(spark: SparkSession, table: AppendTable, batch_rows: DataFrame) -> int | None:
-    """Append the loads of a batch that are not stored yet; a load is (source_file, landed_at).
-
-    Each commit carries the list of loads it stored next to its rows, so the
-    record of stored loads is atomic with them and checking a batch reads
-    only that small ledger, not the stored rows.  Exact repeated rows
-    (replayed loads) are stored once; a file delivered again with a later
-    landed_at is a new load.
+    The stored rows themselves tell which loads are there, so the record is
+    atomic with the append.  Exact repeated rows (replayed loads) are stored
+    once; a file delivered again with a later landed_at is a new load.
     """
     ensure_checkpoint_dir(spark)
-    stored = table.read("loads")
     # Rows equal in (source_file, landed_at, line_no) are copies, so whole-row distinct suffices.
-    new_rows = (batch_rows.join(stored, ["source_file", "landed_at"], "left_anti")
-                .distinct()
-                .checkpoint(eager=True))
-    if new_rows.isEmpty():
-        return None
-    return table.append({"data": new_rows,
-                         "loads": new_rows.select("source_file", "landed_at").distinct()})
+    new_rows = batch_rows.distinct()
+    if catalog.table_exists(spark, table):
+        load = ["source_file", "landed_at"]
+        others = catalog.scan_table(spark, table).where(F.col("batch_id") != batch_id).select(*load).distinct()
+        new_rows = new_rows.join(others, load, "left_anti").select(batch_rows.columns)
+    catalog.write_batch(new_rows.checkpoint(eager=True), table, batch_id)
 
 
 # -- current release entries ----------------------------------------------------------
 
-def entries_table(spark: SparkSession, root: str, n_buckets: int = 64) -> BucketedTable:
-    """The current-entries upsert table at ``root``, bucketed by feed month."""
-    keys = list(P.FEED_MONTH)
-    return BucketedTable(spark, root, {"pages": keys, "entries": keys},
-                         {"pages": PAGE_STATE, "entries": ENTRY_STATE}, n_buckets)
-
-
-def upsert_release_pages(spark: SparkSession, table: BucketedTable, batch_pages: DataFrame,
-                         rules: list[Rule]) -> int | None:
+def upsert_release_pages(spark: SparkSession, namespace: str, batch_pages: DataFrame, rules: list[Rule]) -> None:
     """Replace a feed month's entries when the batch holds a later successful fetch.
 
     Later means greater (fetched_at, page_id); older or repeated fetches change
-    nothing.  Page markers and entries are committed together, and only the
-    feed-month buckets the batch touches are read and rewritten.
+    nothing.  ``current_entries`` is written before ``current_pages``: if a run
+    stops in between, the batch offered again does the same work again.
     """
     ensure_checkpoint_dir(spark)
-    batch_best = P.current_page_ids(batch_pages).checkpoint(eager=True)
-    buckets = table.touched(batch_best, "pages")
-    if not buckets:
-        return None
-    batch_best = batch_best.alias("b")
-    stored = table.read("pages", buckets).alias("s")
-    keys = [F.col(f"b.{k}") == F.col(f"s.{k}") for k in P.FEED_MONTH]
-    cond = keys[0] & keys[1] & keys[2]
-    both = batch_best.join(stored, cond, "full_outer")
+    pages_table, entries_table = f"{namespace}.current_pages", f"{namespace}.current_entries"
+    both = P.current_page_ids(batch_pages).alias("b").join(
+        _stored(spark, pages_table, PAGE_STATE).alias("s"),
+        [F.col(f"b.{k}") == F.col(f"s.{k}") for k in P.FEED_MONTH], "full_outer")
     newer = F.col("s.page_id").isNull() | (
         F.col("b.page_id").isNotNull()
         & (F.struct("b.fetched_at", "b.page_id") > F.struct("s.fetched_at", "s.page_id")))
-    pages_state = both.select(*[F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-                                for c in PAGE_STATE.fieldNames()], newer.alias("_new"))
-    pages_state = pages_state.checkpoint(eager=True)
-    replaced = pages_state.where("_new").select(*P.FEED_MONTH, "page_id")
-    if replaced.isEmpty():
-        return None
+    state = both.select(*[F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+                          for c in PAGE_STATE.fieldNames()], newer.alias("_new")).checkpoint(eager=True)
+    replaced = state.where("_new").select(*P.FEED_MONTH, "page_id")
     fresh = extract.unique_entries(extract.extract_entries(P.pages_by_id(batch_pages, replaced), rules))
-    kept = table.read("entries", buckets).join(replaced.select(*P.FEED_MONTH), list(P.FEED_MONTH), "left_anti")
-    entries_state = kept.unionByName(fresh.select(*ENTRY_STATE.fieldNames())).checkpoint(eager=True)
-    return table.replace_buckets({"pages": pages_state.drop("_new"), "entries": entries_state}, buckets)
+    kept = _stored(spark, entries_table, ENTRY_STATE).join(
+        replaced.select(*P.FEED_MONTH), list(P.FEED_MONTH), "left_anti")
+    catalog.replace_table(kept.select(*ENTRY_STATE.fieldNames()).unionByName(
+        fresh.select(*ENTRY_STATE.fieldNames())), entries_table)
+    catalog.replace_table(state.drop("_new"), pages_table)
 
 
-def run_release_stream(spark: SparkSession, pages_stream: DataFrame, table_root: str,
+def run_release_stream(spark: SparkSession, pages_stream: DataFrame, namespace: str,
                        checkpoint: str, rules: list[Rule], available_now: bool = True):
     """Keep the current entries up to date from a stream of fetched pages."""
-    table = entries_table(spark, table_root)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_release_pages(spark, table, batch, rules)
-
-    writer = pages_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(pages_stream, lambda batch, _: upsert_release_pages(spark, namespace, batch, rules),
+                  checkpoint, available_now)

@@ -84,3 +84,16 @@ def test_edge_bodies(spark):
     assert by_key[(6, 2)][2:6] == ("8", "Name", "e@x.test", None)
     bad = sorted(tuple(r) for r in csv_drops.malformed(parsed).select("file_id", "line_no", "fields", "expected").collect())
     assert bad == [(2, 5, 2, 4), (2, 6, 5, 4)]
+
+
+def test_records_and_headers_of_any_width(spark):
+    wide = "," * 100_000
+    rows = [(1, "a.csv", None, f"customer_id,customer_name,email,phone\n1,n,e,p\n{wide}\n2,n,e,p"),
+            (2, "b.csv", None, f"customer_id{wide}\n"), (3, "c.csv", None, "customer_id,customer_name,email,,\n")]
+    files = spark.createDataFrame(rows, "file_id long, path string, landed_at timestamp, body string")
+    parsed = csv_drops.records(files)
+    assert sorted(r.customer_id for r in csv_drops.raw_rows(parsed).collect()) == ["1", "2"]
+    assert [(r.file_id, r.fields) for r in csv_drops.malformed(parsed).drop("raw_text").collect()] == [(1, 100_001)]
+    drift = {r.file_id: r for r in csv_drops.header_drift(files).collect()}
+    assert len(drift[2].header_columns) == 100_001
+    assert drift[3].missing_required == ["phone"] and not drift[3].columns_ok

@@ -239,25 +239,39 @@ def test_duplicate_clusters_follow_chains_and_hot_groups(spark):
             (5, "", ""), (6, "", ""), (7, "solo@x.test", None)]
     rows += [(k, f"h{k}@x.test", "999") for k in range(4, 41) if k not in (5, 6, 7)]
     silver = spark.createDataFrame(rows, "customer_id int, email string, phone string")
-    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in duplicate_clusters(spark, silver).collect()}
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in duplicate_clusters(silver).collect()}
     assert got[1] == got[2] == got[3] == (1, 3)
     hot = [k for k in range(4, 41) if k not in (5, 6, 7)]
     assert all(got[k] == (4, len(hot)) for k in hot)
     assert 5 not in got and 6 not in got and 7 not in got
 
 
-def test_hot_groups_are_salted_without_changing_clusters(spark):
-    from refinery.operators.clusters import components, memberships
+def test_a_chain_of_5000_keys_converges_in_few_rounds(spark, monkeypatch):
+    import random
 
-    # Made-up contacts: one phone shared by 300 keys, chained to a second group by an email.
-    rows = [(k, f"h{k}@x.test", "999") for k in range(10, 310)]
-    rows += [(5, "h10@x.test", "111"), (6, None, "111"), (1, "solo@x.test", "222")]
-    silver = spark.createDataFrame(rows, "customer_id int, email string, phone string")
-    member = memberships(silver, "customer_id", ["email", "phone"])
-    plain = {r.node: r.label for r in components(spark, member).collect()}
-    salted = {r.node: r.label for r in components(spark, member, hot_members=50, salts=8).collect()}
-    assert plain == salted
-    assert set(plain.values()) == {5} and len(plain) == 302
+    from refinery.operators import components
+
+    rounds = []
+    stored = components._stored
+    monkeypatch.setattr(components, "_stored", lambda edges: rounds.append(1) or stored(edges))
+    ids = list(range(5000))
+    random.Random(3).shuffle(ids)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    got = components.connected_components(links).collect()
+    assert len(got) == 5000 and {r.component for r in got} == {0}
+    assert len(rounds) < 20
+
+
+def test_a_failed_replace_leaves_the_old_table(spark):
+    from refinery.session import new_namespace
+
+    table = f"{new_namespace(spark)}.kept"
+    catalog.replace_table(spark.createDataFrame([(1, "x")], "n int, s string"), table)
+    with pytest.raises(Exception, match="made up failure"):
+        catalog.replace_table(spark.range(5).select(F.raise_error(F.lit("made up failure")).cast("string").alias("other")), table)
+    assert [tuple(r) for r in spark.read.table(table).collect()] == [(1, "x")]
+    catalog.replace_table(spark.range(2), table)
+    assert spark.read.table(table).columns == ["id"] and spark.read.table(table).count() == 2
 
 
 def test_global_rank_matches_row_number(spark):

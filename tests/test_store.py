@@ -1,9 +1,10 @@
-"""Commit-log tables: bucketed copy-on-write upserts and exactly-once appends (made-up rows)."""
+"""Upserts and exactly-once appends on catalog tables (made-up rows)."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from refinery.session import new_namespace
 from refinery.streaming import jobs
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -15,28 +16,23 @@ def _rows(spark, rows):
     return spark.createDataFrame(full, jobs.CUSTOMER_ROWS_SCHEMA)
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
-    table = jobs.silver_table(spark, str(tmp_path / "silver"), n_buckets=8)
+def test_upserts_keep_the_latest_record(spark):
+    table = f"{new_namespace(spark)}.silver_customers"
     first = [(str(k), f"n{k}", f"e{k}@x.test", "1", "a.csv", k, T0) for k in range(1, 200)]
     jobs.merge_customers(spark, table, _rows(spark, first), T0)
-    before = dict(table.log.latest().paths)
     actions = jobs.merge_customers(spark, table, _rows(spark, [("7", "new", None, None, "b.csv", 1, T1)]), T1)
     assert [tuple(r) for r in actions.collect()] == [(7, "updated")]
-    after = dict(table.log.latest().paths)
-    changed = [k for k in after if after[k] != before.get(k)]
-    assert len(changed) == 1 and changed[0].startswith("silver/")
-    got = {r.customer_id: r for r in jobs.read_silver(table).collect()}
-    assert len(got) == 199 and got[7].customer_name == "new" and got[7].email is None
     late = jobs.merge_customers(spark, table, _rows(spark, [("7", "late", None, None, "z.csv", 9, T0)]), T1)
     assert [r.action for r in late.collect()] == ["unchanged"]
-    assert {r.customer_id: r for r in jobs.read_silver(table).collect()}[7].customer_name == "new"
+    got = {r.customer_id: r for r in jobs.read_silver(spark, table).collect()}
+    assert len(got) == 199 and got[7].customer_name == "new" and got[7].email is None
 
 
-def test_appends_skip_stored_loads(spark, tmp_path):
-    table = jobs.raw_rows_table(spark, str(tmp_path / "bronze"))
+def test_appends_skip_stored_loads_and_replace_a_replayed_batch(spark):
+    table = f"{new_namespace(spark)}.bronze_customers"
     load = [("1", "a", None, None, "a.csv", 2, T0), ("2", "b", None, None, "a.csv", 3, T0)]
-    assert jobs.append_new_loads(spark, table, _rows(spark, load + load)) == 0
-    assert jobs.append_new_loads(spark, table, _rows(spark, load)) is None
     redelivered = [("1", "a2", None, None, "a.csv", 2, T1)]
-    assert jobs.append_new_loads(spark, table, _rows(spark, redelivered)) == 1
-    assert table.read("data").count() == 3
+    for batch_id, rows in ((0, load + load), (1, load), (2, redelivered), (2, redelivered), (0, load)):
+        jobs.append_new_loads(spark, table, _rows(spark, rows), batch_id)
+    stored = spark.read.table(table)
+    assert sorted((r.customer_name, r.batch_id) for r in stored.collect()) == [("a", 0), ("a2", 2), ("b", 0)]
