@@ -36,6 +36,9 @@ from refinery.llm import chunks
 from refinery.operators.components import connected_components
 from refinery.session import new_work_dir
 
+# Whole-number ids, about 20 bytes each in an executor's memory.
+BROADCAST_IDS = 2_000_000
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -107,6 +110,18 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _chosen(df: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``nodes(node)``.
+
+    Up to ``BROADCAST_IDS`` ids are sent to every executor, so that the rows,
+    whole texts among them, stay where they are; more ids are joined by a shuffle.
+    """
+    nodes = _stored(nodes.distinct(), "chosen-ids").withColumnRenamed("node", column)
+    if nodes.count() <= BROADCAST_IDS and dict(nodes.dtypes)[column] != "string":
+        nodes = F.broadcast(nodes)
+    return df.join(nodes, column, "left_semi")
+
+
 def sketches(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """doc_id, n_shingles, and for non-empty sets a digest of the set, its signature and band keys."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -146,12 +161,13 @@ def _shingles_of(docs: DataFrame, chosen: DataFrame, settings: NearDuplicateSett
                 "node": batch.column("doc_id"),
                 "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
-    texts = docs.select("doc_id", "text").join(chosen.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = _chosen(docs.select("doc_id", "text"), "doc_id", chosen)
     return texts.mapInArrow(run, f"node {kind}, shingles array<bigint>")
 
 
 def _promising(pairs: DataFrame, classes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Candidate pairs (a, b) that length and Bayesian comparison of the signatures leave."""
+    classes = _chosen(classes, "node", pairs.select(F.explode(F.array("a", "b")).alias("node")))
     sides = [classes.select(F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"),
                             F.col("signature").alias(f"sig_{c}")) for c in "ab"]
     joined = pairs.join(sides[0], "a").join(sides[1], "b").where(
@@ -228,7 +244,7 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     band = classes.select("node", F.explode("bands").alias("key"))
     shared = band.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("hub")).where("size > 1")
     members = _stored(band.join(shared, "key"), "bands")
-    stars = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    stars = _stored(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "stars")
     links = _stored(_confirmed(_stored(_promising(stars, classes, settings), "hub-pairs"), docs, settings), "links")
 
     # Bands that still hold several groups.
@@ -242,7 +258,8 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
                    & (F.col("a.component") != F.col("b.component")) & (F.col("a.node") != F.col("a.hub"))
                    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     crowd = members.where(F.col("size") >= settings.crowded).select("node", "component").distinct()
-    pairs = _stored(_promising(pairs.union(_rare_pairs(crowd, docs, settings)).distinct(), classes, settings), "pairs")
+    pairs = _stored(pairs.union(_rare_pairs(crowd, docs, settings)).distinct(), "close-pairs")
+    pairs = _stored(_promising(pairs, classes, settings), "pairs")
     groups = connected_components(links.union(_confirmed(pairs, docs, settings)))
 
     # Copies of one text share their class's group.

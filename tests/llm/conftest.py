@@ -13,7 +13,7 @@ SCHEMA = ("doc_id long, text string, lang string, source string, n_chars int, "
 TEXTS = {
     1: PROSE,
     2: PROSE,  # an exact copy
-    3: PROSE.replace("week", "month"),  # a near copy
+    3: PROSE.replace("again.", "away."),  # a near copy
     4: "",
     5: None,
     6: " \n\t ",
