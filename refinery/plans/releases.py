@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.dates import parse_entry_date
-from refinery.functions.rules import Rule, load_rules
+from refinery.functions.rules import Rule, load_rules, matching_rule
 from refinery.operators import extract
 from refinery.operators.ranking import global_rank
-from refinery.session import is_under_split, new_namespace, spread_for_cpu
+from refinery.session import is_under_split, new_namespace, new_work_dir, spread_for_cpu
 from refinery.sources import catalog
 from refinery.sources import pages as P
 from refinery.sources import tables
@@ -80,7 +80,7 @@ def classify_entry_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release tier (0 generally available, 1 public preview, 2 beta, 3 other) of every distinct title."""
-    return all_entries(spark, data_dir).select("title", "tier").distinct()
+    return all_entries(spark, data_dir, []).select("title", "tier").distinct()
 
 
 def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +94,11 @@ def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(status == 404).cast("long").alias("not_found"),
         F.count_if(status.between(500, 599)).cast("long").alias("server_errors"),
         F.count_if(status.isNull()).cast("long").alias("timeouts"),
-        F.max(F.struct("fetched_at", "page_id", "status_code")).alias("latest"))
-    current = (current_entries(spark, data_dir)
-               .groupBy(*P.FEED_MONTH).agg(F.count(F.lit(1)).alias("current_entries")))
-    return health.join(current, list(P.FEED_MONTH), "left").select(
+        F.max(F.struct("fetched_at", "page_id", "status_code")).alias("latest"),
+        F.max(F.when(F.col("ok"), F.struct("fetched_at", "page_id")))["page_id"].alias("page_id"))
+    pages = P.pages_by_id(tables.release_pages(spark, data_dir), health.where("page_id is not null"))
+    entries = pages.select("page_id", F.size(extract.entry_matches("html")).alias("current_entries")).distinct()
+    return health.join(entries, "page_id", "left").select(
         *P.FEED_MONTH, "attempts", "ok", "not_found", "server_errors", "timeouts",
         F.col("latest.status_code").alias("latest_status"),
         F.coalesce("current_entries", F.lit(0)).cast("long").alias("current_entries"))
@@ -125,18 +126,13 @@ def rule_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = _rules(spark, data_dir)
     rule_list = F.array(*[F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.keyword).alias("keyword"))
                           for r in rules])
-    decided = extract.classify_titles(current_entries(spark, data_dir, rules).select("title"), rules)
-    matches = decided.select(
-        F.col("priority").alias("d_priority"), F.col("keyword").alias("d_keyword"),
-        F.explode(F.filter(rule_list, lambda r: F.contains(F.lower("title"), r["keyword"]))).alias("r"))
-    by_rule = {r.rule_id: r for r in rules}
-    rule_priority = F.element_at(F.create_map(*[x for r in rules for x in (F.lit(r.rule_id), F.lit(r.priority))]),
-                                 F.col("r.rule_id"))
-    counts = matches.groupBy(F.col("r.rule_id").alias("rule_id")).agg(
-        F.count(F.lit(1)).alias("contained"),
-        F.count_if((F.col("d_priority") == rule_priority) & (F.col("d_keyword") == F.col("r.keyword")))
-         .alias("decided"))
-    catalogue = spark.createDataFrame([(r.rule_id, r.priority, r.label, r.keyword) for r in by_rule.values()],
+    titles = current_entries(spark, data_dir, []).groupBy(F.lower("title").alias("t")).agg(F.count("*").alias("n"))
+    matches = titles.select(
+        "n", matching_rule("t", rules, lowered=True)["rule_id"].alias("decides"),
+        F.explode(F.filter(rule_list, lambda r: F.contains(F.col("t"), r["keyword"]))["rule_id"]).alias("rule_id"))
+    counts = matches.groupBy("rule_id").agg(
+        F.sum("n").alias("contained"), F.sum(F.when(F.col("decides") == F.col("rule_id"), F.col("n"))).alias("decided"))
+    catalogue = spark.createDataFrame([(r.rule_id, r.priority, r.label, r.keyword) for r in rules],
                                       "rule_id int, priority int, label string, keyword string")
     return (catalogue.join(counts, "rule_id", "left")
             .select("rule_id", "priority", "label", "keyword",
@@ -232,10 +228,12 @@ def release_entry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     order = Window.partitionBy(*P.FEED_MONTH).orderBy("fetched_at", "page_id")
     fetches = ok.select(*P.FEED_MONTH, "page_id", "fetched_at",
                         F.lag("page_id").over(order).alias("previous_page_id"))
-    anchors = (all_entries(spark, data_dir)
+    folder = new_work_dir(spark, "page-anchors")  # pages are extracted once, for both sides
+    anchors = (all_entries(spark, data_dir, [])
                .groupBy("page_id", "anchor").agg(F.min(F.struct("position", "title")).alias("f"))
                .select("page_id", "anchor", F.col("f.title").alias("title")))
-    now = anchors
+    anchors.write.parquet(folder)
+    now = anchors = spark.read.parquet(folder)
     before = (fetches.where(F.col("previous_page_id").isNotNull()).select("page_id", "previous_page_id")
               .join(anchors.withColumnsRenamed({"page_id": "previous_page_id", "title": "previous_title"}),
                     "previous_page_id")

@@ -346,3 +346,46 @@ def test_page_and_entry_urls(spark):
 def test_preview_is_ordered_top_k(spark):
     df = spark.range(100).repartition(4)
     assert [r.id for r in profile.preview(df, 3, [F.col("id").desc()]).collect()] == [99, 98, 97]
+
+
+def test_masked_contacts(spark):
+    from refinery.plans.customers import masked
+
+    # Made-up contacts.
+    rows = [(1, "Ann Lee", "ann@x.test", "5551234567"), (2, "", "at home", "1234"), (3, None, None, None), (4, "B", "", "")]
+    silver = spark.createDataFrame(rows, "customer_id int, customer_name string, email string, phone string").selectExpr(
+        "*", "true has_email", "true has_phone", "true is_complete", "now() ingestion_timestamp", "now() silver_processed_timestamp")
+    got = [tuple(r)[:4] for r in masked(silver).collect()]
+    assert got == [(1, "A***", "a***@x.test", "******4567"), (2, "", "***", "****"), (3, None, None, None), (4, "B***", "", "")]
+
+
+def test_weekly_summary_has_every_entry(spark):
+    from refinery.plans.releases import summarise_weeks
+
+    rows = [("f", "June 3, 2025", "Apps", 0), ("f", "June 5, 2025", "Apps", 3), ("f", "soon", "Data", 3)]
+    got = {str(r.week_start): r for r in summarise_weeks(
+        spark.createDataFrame(rows, "feed string, date string, category string, tier int")).collect()}
+    assert got["2025-06-02"].summary == ("Week of June 2, 2025: f published 2 updates, mostly Apps (2); 1 generally available.")
+    assert got["None"].summary == "Without a date: f published 1 update, mostly Data (1); 0 generally available."
+
+
+def test_late_wording_is_found_in_long_descriptions(spark):
+    html = f"<h2 id=a>Runtime 9</h2><p><strong>June 3, 2025</strong></p><p>{'x ' * 300}is deprecated</p>"
+    pages = spark.createDataFrame([(1, "f", 2025, 6, "u", html)],
+                                  "page_id long, feed string, page_year int, page_month int, url string, html string")
+    whole = extract.extract_entries(pages, FX_RULES, description_chars=extract.WHOLE_TEXT)
+    assert extract.deprecation_entries(whole, ("deprecat",)).count() == 1
+
+
+def test_pages_of_many_requests_are_chosen_without_pairing_them(spark):
+    from refinery.operators import digest
+
+    # Made-up requests and hourly fetches of one feed month.
+    fetches = spark.range(2000).selectExpr("id page_id", "'f' feed", "2025 page_year", "6 page_month", "concat('u', id) url",
+                                           "timestamp'2025-06-01 00:00:00' + make_interval(0, 0, 0, 0, id) fetched_at", "true ok")
+    requests = spark.range(3000).selectExpr("id request_id", "'f' feed", "date_add(date'2025-06-01', cast(id % 20 as int)) as_of",
+                                            "if(id < 2999, 1, 0) n_months")
+    chosen = digest.window_pages(digest.trailing_months(requests), fetches)
+    assert {(r.request_id, r.page_id) for r in chosen.collect()} == {(i, 24 * (i % 20 + 1) - 1) for i in range(2999)}
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Window" in plan
