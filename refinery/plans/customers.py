@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from refinery.functions.keys import int_key, key_reject_reason
 from refinery.functions.metrics import percentage
 from refinery.functions.text import clean_email, clean_name, clean_phone
 from refinery.operators import checks, cleanse, clusters, combine, coverage, profile
-from refinery.plans.refine import build_layers, log_checks
+from refinery.plans.refine import build_layers, layer_names, log_checks
 from refinery.session import new_namespace
 from refinery.sources import catalog, tables
 
@@ -274,13 +275,18 @@ def customer_quality_check(spark: SparkSession, data_dir: str, now: datetime | N
     """Build the layers, check them, log the checks and return the one-row report."""
     ns = namespace or new_namespace(spark)
     raw = _rows(spark, data_dir)
-    names = build_layers(spark, raw, ns, now)
+    names = layer_names(ns)
+    try:
+        build_layers(spark, raw, ns, now)
+    except PySparkException:  # the checks below report every layer that is missing
+        log.exception("a layer of %s could not be built", ns)
     loaders = {names["bronze"]: lambda: raw}
     report = checks.table_health(
         spark, list(names.values()), now,
         reader=lambda name: loaders[name]() if name in loaders else spark.read.table(name))
     log_checks(spark, report, ns)
-    silver = spark.read.table(names["silver"])
+    silver = (spark.read.table(names["silver"]) if catalog.table_exists(spark, names["silver"])
+              else cleanse.cleanse_customers(raw.where("false")))
     v = checks.verdict(report).select(
         "verdict", (F.col("checked") - F.col("failed")).alias("tables_ok"),
         F.col("failed").alias("tables_failed"))

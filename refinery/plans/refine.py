@@ -64,14 +64,19 @@ def compact_layer(spark: SparkSession, table: str) -> None:
     catalog.relocate_table(spark, table, dest)
 
 
+def layer_names(namespace: str, raw_table: str | None = None) -> dict[str, str]:
+    """The four layer tables of a namespace."""
+    return {"bronze": raw_table or f"{namespace}.bronze_customers",
+            "silver": f"{namespace}.silver_customers",
+            "summary": f"{namespace}.gold_customer_summary",
+            "quality": f"{namespace}.gold_quality_metrics"}
+
+
 def build_layers(spark: SparkSession, raw: DataFrame, namespace: str, now: datetime | None = None,
                  order_by=cleanse.DEFAULT_ORDER, load_time: str = "landed_at",
                  raw_table: str | None = None) -> dict[str, str]:
     """Write silver and gold tables from ``raw``; returns the layer table names."""
-    names = {"bronze": raw_table or f"{namespace}.bronze_customers",
-             "silver": f"{namespace}.silver_customers",
-             "summary": f"{namespace}.gold_customer_summary",
-             "quality": f"{namespace}.gold_quality_metrics"}
+    names = layer_names(namespace, raw_table)
     silver = cleanse.cleanse_customers(raw, now, order_by=order_by, load_time=load_time)
     catalog.replace_table(silver, names["silver"])
     stored = spark.read.table(names["silver"])

@@ -123,3 +123,27 @@ def test_entry_extraction_scans_each_page_once(spark, sf001):
 
 def test_category_digest_limits_groups_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(digests.category_digest(spark, sf001))
+
+
+def test_quality_check_reports_a_layer_that_cannot_be_built(spark, sf0001, monkeypatch):
+    broken = F.raise_error(F.lit("made up failure")).cast("double")
+    monkeypatch.setattr(refine.coverage, "completeness_breakdown", lambda *a, **k: spark.range(1).select(broken.alias("x")))
+    r = customers.customer_quality_check(spark, sf0001).first()
+    assert (r.verdict, r.tables_ok, r.tables_failed) == ("Failed", 3, 1) and r.cleansed_records > 0
+
+
+def test_refined_tables_equal_the_cleansing_of_the_ingested_rows(spark, sf001):
+    ns = new_namespace(spark)
+    report = refine.refine_customers(spark, sf001, ns, "run-y", NOW)
+    assert {r.status for r in report.collect()} == {"OK"}
+    columns = ["customer_id", "customer_name", "email", "phone", "is_complete"]
+    # The kept record of each key, found by sorting instead of by aggregation.
+    rows = csv_ingest.ingest_customer_csv(spark, sf001).select("*", int_key("customer_id").alias("k")).where("k is not null").collect()
+    best = {r.k: r for r in sorted(rows, key=lambda r: (r.landed_at, r.path, r.line_no))}
+    silver = {r.customer_id: r for r in spark.read.table(f"{ns}.silver_customers").select(columns).collect()}
+    assert silver.keys() == best.keys()
+    for k, r in silver.items():
+        assert r.phone == (None if best[k].phone is None else "".join(c for c in best[k].phone if c in "0123456789"))
+        assert r.customer_name == (None if best[k].customer_name is None else best[k].customer_name.strip(" "))
+    summary = spark.read.table(f"{ns}.gold_customer_summary").first()
+    assert (summary.total_customers, summary.complete_profiles) == (len(silver), sum(r.is_complete for r in silver.values()))
