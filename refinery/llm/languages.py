@@ -26,6 +26,7 @@ from refinery.llm import chunks
 UNKNOWN = "und"
 GRAMS = (3, 4, 5)  # lengths of the byte sequences
 BITS = 16  # log2 of the buckets for each length
+BATCH_BYTES = 4 << 20  # of text at a time; the arrays for it take about forty times as much
 PAD = 8  # spaces between texts, more than the longest sequence
 
 # First byte of the first letter in UTF-8 -> script group.
@@ -53,7 +54,7 @@ class Words(NamedTuple):
     first: np.ndarray  # offset of each word in ``buckets``
     size: np.ndarray  # bytes
     script: np.ndarray
-    buckets: np.ndarray  # bucket of each sequence that starts in the word or at the space before it
+    buckets: list[np.ndarray]  # by length: the bucket of each sequence that starts in a word or at the space before
     bounds: np.ndarray  # text i has words bounds[i]:bounds[i + 1]
 
 
@@ -73,15 +74,15 @@ def split_words(texts: pa.Array) -> Words:
     sizes = last - first
     # Only positions inside words, and the space before each, start a sequence.
     ends = np.cumsum(sizes + 1)
-    at = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(first - (ends - sizes - 1), sizes + 1)
-    buckets = np.empty((len(at), len(GRAMS)), np.int32)
+    at = np.repeat((first - (ends - sizes - 1)).astype(np.int32), sizes + 1)
+    at += np.arange(len(at), dtype=np.int32)
+    buckets = []
     rolling = np.zeros(len(at), np.uint32)
     for k in range(max(GRAMS)):
         rolling = (rolling + data[at + k]) * np.uint32(0x9E3779B1)
         rolling ^= rolling >> np.uint32(15)
         if k + 1 in GRAMS:
-            i = GRAMS.index(k + 1)
-            buckets[:, i] = (rolling >> np.uint32(32 - BITS)).astype(np.int32) + (i << BITS)
+            buckets.append((rolling >> np.uint32(32 - BITS)).astype(np.uint16))
     bounds = np.searchsorted(first, np.append(offsets[:-1] - base + np.arange(len(texts)) * PAD, len(data)))
     return Words(ends - sizes - 1, sizes, SCRIPT[data[first + 1]], buckets, bounds)
 
@@ -107,15 +108,15 @@ def train(docs: DataFrame, sample_docs: int = 40_000) -> Model:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in chunks.small_batches(batches):
+        for batch in chunks.small_batches(batches, most=BATCH_BYTES):
             words = split_words(batch.column("text"))
             langs = batch.column("lang").to_pylist()
             names = sorted(set(langs))
-            owner = np.repeat([names.index(x) for x in langs], np.diff(words.bounds))
+            owner = np.repeat(np.array([names.index(x) for x in langs], np.int16), np.diff(words.bounds))
             grams = np.repeat(owner, words.size + 1)
             for i, name in enumerate(names):
-                seen = np.bincount(words.buckets[grams == i].ravel(), minlength=BUCKETS)
-                seen[len(GRAMS) << BITS :] += np.bincount(words.script[owner == i], minlength=len(_NAMES))
+                seen = np.concatenate([np.bincount(b[grams == i], minlength=1 << BITS) for b in words.buckets]
+                                      + [np.bincount(words.script[owner == i], minlength=len(_NAMES))])
                 totals[name] = totals.get(name, 0) + seen
         for name, seen in totals.items():
             used = np.flatnonzero(seen)
@@ -174,8 +175,8 @@ def word_scores(words: Words, model: Model) -> np.ndarray:
     """Log-likelihood of each word in each language, relative to the best; other scripts' languages are out."""
     if not len(words.first):
         return np.zeros((0, len(model.languages)), np.float32)
-    every = sum(model.scores[words.buckets[:, i]] for i in range(len(GRAMS)))
-    scores = np.add.reduceat(every, words.first, axis=0)
+    scores = sum(np.add.reduceat(model.scores[i << BITS : (i + 1) << BITS][b], words.first, axis=0)
+                 for i, b in enumerate(words.buckets))
     possible = model.scripts[words.script]
     return np.where(possible | ~possible.any(axis=1, keepdims=True), scores, np.float32(-1e4))
 
@@ -219,7 +220,7 @@ def language_of(text: Column, model: Model, penalty: float = 12.0) -> Column:
     @F.arrow_udf(FOUND)
     def find(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
         rows = pa.RecordBatch.from_arrays([texts, has_letter], ["text", "has_letter"])
-        return pa.concat_arrays([describe(*part.columns, model, penalty) for part in chunks.small_batches([rows])])
+        return pa.concat_arrays([describe(*part.columns, model, penalty) for part in chunks.small_batches([rows], most=BATCH_BYTES)])
 
     # Marked so that a filter on the result does not evaluate it a second time.
     return find.asNondeterministic()(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
