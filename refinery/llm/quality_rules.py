@@ -22,7 +22,7 @@ from refinery.llm.expressions import let, words_of
 
 SYMBOLS = "#*$%&|<>"
 
-# Notices that sites repeat on every page; matched anywhere in a line, in any case.
+# Phrases of the notices that sites repeat on every page; matched anywhere in a line, in any case.
 BOILERPLATE = (
     "accept all cookies",
     "we use cookies",
@@ -41,6 +41,20 @@ BOILERPLATE = (
     "lorem ipsum",
 )
 
+# How the two usual filler texts go on after "lorem ipsum".
+FILLER = (
+    "dolor sit amet",
+    "consectetur adipiscing elit",
+    "sed do eiusmod tempor incididunt ut labore et dolore magna aliqua",
+    "ut enim ad minim veniam",
+    "quis nostrud exercitation ullamco laboris nisi ut aliquip ex ea commodo consequat",
+    "duis aute irure dolor in reprehenderit in voluptate velit esse cillum dolore eu fugiat nulla pariatur",
+    "excepteur sint occaecat cupidatat non proident",
+    "sunt in culpa qui officia deserunt mollit anim id est laborum",
+    "consectetuer adipiscing elit",
+    "sed diam nonummy nibh euismod tincidunt ut laoreet dolore magna aliquam erat volutpat",
+)
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -52,6 +66,8 @@ class QualityRules:
     max_symbol_share: float = 0.1  # of a line's characters
     min_menu_bars: int = 3  # '|' separators that make a line a menu ...
     menu_words_per_bar: int = 4  # ... if there are no more words than this for each
+    max_notice_chars: int = 80  # word characters of a line that one boilerplate phrase makes a notice ...
+    min_notice_share: float = 0.3  # ... and of a longer line, the share that such phrases must make up
     max_lost_share: float = 0.5  # of the text's word characters, removed with failing lines
 
 
@@ -83,14 +99,26 @@ def n_symbols(text: Column) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))
 
 
+def is_notice(line: Column, rules: QualityRules) -> Column:
+    """Whether a line is a boilerplate notice, and not a longer text that mentions one.
+
+    An article may be a single line, so a phrase in passing must not fail it.
+    """
+    def mostly_phrases(low: Column) -> Column:
+        rest = _word_chars(F.regexp_replace(low, "|".join(BOILERPLATE + FILLER), ""))
+        return let(_word_chars(low), lambda n: (n <= rules.max_notice_chars) | (n - rest >= rules.min_notice_share * n))
+
+    return let(F.lower(line), lambda low: F.when(
+        reduce(or_, [low.contains(x) for x in BOILERPLATE]), mostly_phrases(low)).otherwise(False))
+
+
 def line_fails(line: Column, rules: QualityRules) -> Column:
     """Whether a line is a menu, mostly symbols, shouted, or a boilerplate notice."""
     bars = F.length(line) - F.length(F.replace(line, F.lit("|")))
     menu = (bars >= rules.min_menu_bars) & (F.size(words_of(line)) - bars <= rules.menu_words_per_bar * bars)
     noisy = n_symbols(line) > rules.max_symbol_share * F.length(line)
     shouted = (line == F.upper(line)) & (line != F.lower(line)) & line.contains("!")
-    notice = let(F.lower(line), lambda low: reduce(or_, [low.contains(x) for x in BOILERPLATE]))
-    return noisy | shouted | notice | menu
+    return noisy | shouted | is_notice(line, rules) | menu
 
 
 def _word_chars(text: Column) -> Column:

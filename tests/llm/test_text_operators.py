@@ -46,6 +46,16 @@ def test_failing_lines_go_and_lost_documents_with_them(spark):
     assert kept[1].text == kept[2].text == PROSE and kept[2].n_chars == len(PROSE)
 
 
+def test_long_lines_may_mention_a_notice(spark):
+    article = ("The ferry company runs two boats a day and sells its tickets on the quay. Last month it changed its "
+               "privacy policy, and a few passengers asked the harbour master what had become of their names.")
+    footer = "Privacy Policy - Terms of Use - Cookie Policy - Back to top - Skip to content - Share this article - Contact"
+    filler = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore et dolore magna aliqua."
+    rows = [(1, article), (2, f"{PROSE}\n{article}\n{footer}\n{filler}\nRead our privacy policy."), (3, footer), (4, filler * 3)]
+    kept = quality_rules.keep_clean(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in kept} == {1: article, 2: f"{PROSE}\n{article}"}
+
+
 def test_quality_filter_keeps_the_columns(odd_documents, no_documents):
     kept = quality_rules.keep_clean(odd_documents)
     assert kept.columns == odd_documents.columns
