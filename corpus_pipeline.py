@@ -20,7 +20,10 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a dominant language; ``lang`` becomes the language found."""
+    """Drop documents without a dominant language; ``lang`` becomes the language found.
+
+    Languages are learned from the documents' own labels; if there are none, all documents stay.
+    """
     return languages.keep_identified(docs, languages.train(docs))
 
 

@@ -12,6 +12,7 @@ works on whole Arrow buffers, and on all texts of a batch at once.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 from refinery.llm import chunks
 
+log = logging.getLogger(__name__)
+
 UNKNOWN = "und"
 GRAMS = (3, 4, 5)  # lengths of the byte sequences
 BITS = 16  # log2 of the buckets for each length
@@ -234,8 +237,13 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
 def keep_identified(docs: DataFrame, model: Model, min_share: float = 0.5) -> DataFrame:
     """The documents with a known language in at least ``min_share`` of the text.
 
-    The columns of ``docs``, with the language found in ``lang``.
+    The columns of ``docs``, with the language found in ``lang``.  If the model
+    learned no language, because no document had a label, nothing can be judged:
+    all documents are then kept as they are, with a warning.
     """
+    if not model.languages:
+        log.warning("no language was learned, so documents are kept without identifying theirs")
+        return docs
     found = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), model).alias("found"))
     return found.where((F.col("found.language") != UNKNOWN) & (F.col("found.share") >= min_share)).select(
         *[(F.col("found.language") if c == "lang" else F.col("doc").getField(c)).alias(c) for c in docs.columns])

@@ -125,3 +125,11 @@ def test_language_filter_on_odd_documents(odd_documents, no_documents):
     assert kept.columns == odd_documents.columns and {4, 5, 6, 8}.isdisjoint(r.doc_id for r in kept.collect())
     nothing = languages.train(no_documents)
     assert {r.language for r in languages.identify(odd_documents, nothing).collect()} == {"und"}
+
+
+def test_unlabelled_documents_pass_the_language_filter(odd_documents, no_documents):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = languages.keep_identified(unlabelled, languages.train(unlabelled))
+    assert kept.columns == unlabelled.columns
+    assert Counter(map(str, kept.collect())) == Counter(map(str, unlabelled.collect()))
+    assert languages.keep_identified(no_documents, languages.train(no_documents)).count() == 0
