@@ -10,7 +10,7 @@ import logging
 from datetime import datetime
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.dates import utc_day
@@ -313,20 +313,46 @@ def customer_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     load = ["customer_id", "landed_at", "source_file"]
     contacts = keyed.groupBy(*load).agg(F.max(F.struct("line_no", "email", "phone")).alias("k")).select(
         *load, F.struct("k.email", "k.phone").alias("now"))
+    # A customer can be in every load, so loads are compared within a day; across
+    # days, only one row for each customer and day is.
+    day = F.coalesce(F.floor(F.unix_seconds("landed_at") / 86400), F.lit(-1 << 40))  # NULL comes first
+    contacts = contacts.withColumn("day", day)
+    in_day = Window.partitionBy("customer_id", "day").orderBy("landed_at", "source_file")
+    days = Window.partitionBy("customer_id").orderBy("day")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+
+    def count_before(n: str) -> Column:
+        return F.coalesce(F.sum(n).over(earlier), F.lit(0))
+
+    per_day = contacts.groupBy("customer_id", "day").agg(
+        F.max(F.struct("landed_at", "source_file", "now")).alias("last"), F.count("*").alias("n")).select(
+        "customer_id", "day", F.lag("last.now").over(days).alias("day_before"), count_before("n").alias("n_before"))
+    numbered = contacts.select(
+        "*", F.lag("now").over(in_day).alias("load_before"), F.row_number().over(in_day).alias("n")).join(
+        per_day, ["customer_id", "day"]).select(
+        *load, "day", "now", F.coalesce("load_before", "day_before").alias("before"),
+        (F.col("n") + F.col("n_before")).alias("nth"))
     # Versions start where a load differs from the one before; only their first loads are kept.
-    w = Window.partitionBy("customer_id").orderBy("landed_at", "source_file")
-    numbered = contacts.select("*", F.lag("now").over(w).alias("before"), F.row_number().over(w).alias("nth"),
-                               F.count("*").over(Window.partitionBy("customer_id")).alias("total"))
     firsts = numbered.where(F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before")))
-    first, after = F.col("version") == 1, F.lead("nth").over(w)
-    return firsts.select(
-        "*", F.row_number().over(w).alias("version"), F.lead("landed_at").over(w).alias("valid_to"),
-        (F.coalesce(after, F.col("total") + 1) - F.col("nth")).cast("long").alias("loads")).select(
+    start = F.struct("nth", "landed_at")
+    totals = contacts.groupBy("customer_id").agg(F.count("*").alias("total"))
+    versions_per_day = firsts.groupBy("customer_id", "day").agg(
+        F.min(start).alias("first"), F.count("*").alias("n")).select(
+        "customer_id", "day", F.lead("first").over(days).alias("next_day"), count_before("n").alias("n_before")).join(
+        totals, "customer_id")
+    versions = firsts.select(
+        "*", F.lead(start).over(in_day).alias("next_load"), F.row_number().over(in_day).alias("n")).join(
+        versions_per_day, ["customer_id", "day"]).select(
+        "*", F.coalesce("next_load", "next_day").alias("next"),
+        (F.col("n") + F.col("n_before")).cast("int").alias("version"))
+    first = F.col("version") == 1
+    return versions.select(
         "customer_id", "version", "now.email", "now.phone",
         F.col("before.email").alias("previous_email"), F.col("before.phone").alias("previous_phone"),
         (~first & ~F.col("now.email").eqNullSafe(F.col("before.email"))).alias("email_changed"),
         (~first & ~F.col("now.phone").eqNullSafe(F.col("before.phone"))).alias("phone_changed"),
-        F.col("landed_at").alias("valid_from"), "valid_to", "source_file", "loads")
+        F.col("landed_at").alias("valid_from"), F.col("next.landed_at").alias("valid_to"), "source_file",
+        (F.coalesce("next.nth", F.col("total") + 1) - F.col("nth")).alias("loads"))
 
 
 # A plausible email: one '@', no spaces, and a dot inside the domain part.
