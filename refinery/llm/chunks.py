@@ -34,13 +34,14 @@ class Chunks(NamedTuple):
     bounds: np.ndarray  # text i is numbers[bounds[i]:bounds[i + 1]]
 
 
-def cut(texts: pa.Array, exact: bool = False) -> Chunks:
+def cut(texts: pa.Array, exact: bool = False, before: bytes = b" \t\n\x0b\x0c\r") -> Chunks:
     """Cut before white space that follows a character; NULL counts as empty text.
 
     Each piece is white space, if any, and what follows it up to the next white
     space.  By default a cut is left out where the character before could be
     Unicode white space, so that a run of white space never falls apart; with
     ``exact`` only ASCII white space counts as such and no cut is left out.
+    ``before`` has the white space that may begin a piece.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
@@ -59,7 +60,7 @@ def cut(texts: pa.Array, exact: bool = False) -> Chunks:
         solid[1:] |= more[1:] & _LETTERS_2[data[:-1]]
         solid[2:] |= more[2:] & _LETTERS_3[data[:-2]]
     starts = np.zeros(size, bool)
-    starts[1:] = _SPACE[data[1:]] & solid[:-1]
+    starts[1:] = np.isin(_BYTES, list(before))[data[1:]] & solid[:-1]
     starts[offsets[offsets < size]] = True
     cuts = np.append(np.flatnonzero(starts), size)
     pieces = pa.LargeBinaryArray.from_buffers(

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import byte_bpe, co_training, languages, licenses, near_duplicates, packing, prefix_counts, quality_rules, top_k, url_filter
+from refinery.llm import (
+    alignment, byte_bpe, co_training, hard_negatives, languages, licenses, near_duplicates, packing, prefix_counts, quality_rules, top_k, url_filter)
 
 
 def tokenizer_file(name: str) -> str:
@@ -82,3 +83,20 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document from co-trained classifiers."""
     docs = read(spark, data_dir, "documents")
     return co_training.score_documents(docs, co_training.train(docs, read(spark, data_dir, "labels")))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in every document."""
+    aligned = alignment.align(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    documents, _ = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return documents
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh row has a shifted label, as noise to find."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, data_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), label.cast("long").alias("label"),
+        top_k.whole_vectors(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.hard_negatives(rows, rows.where("id % 100 = 0"))
