@@ -32,6 +32,8 @@ from refinery.llm.prefix_counts import byte_letters
 from refinery.session import new_work_dir
 
 SPACE_MARK = "▁"
+# Text per batch: the arrays of a batch take about fifty times as much.
+BATCH_BYTES = 2 << 20
 
 
 def merge_path(a: np.ndarray, b: np.ndarray, work: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,7 +108,7 @@ class TokenPair:
         self.names = pa.array([f"{i}{end}" for end in ",|;" for i in range(most)], pa.large_string())
         self.n_names = most
         self.lone_space = self.second.piece_to_id(SPACE_MARK)
-        self.pieces = chunks.Remembered(self._encode, limit=200_000)
+        self.pieces = chunks.Remembered(self._encode, limit=120_000)
 
     @classmethod
     def of(cls, first: str, second: str) -> "TokenPair":
@@ -190,7 +192,7 @@ def align(docs: DataFrame, first: str, second: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, batch_id = TokenPair.of(first, second), TaskContext.get().partitionId() << 32
-        for batch in chunks.small_batches(batches):
+        for batch in chunks.small_batches(batches, most=BATCH_BYTES):
             batch_id += 1
             (a, b), (in_a, in_b) = tokens.encode(batch.column("text"))
             if len(a):
