@@ -23,13 +23,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm import chunks
@@ -39,6 +38,9 @@ from refinery.session import new_work_dir
 # Whole-number ids, about 20 bytes each in an executor's memory.
 BROADCAST_IDS = 2_000_000
 
+# Ratio of the sizes that count as alike when crowded groups are dealt anew.
+SIZE_CLASS = 1.05
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -104,7 +106,8 @@ def least_matches(settings: NearDuplicateSettings) -> list[tuple[int, int]]:
     return out
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to the shared work folder and read them back, which cuts the plan."""
     folder = new_work_dir(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.parquet(folder)
@@ -116,7 +119,7 @@ def _chosen(df: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
     Up to ``BROADCAST_IDS`` ids are sent to every executor, so that the rows,
     whole texts among them, stay where they are; more ids are joined by a shuffle.
     """
-    nodes = _stored(nodes.distinct(), "chosen-ids").withColumnRenamed("node", column)
+    nodes = stored(nodes.distinct(), "chosen-ids").withColumnRenamed("node", column)
     if nodes.count() <= BROADCAST_IDS and dict(nodes.dtypes)[column] != "string":
         nodes = F.broadcast(nodes)
     return df.join(nodes, column, "left_semi")
@@ -150,7 +153,7 @@ def sketches(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
         run, f"doc_id {kind}, n_shingles bigint, digest binary, signature binary, bands array<bigint>")
 
 
-def _shingles_of(docs: DataFrame, chosen: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def shingles_of(docs: DataFrame, chosen: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """(node, shingles) of the documents whose ids are in ``chosen(node)``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -190,37 +193,64 @@ def _promising(pairs: DataFrame, classes: DataFrame, settings: NearDuplicateSett
     return joined.select("a", "b", "sig_a", "sig_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    sets = _stored(_shingles_of(docs, nodes, settings), "shingles")
+    sets = stored(shingles_of(docs, nodes, settings), "shingles")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
     return both.where(100 * shared >= settings.percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
-def _rare_pairs(nodes: DataFrame, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Pairs of ``nodes(node, component)`` in different components that can reach the threshold.
+def rare_keys(nodes: DataFrame, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Keys under which those ``nodes(node, component)`` meet that can reach the threshold.
 
     With shingles ordered from rare to frequent, two sets this similar share one
-    among the first few of each; its places in both bound their intersection.
+    among the first few of each.  How many are needed depends on both sizes, so a
+    key is a shingle and two size classes: sets whose rare shingles are all their
+    own never meet, however many frequent ones they share.  Returns (key, side, node,
+    component, n, at), where ``at`` is the shingle's place among the set's ``n``.  If a key's
+    classes differ, sets of side 0 are to meet those of side 1; else all have side 2.
     """
-    t = Fraction(settings.percent, 100)
-    rows = _shingles_of(docs, nodes, settings).join(nodes, "node").select(
+    percent, step = settings.percent, F.lit(SIZE_CLASS)
+    rows = shingles_of(docs, nodes, settings).join(nodes, "node").select(
         "node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
-    rows = _stored(rows, "crowded-shingles")
+    rows = stored(rows, "crowded-shingles")
     counts = rows.groupBy("s").agg(F.count("*").alias("df")).where("df > 1")
     # Shingles of one document only cannot be shared: they come first, and need no row.
     common = rows.join(counts, "s").groupBy("node", "component", "n").agg(
         F.array_sort(F.collect_list(F.struct("df", "s"))).alias("common"))
-    own = F.col("n") - F.size("common")
-    first = common.select("node", "component", "n", own.alias("own"), F.posexplode("common").alias("i", "x")).select(
-        "node", "component", "n", F.col("x.s").alias("s"), (F.col("own") + F.col("i")).alias("at")).where(
-        F.col("at") <= F.col("n") - F.ceil(F.col("n") * t.numerator / t.denominator))
-    a, b = first.alias("a"), first.alias("b")
-    bound = 1 + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) - 1
-    return a.join(b, (F.col("a.s") == F.col("b.s")) & (F.col("a.node") < F.col("b.node"))
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(n) / F.log(step)).cast("int")
+
+    least = F.ceil(F.col("n") * percent / F.lit(100).cast("decimal(3,0)")).cast("long")
+    most = F.floor(F.col("n") * 100 / F.lit(percent).cast("decimal(3,0)")).cast("long")
+    sized = common.withColumns({"own": F.col("n") - F.size("common"), "class": size_class(F.col("n")), "least": least,
+                                "partners": F.sequence(size_class(least), size_class(most))})
+
+    def needed(partner: Column) -> Column:  # the least overlap with a set of that class
+        size = F.greatest("least", F.floor(F.pow(step, partner) * (1 - 1e-9)).cast("long"))
+        return F.ceil((F.col("n") + size) * percent / F.lit(100 + percent).cast("decimal(3,0)")).cast("long")
+
+    # For each class of partners, the last place that a shared shingle can have.
+    sized = sized.withColumn("partners", F.transform("partners", lambda c: F.struct(c.alias("class"), (F.col("n") - needed(c)).alias("last"))))
+    placed = sized.select("node", "component", "n", "own", "class", F.explode("partners").alias("p"), "common").select(
+        "node", "component", "n", "own", "class", "p", F.posexplode(F.slice(
+            "common", 1, F.greatest(F.lit(0), F.col("p.last") - F.col("own") + 1).cast("int"))).alias("i", "x"))
+    side = F.when(F.col("class") < F.col("p.class"), 0).when(F.col("class") > F.col("p.class"), 1).otherwise(2)
+    return placed.select(
+        F.xxhash64("x.s", F.least("class", "p.class"), F.greatest("class", "p.class")).alias("key"), side.alias("side"),
+        "node", "component", "n", (F.col("own") + F.col("i")).alias("at"))
+
+
+def _rare_pairs(nodes: DataFrame, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Pairs of ``nodes(node, component)`` in different components that can reach the threshold."""
+    first = stored(rare_keys(nodes, docs, settings), "rare-keys")
+    a, b = first.alias("a"), first.withColumn("side", F.when(F.col("side") < 2, 1 - F.col("side")).otherwise(2)).alias("b")
+    bound = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.side") == F.col("b.side")) & (F.col("a.node") < F.col("b.node"))
                   & (F.col("a.component") != F.col("b.component"))
                   & (bound * (100 + settings.percent) >= settings.percent * (F.col("a.n") + F.col("b.n")))
                   ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
@@ -235,32 +265,32 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     link with nothing.  Rows that share a doc_id count as one document; a row whose
     doc_id is NULL is not compared, has no component_id and is kept.
     """
-    sketched = _stored(sketches(docs, settings), "sketches")
+    sketched = stored(sketches(docs, settings), "sketches")
     present = sketched.where("digest is not null and doc_id is not null")
-    classes = _stored(present.groupBy("digest").agg(
+    classes = stored(present.groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"), F.first("bands").alias("bands")), "classes")
 
     band = classes.select("node", F.explode("bands").alias("key"))
     shared = band.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("hub")).where("size > 1")
-    members = _stored(band.join(shared, "key"), "bands")
-    stars = _stored(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "stars")
-    links = _stored(_confirmed(_stored(_promising(stars, classes, settings), "hub-pairs"), docs, settings), "links")
+    members = stored(band.join(shared, "key"), "bands")
+    stars = stored(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "stars")
+    links = stored(confirmed(stored(_promising(stars, classes, settings), "hub-pairs"), docs, settings), "links")
 
     # Bands that still hold several groups.
     groups = connected_components(links)
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    members = _stored(members.join(mixed, "key", "left_semi"), "mixed-bands")
+    members = stored(members.join(mixed, "key", "left_semi"), "mixed-bands")
     few = members.where(F.col("size") < settings.crowded)
     a, b = few.alias("a"), few.alias("b")
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
                    & (F.col("a.component") != F.col("b.component")) & (F.col("a.node") != F.col("a.hub"))
                    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     crowd = members.where(F.col("size") >= settings.crowded).select("node", "component").distinct()
-    pairs = _stored(pairs.union(_rare_pairs(crowd, docs, settings)).distinct(), "close-pairs")
-    pairs = _stored(_promising(pairs, classes, settings), "pairs")
-    groups = connected_components(links.union(_confirmed(pairs, docs, settings)))
+    pairs = stored(pairs.union(_rare_pairs(crowd, docs, settings)).distinct(), "close-pairs")
+    pairs = stored(_promising(pairs, classes, settings), "pairs")
+    groups = connected_components(links.union(confirmed(pairs, docs, settings)))
 
     # Copies of one text share their class's group.
     named = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm import (
-    alignment, byte_bpe, co_training, hard_negatives, languages, licenses, near_duplicates, packing, prefix_counts, quality_rules, top_k, url_filter)
+    alignment, byte_bpe, co_training, hard_negatives, languages, licenses, near_duplicates, packing, prefix_counts, quality_rules,
+    signature_trees, top_k, url_filter)
 
 
 def tokenizer_file(name: str) -> str:
@@ -100,3 +101,8 @@ def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vec_id").cast("long").alias("id"), label.cast("long").alias("label"),
         top_k.whole_vectors(F.col("embedding"), 256).alias("vector"))
     return hard_negatives.hard_negatives(rows, rows.where("id % 100 = 0"))
+
+
+def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by links between texts that share at least 85 % of their four-word shingles."""
+    return signature_trees.similar_documents(read(spark, data_dir, "documents"))
