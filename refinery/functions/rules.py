@@ -10,7 +10,8 @@ literal).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ TIER_GA_EXCLUSIONS = ("ga",)
 TIER_PREVIEW_PHRASE = "public preview"
 TIER_BETA_PHRASE = "beta"
 
+# Number of rules from which keywords are looked up in an index.
+INDEXED_RULES = 200
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -45,22 +49,51 @@ def _lower(c: Column | str) -> Column:
     return F.lower(F.col(c) if isinstance(c, str) else c)
 
 
+def _hit_by_case(title: Column, rules: list[Rule]) -> Column:
+    expr = None
+    for i, r in enumerate(rules):
+        cond = F.contains(title, F.lit(r.keyword))
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return expr
+
+
+def _hit_by_index(title: Column, rules: list[Rule]) -> Column:
+    """Looks up the title's substrings of each keyword length in the set of such keywords."""
+    first: dict[str, int] = {}
+    for i, r in enumerate(rules):
+        first.setdefault(r.keyword, i)
+    by_length: dict[int, list[str]] = {}
+    for keyword in first:
+        by_length.setdefault(len(keyword), []).append(keyword)
+    keywords = F.split(F.lit("\n".join(first)), "\n")
+    places = F.split(F.lit(" ".join(map(str, first.values()))), " ")
+
+    def found(size: int) -> Column:
+        starts = F.when(F.length(title) >= size, F.sequence(F.lit(1), F.length(title) - size + 1)).otherwise(F.array().cast("array<int>"))
+        parts = F.transform(starts, lambda i: F.substring(title, i, F.lit(size)))
+        return F.filter(parts, lambda part: part.isin(by_length[size]))
+
+    hits = F.array_distinct(F.concat(*[found(size) for size in sorted(by_length)]))
+    return F.array_min(F.transform(hits, lambda k: F.element_at(places, F.array_position(keywords, k).cast("int")).cast("int")))
+
+
 def matching_rule(title: Column | str, rules: list[Rule], lowered: bool = False) -> Column:
     """Struct (priority, label, keyword, rule_id) of the first matching rule, or NULL.
 
+    A few rules become one ``CASE``; from ``INDEXED_RULES`` on, the title's substrings are
+    looked up in a keyword index, so the work per title does not grow with the rules.
     Pass an already lower-cased column with ``lowered=True`` (computed in its own
     projection) so the text is lower-cased once rather than once per rule.
     """
     t = (F.col(title) if isinstance(title, str) else title) if lowered else _lower(title)
-    expr = None
-    for r in rules:
-        hit = F.struct(F.lit(r.priority).alias("priority"), F.lit(r.label).alias("label"),
-                       F.lit(r.keyword).alias("keyword"), F.lit(r.rule_id).alias("rule_id"))
-        cond = F.contains(t, F.lit(r.keyword))
-        expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
-    if expr is None:
-        return F.lit(None).cast("struct<priority:int,label:string,keyword:string,rule_id:int>")
-    return expr
+    rules = [r for r in rules if r.keyword is not None]
+    kind = "struct<priority:int,label:string,keyword:string,rule_id:int>"
+    if not rules:
+        return F.lit(None).cast(kind)
+    plain = all("\n" not in r.keyword for r in rules)
+    hit = _hit_by_index(t, rules) if len(rules) >= INDEXED_RULES and plain else _hit_by_case(t, rules)
+    table = F.from_json(F.lit(json.dumps([asdict(r) for r in rules])), f"array<{kind}>")
+    return F.get(table, hit)
 
 
 def category(title: Column | str, rules: list[Rule], default: str = DEFAULT_LABEL,

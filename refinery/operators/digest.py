@@ -2,9 +2,9 @@
 
 A request digests one feed over the ``n`` calendar months ending with its run
 date's month.  Its window entries arrive in (month_index, position) order.
-Every ranking is a window partitioned by request (and category), so a digest
-is always ranked within its own bounded window of pages; top-n filters over
-``row_number`` let Spark apply a group limit before the shuffle.
+Top-n rankings are windows partitioned by request (and category), whose filters
+over ``row_number`` let Spark apply a group limit before the shuffle.  Listings of
+all entries are numbered per page and date with running offsets.
 """
 
 from __future__ import annotations
@@ -142,14 +142,23 @@ def category_digest(we: DataFrame, n: int = 6) -> DataFrame:
 
 def numbered_listing(we: DataFrame, lexical: bool = False) -> DataFrame:
     """All entries of each request numbered from 1: newest parsed date first
-    (unparseable dates last), or date text descending when ``lexical``; ties by arrival."""
-    if lexical:
-        order = [F.col("date").desc(), *ARRIVAL]
-    else:
-        order = [parse_entry_date("date").desc_nulls_last(), *ARRIVAL]
-    w = Window.partitionBy("request_id").orderBy(*order)
-    return we.select("request_id", F.row_number().over(w).cast("int").alias("n"), "date", "category",
-                     F.col("title").alias("update"), "month")
+    (unparseable dates last), or date text descending when ``lexical``; ties by arrival.
+
+    Entries are numbered among those of one page and date, and the numbers before
+    them come from a running sum over counts, so no task orders a whole request.
+    """
+    day = F.col("date") if lexical else parse_entry_date("date")
+    listed = we.select("request_id", "month_index", "position", "date", "category", "title", "month",
+                       day.alias("day"), F.coalesce(day.cast("string"), F.lit("")).alias("day_text"))
+    group = ["request_id", "month_index", "day_text"]
+    counts = listed.groupBy(*group, "day").agg(F.count(F.lit(1)).alias("entries"))
+    earlier = Window.partitionBy("request_id").orderBy(
+        F.col("day").desc_nulls_last(), "month_index").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*group, F.coalesce(F.sum("entries").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("position"))
+    return listed.withColumn("place", place).join(before, group).select(
+        "request_id", (F.col("before") + F.col("place")).cast("int").alias("n"), "date", "category",
+        F.col("title").alias("update"), "month")
 
 
 def top_highlights(we: DataFrame, k: int = 5) -> DataFrame:

@@ -8,6 +8,8 @@ each (small) match text, so the page itself is scanned once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ from refinery.functions.text import WS, clean_description, clean_title, strip_ws
 ENTRY_PATTERN = (rf"(?s)<h2[^>]*id=([^>]+)>(.+?)</h2>{WS}*<p><strong>(.+?)</strong></p>"
                  rf"{WS}*<p>(.+?)</p>")
 
+# The marks in an entry after its heading has begun: the heading's end with the
+# date's beginning, the date's end with the description's beginning, and the end.
+DATE_MARK = rf"</h2>{WS}*<p><strong>"
+TEXT_MARK = rf"</strong></p>{WS}*<p>"
+
 ENTRY_COLUMNS = ("page_id", "feed", "page_year", "page_month", "position", "anchor", "title",
                  "date", "description", "url", "category", "tier")
 
@@ -25,9 +32,35 @@ DESCRIPTION_CHARS = 250
 WHOLE_TEXT = 2**31 - 1
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def until_last_entry(html: Column) -> Column:
+    """The page up to the end of its last complete entry; empty without one.
+
+    A heading after it has no date to end at and would be searched to the end of
+    the page, so many such headings would take quadratic time.  The last marks
+    are found from the end, one before the other; the entry that begins with
+    the last date mark is then completed.
+    """
+    def with_last_text(ended: Column) -> Column:
+        # ``ended`` stops behind its last '</p>': five characters are room for a description.
+        dated = F.regexp_extract(ended, rf"(?s)\A(.*{TEXT_MARK})(?=.{{5}})", 1)
+        start = F.regexp_extract(dated, rf"(?s)\A.*{DATE_MARK}(?=.+?{TEXT_MARK})", 0)
+        return _bound(start, lambda s: F.when(s == "", s).otherwise(F.concat(
+            s, F.regexp_extract(F.substring(ended, F.length(s) + 1, F.length(ended)), rf"(?s)\A.+?{TEXT_MARK}.+?</p>", 0))))
+
+    return _bound(F.regexp_extract(html, r"(?s)\A.*</p>", 0), with_last_text)
+
+
 def entry_matches(html: Column | str, pattern: str = ENTRY_PATTERN) -> Column:
     """All non-overlapping entry matches of a page, left to right."""
-    return F.regexp_extract_all(F.col(html) if isinstance(html, str) else html, F.lit(pattern), 0)
+    page = F.col(html) if isinstance(html, str) else html
+    if pattern == ENTRY_PATTERN:
+        page = until_last_entry(page)
+    return F.regexp_extract_all(page, F.lit(pattern), 0)
 
 
 def extract_entries(pages: DataFrame, rules: list[Rule], pattern: str = ENTRY_PATTERN,

@@ -10,7 +10,8 @@ and clean-up outside the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refinery.session import new_work_dir
@@ -24,6 +25,7 @@ class SchemaChangeError(ValueError):
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a layer table by name, as any session has left it."""
+    restore_table(spark, table)
     spark.catalog.refreshTable(table)
     return spark.read.table(table)
 
@@ -50,21 +52,48 @@ def fresh_location(spark: SparkSession, table: str) -> str:
     return new_work_dir(spark, table.replace("`", "").replace(".", "__"))
 
 
+def _set_aside(table: str) -> str:
+    """Name under which a table's entry waits while one with another schema takes its place."""
+    return f"{table}__replaced"
+
+
+def _rename(spark: SparkSession, table: str, to: str) -> None:
+    # The session catalog takes the new name as schema and table only.
+    spark.sql(f"ALTER TABLE {table} RENAME TO {'.'.join(to.split('.')[-2:])}")
+
+
+def restore_table(spark: SparkSession, table: str) -> None:
+    """Give ``table`` its entry back if a replacement stopped after setting it aside."""
+    if not table_exists(spark, table) and table_exists(spark, _set_aside(table)):
+        _rename(spark, _set_aside(table), table)
+
+
 def replace_table(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> str:
     """Replace rows and schema of ``table`` (created when absent); returns the new location.
 
     The rows are written to a new folder first.  Only then does the catalog entry
-    change, so a failed write leaves the old rows and schema readable.
+    change, so a failed write leaves the old rows and schema readable.  With another
+    schema the old entry is set aside until the new one exists, and comes back if
+    that fails; after a stop in between, the next ``replace_table`` or ``scan_table``
+    brings it back.
     """
     spark = df.sparkSession
     location = fresh_location(spark, table)
     df.write.format(fmt).save(location)
     stored = spark.read.format(fmt).load(location).schema
+    restore_table(spark, table)
     if table_exists(spark, table) and _shape(spark.read.table(table).schema) == _shape(stored):
         relocate_table(spark, table, location)
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        return location
+    spark.sql(f"DROP TABLE IF EXISTS {_set_aside(table)}")
+    if table_exists(spark, table):
+        _rename(spark, table, _set_aside(table))
+    try:
         spark.catalog.createTable(table, path=location, source=fmt, schema=stored)
+    except Exception:
+        restore_table(spark, table)
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {_set_aside(table)}")
     return location
 
 
@@ -98,19 +127,36 @@ def append_table(spark: SparkSession, df: DataFrame, table: str, fmt: str = DEFA
     df.write.mode("append").insertInto(table)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Store ``df`` as the partition ``batch_id`` of ``table``, in place of what it held.
+def write_batch(df: DataFrame, table: str, batch_id: int, time: str) -> None:
+    """Store ``df`` as the batch ``batch_id`` of ``table``, in place of what that held.
 
-    Writing a batch again after a stop therefore never repeats its rows.  The
-    table is created on first use; ``df`` must not read from it.
+    Writing a batch again after a stop therefore never repeats its rows.  A batch has
+    a partition for each UTC day of the column ``time``, so ``other_batches`` reads
+    no other days.  The table is created on first use; ``df`` must not read from it.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
-        schema = T.StructType([*df.schema.fields, T.StructField("batch_id", T.LongType())])
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING {DEFAULT_FORMAT} PARTITIONED BY (batch_id) "
-                  f"LOCATION '{fresh_location(spark, table)}'")
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) SELECT * FROM {{rows}}", rows=df)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({columns}, batch_id bigint, day string) USING {DEFAULT_FORMAT} "
+                  f"PARTITIONED BY (batch_id, day) LOCATION '{fresh_location(spark, table)}'")
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}, day) SELECT * FROM {{rows}}",
+              rows=df.withColumn("day", _day(time)))
+
+
+def _day(time: str) -> Column:
+    return F.date_format(F.to_utc_timestamp(time, F.current_timezone()), "yyyy-MM-dd")
+
+
+def other_batches(df: DataFrame, table: str, batch_id: int, time: str) -> DataFrame:
+    """Rows that other batches of ``table`` hold for the days in ``df``; only those days' files are read."""
+    days = [r[0] for r in df.select(_day(time)).distinct().collect() if r[0]]  # a calendar's worth at most
+    return scan_table(df.sparkSession, table).where(
+        (F.col("batch_id") != batch_id) & (F.col("day").isin(days) | F.col("day").isNull()))
+
+
+def batch_rows(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of a table that grows by batches, without its partition columns."""
+    return scan_table(spark, table).drop("batch_id", "day")
 
 
 def compact_table(spark: SparkSession, source: DataFrame, dest: str, fmt: str = DEFAULT_FORMAT) -> None:

@@ -125,12 +125,12 @@ def raw_rows(parsed: DataFrame, columns: Sequence[str] = CUSTOMER_FIELDS) -> Dat
     return raw.select(*lineage, *[unquote(F.col(f"_v_{name}")).alias(name) for name in columns])
 
 
-def malformed(parsed: DataFrame) -> DataFrame:
-    """Records whose field count differs from the header's."""
+def malformed(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Records whose field count differs from the header's, with further columns to ``keep``."""
     return parsed.where(F.col("n_fields") != F.col("expected")).select(
         "file_id", "line_no", F.col("n_fields").cast("int").alias("fields"),
         F.col("expected").cast("int").alias("expected"),
-        F.array_join("fields", ",").alias("raw_text"))
+        F.array_join("fields", ",").alias("raw_text"), *keep)
 
 
 def header_drift(files: DataFrame, expected: Sequence[str] = EXPECTED_HEADER,

@@ -1,7 +1,7 @@
 """Exactly-once ingestion and keyed upserts, for batch calls and Structured Streaming.
 
 State lives in ordinary catalog tables.  An upsert writes the merged rows to a
-new folder and then points the table at it.  An append fills one partition per
+new folder and then points the table at it.  An append fills the partitions of its
 batch, leaving out what other batches have stored.  So offering the same rows
 again changes nothing, and a stream restarted from its checkpoint, which may
 replay its last batch, is exactly-once end to end.  The ``run_*`` functions
@@ -119,11 +119,11 @@ def ingest_csv_batch(spark: SparkSession, namespace: str, files: DataFrame, batc
     batch = csv_drops.distinct_files(files)
     for table in (good, bad):
         if catalog.table_exists(spark, table):
-            others = catalog.scan_table(spark, table).where(F.col("batch_id") != batch_id).select("file_id").distinct()
+            others = catalog.other_batches(files, table, batch_id, "landed_at").select("file_id").distinct()
             batch = batch.join(others, "file_id", "left_anti")
     parsed = csv_drops.records(batch).checkpoint(eager=True)
-    catalog.write_batch(csv_drops.raw_rows(parsed), good, batch_id)
-    catalog.write_batch(csv_drops.malformed(parsed), bad, batch_id)
+    catalog.write_batch(csv_drops.raw_rows(parsed), good, batch_id, "landed_at")
+    catalog.write_batch(csv_drops.malformed(parsed, keep=["landed_at"]), bad, batch_id, "landed_at")
 
 
 def run_csv_stream(spark: SparkSession, files_stream: DataFrame, namespace: str, checkpoint: str,
@@ -146,9 +146,9 @@ def append_new_loads(spark: SparkSession, table: str, batch_rows: DataFrame, bat
     new_rows = batch_rows.distinct()
     if catalog.table_exists(spark, table):
         load = ["source_file", "landed_at"]
-        others = catalog.scan_table(spark, table).where(F.col("batch_id") != batch_id).select(*load).distinct()
+        others = catalog.other_batches(batch_rows, table, batch_id, "landed_at").select(*load).distinct()
         new_rows = new_rows.join(others, load, "left_anti").select(batch_rows.columns)
-    catalog.write_batch(new_rows.checkpoint(eager=True), table, batch_id)
+    catalog.write_batch(new_rows.checkpoint(eager=True), table, batch_id, "landed_at")
 
 
 # -- current release entries ----------------------------------------------------------

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from refinery.session import new_namespace
+from refinery.sources import catalog
 from refinery.streaming import jobs
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -36,3 +40,36 @@ def test_appends_skip_stored_loads_and_replace_a_replayed_batch(spark):
         jobs.append_new_loads(spark, table, _rows(spark, rows), batch_id)
     stored = spark.read.table(table)
     assert sorted((r.customer_name, r.batch_id) for r in stored.collect()) == [("a", 0), ("a2", 2), ("b", 0)]
+
+
+def test_a_batch_reads_only_the_days_that_it_holds(spark):
+    table = f"{new_namespace(spark)}.bronze_customers"
+    days = [T0 + dt.timedelta(days=i, hours=23) for i in range(5)]
+    for i, day in enumerate(days):
+        jobs.append_new_loads(spark, table, _rows(spark, [(str(i), "x", None, None, "a.csv", 2, day)]), i)
+    batch = _rows(spark, [("9", "y", None, None, "b.csv", 2, days[3])])
+    others = catalog.other_batches(batch, table, 9, "landed_at")
+    assert [r.customer_id for r in others.collect()] == ["3"]
+    assert len(others.inputFiles()) == 1
+    assert catalog.batch_rows(spark, table).columns == batch.columns
+
+
+def test_old_rows_stay_readable_when_a_new_schema_fails(spark, monkeypatch):
+    table = f"{new_namespace(spark)}.layer"
+    catalog.replace_table(spark.range(3), table)
+    other = spark.range(2).withColumn("extra", F.lit("x"))
+
+    def refuse(*_args, **_kwargs):
+        raise RuntimeError("made up failure")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark.catalog), "createTable", refuse)
+        with pytest.raises(RuntimeError):
+            catalog.replace_table(other, table)
+    assert catalog.scan_table(spark, table).count() == 3
+    # A run that ended between setting the old entry aside and creating the new one.
+    spark.sql(f"ALTER TABLE {table} RENAME TO {table.removeprefix('spark_catalog.')}__replaced")
+    assert catalog.scan_table(spark, table).columns == ["id"]
+    catalog.replace_table(other, table)
+    assert catalog.scan_table(spark, table).columns == ["id", "extra"]
+    assert not catalog.table_exists(spark, f"{table}__replaced")
