@@ -16,7 +16,7 @@ def ingest_customer_csv(spark: SparkSession, data_dir: str, namespace: str | Non
                         run_id: str = "ingest", now: datetime | None = None) -> DataFrame:
     """Replace ``bronze_customers`` from the drops; returns the parsed rows as stored."""
     ns = namespace or new_namespace(spark)
-    ingest_csv(spark, tables.customer_csv(spark, data_dir), ns, run_id, now or datetime.now(timezone.utc))
+    ingest_csv(spark, csv_drops.records(tables.customer_csv(spark, data_dir)), ns, run_id, now or datetime.now(timezone.utc))
     return spark.read.table(f"{ns}.bronze_customers").select(*csv_drops.RAW_COLUMNS)
 
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators import checks, cleanse, combine, coverage
 from refinery.session import new_namespace, new_work_dir
-from refinery.sources import catalog, csv_drops, tables
+from refinery.sources import catalog, csv_drops, csv_files, tables
 
 log = logging.getLogger(__name__)
 
@@ -33,17 +34,18 @@ def add_audit_columns(df: DataFrame, run_id: str, now: datetime, source: str = "
     })
 
 
-def ingest_csv(spark: SparkSession, files: DataFrame, namespace: str, run_id: str,
+def ingest_csv(spark: SparkSession, records: DataFrame, namespace: str, run_id: str,
                now: datetime) -> dict[str, object]:
-    """Parse drops, replace ``bronze_customers`` and write the quarantine table.
+    """Replace ``bronze_customers`` with parsed records and write the quarantine table.
 
     Returns load statistics gathered by observations on the writes.
     """
     folder = new_work_dir(spark, "parsed-records")  # bodies are parsed once for both tables
-    csv_drops.records(files).write.parquet(folder)
+    records.write.parquet(folder)
     parsed = spark.read.parquet(folder)
+    keep = [c for c in ("encoding",) if c in parsed.columns]
     loaded = Observation("bronze_load")
-    raw = add_audit_columns(csv_drops.raw_rows(parsed), run_id, now)
+    raw = add_audit_columns(csv_drops.raw_rows(parsed, keep=keep), run_id, now)
     catalog.replace_table(
         raw.observe(loaded, F.count(F.lit(1)).alias("records"),
                     F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")),
@@ -90,10 +92,16 @@ def log_checks(spark: SparkSession, report: DataFrame, namespace: str) -> None:
     catalog.append_table(spark, report, f"{namespace}.{LOG_TABLE}")
 
 
-def refine_customers_job(spark: SparkSession, files: DataFrame, namespace: str, run_id: str,
-                         now: datetime) -> DataFrame:
-    """The whole refinement; returns this run's check rows (verdict via ``checks.verdict``)."""
-    ingest_csv(spark, files, namespace, run_id, now)
+class Outcome(NamedTuple):
+    """A run's check rows, and 'Success' if every table is OK, else 'Failed'."""
+
+    report: DataFrame
+    verdict: str
+
+
+def refine_records(spark: SparkSession, records: DataFrame, namespace: str, run_id: str, now: datetime) -> Outcome:
+    """The whole refinement of parsed CSV records, from the raw table to the logged checks."""
+    ingest_csv(spark, records, namespace, run_id, now)
     compact_layer(spark, f"{namespace}.bronze_customers")
     bronze = spark.read.table(f"{namespace}.bronze_customers")
     names = build_layers(spark, bronze, namespace, now, order_by=("landed_at", "path", "line_no"))
@@ -103,7 +111,7 @@ def refine_customers_job(spark: SparkSession, files: DataFrame, namespace: str,
     log_checks(spark, report, namespace)
     v = checks.verdict(report).first()
     log.info("refine_customers %s: %s (%s of %s checks failed)", run_id, v.verdict, v.failed, v.checked)
-    return report
+    return Outcome(report, v.verdict)
 
 
 def refine_customers(spark: SparkSession, data_dir: str, namespace: str | None = None,
@@ -112,37 +120,36 @@ def refine_customers(spark: SparkSession, data_dir: str, namespace: str | None =
     ns = namespace or new_namespace(spark)
     at = now or datetime.now(timezone.utc)
     rid = run_id or f"refine-{at.strftime('%Y%m%dT%H%M%S')}"
-    return refine_customers_job(spark, tables.customer_csv(spark, data_dir), ns, rid, at)
+    return refine_records(spark, csv_drops.records(tables.customer_csv(spark, data_dir)), ns, rid, at).report
 
 
-def csv_folder(spark: SparkSession, folder: str, now: datetime) -> DataFrame:
-    """The files of a folder as drops that landed at ``now``, named by file name; empty files included."""
-    name = F.regexp_extract("path", r"([^/]+)\z", 1)
-    return spark.read.format("binaryFile").load(folder).select(
-        name.alias("file_id"), name.alias("path"), F.lit(now).cast("timestamp").alias("landed_at"),
-        F.decode("content", "UTF-8").alias("body"))
+def ingest_folder(spark: SparkSession, folder: str, namespace: str, run_id: str, now: datetime) -> DataFrame:
+    """Replace ``bronze_customers`` from a folder of CSV files in any of three encodings; returns its records.
+
+    Malformed records go to ``bronze_quarantine`` with their file, line and text.
+    """
+    ingest_csv(spark, csv_files.folder_records(spark, folder, now), namespace, run_id, now)
+    return spark.read.table(f"{namespace}.bronze_customers").select(
+        F.col("path").alias("file_name"), "encoding", "line_no", *csv_drops.CUSTOMER_FIELDS)
 
 
 def refine_folder(spark: SparkSession, folder: str, namespace: str, run_id: str, now: datetime) -> DataFrame:
-    """Refine a folder of CSV files, whose headers may differ, and report on the run in one row.
+    """Refine a folder of CSV files, whose headers and encodings may differ, and report on the run in one row.
 
     Of a key's records the one in the greatest file name, then line, is kept.
     The row has the verdict over the four layer tables, record counts, the row
     loss with its warning, contact coverage and freshness.
     """
-    files = csv_folder(spark, folder, now)
-    report = refine_customers_job(spark, files, namespace, run_id, now)
+    outcome = refine_records(spark, csv_files.folder_records(spark, folder, now), namespace, run_id, now)
     raw, bad, silver = (spark.read.table(f"{namespace}.{t}") for t in ("bronze_customers", "bronze_quarantine", "silver_customers"))
     return combine.side_by_side(
-        checks.verdict(report).select("verdict"),
-        files.agg(F.count("*").alias("files")),
         bad.agg(F.count("*").alias("malformed_records")),
         checks.row_loss(raw, silver),
         silver.agg(*[F.count_if(flag).alias(name) for flag, name in (
             ("has_email", "customers_with_email"), ("has_phone", "customers_with_phone"), ("is_complete", "complete_profiles"))]),
         checks.freshness(silver),
     ).select(
-        "verdict", "files", F.col("before_records").alias("raw_records"), "malformed_records",
+        F.lit(outcome.verdict).alias("verdict"), F.lit(csv_files.file_count(spark, folder)).cast("long").alias("files"), F.col("before_records").alias("raw_records"), "malformed_records",
         F.col("after_records").alias("cleansed_records"), "records_dropped", "drop_pct", F.col("warning").alias("drop_warning"),
         "customers_with_email", "customers_with_phone", "complete_profiles",
         F.col("latest_bronze_ingestion").alias("latest_raw_ingestion"),

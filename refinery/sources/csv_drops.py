@@ -65,6 +65,11 @@ def unquote(field: Column) -> Column:
             .otherwise(field))
 
 
+def header_text(body: Column) -> Column:
+    """The first record of a body as it stands, without its line feed."""
+    return F.regexp_extract(_strip_bom(body), HEADER_PATTERN, 0)
+
+
 def header_names(body: Column) -> Column:
     """Header names of a body in file order, trimmed and lower-cased; empty for an empty body."""
     text = _strip_bom(body)
@@ -84,16 +89,17 @@ def distinct_files(files: DataFrame) -> DataFrame:
     return files.repartition("file_id").distinct()
 
 
-def records(files: DataFrame) -> DataFrame:
+def records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every non-blank record after the header, with its line, fields and the header.
 
-    Columns: file_id, path, landed_at, line_no, fields (array), n_fields,
+    Columns: file_id, path, landed_at, those in ``keep``, line_no, fields (array), n_fields,
     expected (header field count), header (array of names).
     """
+    lineage = ("file_id", "path", "landed_at", *keep)
     with_header = distinct_files(files).select(
-        "file_id", "path", "landed_at", "body", header_names(F.col("body")).alias("header"))
+        *lineage, "body", header_names(F.col("body")).alias("header"))
     exploded = with_header.select(
-        "file_id", "path", "landed_at", "header",
+        *lineage, "header",
         F.posexplode(F.regexp_extract_all(_strip_bom(F.col("body")), F.lit(RECORD_PATTERN), 0))
          .alias("pos", "rec"))
     breaks = F.length("rec") - F.length(F.replace(F.col("rec"), F.lit("\n"), F.lit("")))
@@ -101,20 +107,20 @@ def records(files: DataFrame) -> DataFrame:
     # Fields are split before the window, so the field-count filter after it
     # reads a column instead of re-running the split.
     split = exploded.select(
-        "file_id", "path", "landed_at", "header", "pos", breaks.alias("breaks"),
+        *lineage, "header", "pos", breaks.alias("breaks"),
         (text == F.lit("")).alias("blank"), _split_fields(text).alias("fields"))
     before = Window.partitionBy("file_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     lined = split.withColumn(
         "line_no", (F.lit(1) + F.coalesce(F.sum("breaks").over(before), F.lit(0))).cast("int"))
     data = lined.where((F.col("pos") > 0) & ~F.col("blank"))
-    return data.select("file_id", "path", "landed_at", "line_no", "header", "fields") \
+    return data.select(*lineage, "line_no", "header", "fields") \
         .withColumns({"n_fields": F.size("fields"), "expected": F.size("header")})
 
 
-def raw_rows(parsed: DataFrame, columns: Sequence[str] = CUSTOMER_FIELDS) -> DataFrame:
-    """Records with the header's field count, mapped to ``columns`` by header name."""
+def raw_rows(parsed: DataFrame, columns: Sequence[str] = CUSTOMER_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """Records with the header's field count, mapped to ``columns`` by header name, with further columns to ``keep``."""
     good = parsed.where(F.col("n_fields") == F.col("expected"))
-    lineage = ["file_id", "path", "landed_at", "line_no"]
+    lineage = ["file_id", "path", "landed_at", "line_no", *keep]
     # Each step is its own projection, so a field is looked up once per row and
     # not once per reference inside the unquoting expression.
     located = good.select(*lineage, "fields", *[
