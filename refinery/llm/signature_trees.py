@@ -40,7 +40,7 @@ from refinery.operators.components import connected_components
 BITS_PER_SHINGLE = 6
 CHILDREN = 8
 PAIRS_AT_A_TIME = 1 << 16
-TREE_BYTES = 16 << 20  # bitmaps and ids of the sets in one task
+TREE_BYTES = 4 << 20  # bitmaps and ids of the sets in one task
 
 
 def size_steps(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -217,8 +217,12 @@ def tree_pairs(members: DataFrame, classes: DataFrame, percent: int, one_each: b
         groups = table.column("component").combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
         bits = folded(table.column("bits").to_pylist(), table.column("width")[0].as_py())
         x, y = close_pairs(tree, bits, table.column("n_shingles").to_numpy(), groups.astype(np.int64), percent)
-        if one_each:  # the first set of the tree that may be linked with it
-            order = np.lexsort((x, y))
+        if one_each:  # the set of the tree that it has most in common with
+            size = table.column("n_shingles").to_numpy()
+            common = np.concatenate([np.bitwise_count(bits[x[i : i + PAIRS_AT_A_TIME]] & bits[y[i : i + PAIRS_AT_A_TIME]]).sum(axis=1)
+                                     for i in range(0, len(x), PAIRS_AT_A_TIME)] or [x])
+            x, y, alike = np.append(x, y), np.append(y, x), np.tile(common / (size[x] + size[y]), 2)
+            order = np.lexsort((x, -alike, y))
             y, at = np.unique(y[order], return_index=True)
             x = x[order][at]
         else:  # two sets of one block meet in several trees, and count in the block's own
@@ -245,13 +249,19 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, crowde
     settings = NearDuplicateSettings(shingle_words=words, percent=percent)
     rows = stored(described(docs, words, percent), "described-sets")
     classes = stored(rows.where("digest is not null and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "bits", "keys")]), "set-classes")
-
-    dealt = classes.select("node", F.explode("keys").alias("key"))
-    shared = dealt.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("hub"), F.bit_xor(F.xxhash64("node")).alias("mark"))
+        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "bits")]), "set-classes")
+
+    # One exchange of all keys serves both the search for keys of several sets and their members.
+    dealt = rows.where("keys is not null and doc_id is not null").select(
+        F.xxhash64("digest").alias("set"), F.explode("keys").alias("key")).repartition("key")
+    several = dealt.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high").select("key")
+    members = stored(dealt.join(several, "key"), "shared-keys").distinct().join(
+        classes.select(F.xxhash64("digest").alias("set"), "node"), "set").select("key", "node")
+    members = stored(members, "set-groups")
     # Near copies share many keys: groups with the same members count once.
-    shared = shared.where("size > 1").groupBy("size", "hub", "mark").agg(F.min("key").alias("key"))
-    members = stored(dealt.join(shared.select("key", "size", "hub"), "key"), "set-groups")
+    groups = members.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("hub"), F.bit_xor(F.xxhash64("node")).alias("mark"))
+    groups = groups.groupBy("size", "hub", "mark").agg(F.min("key").alias("key")).select("key", "size", "hub")
+    members = stored(members.join(groups, "key"), "set-groups")
 
     # Every set with the smallest one that it meets anywhere.
     nothing = F.lit(None).cast(members.schema["node"].dataType)
