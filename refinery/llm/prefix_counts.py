@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -26,6 +27,9 @@ from pyspark.sql import DataFrame
 
 from refinery.llm import chunks
 
+# Length up to which the states of words' prefixes are shared between words.
+REMEMBERED_LETTERS = 24
+
 
 def byte_letters() -> list[str]:
     """The printable character by which byte-level vocabularies write each byte.
@@ -58,7 +62,12 @@ class PrefixCounter:
         self.letters = byte_letters()
         self.max_known = max_known
         self.agreed: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[str, int, int]] = {"": ("", 0, 0)}
+        self.known: dict[str, list[tuple[str, int, int]]] = {}  # states of words that begin so
+        self.words: dict[str, list[int]] = {}  # tokens of every prefix of short words
+        self.kinds: dict[str, int] = {}  # 1: can go on, 2: can end a word
+        for token in self.tokens:
+            body = token.removesuffix(self.end)
+            self.kinds[body] = self.kinds.get(body, 0) | (1 if body == token else 2)
         self.pieces = chunks.Remembered(self._steps)
 
     @classmethod
@@ -93,38 +102,50 @@ class PrefixCounter:
                 self._merged(self._symbols(a) + self._symbols(b)) == ([a, b] if a else [b]))
         return known
 
-    def _extend(self, letters: str) -> tuple[str, int, int]:
-        """Last token and count of a prefix where the word goes on, and its count where the word ends.
+    def _extend(self, letters: str, states: list[tuple[str, int, int]]) -> tuple[str, int, int]:
+        """Last token and count of the prefix that ends after ``states``, and its count where the word ends there.
 
-        All shorter prefixes must be known.
+        ``states`` has the same for all shorter prefixes.
         """
-        tokens, known, size = self.tokens, self.known, len(letters)
+        size = len(states)
         last, inner, ended = "", 0, 0
         for start in range(max(0, size - self.longest), size):
-            part = letters[start:]
-            before, count, _ = known[letters[:start]]
-            if not inner and part in tokens and self._agree(before, part):
+            part = letters[start:size]
+            kind = self.kinds.get(part)
+            if kind is None:
+                continue
+            before, count, _ = states[start]
+            if kind & 1 and not inner and self._agree(before, part):
                 last, inner = part, count + 1
-            if not ended and (closed := part + self.end) in tokens and self._agree(before, closed):
+            if kind & 2 and not ended and self._agree(before, part + self.end):
                 ended = count + 1
             if inner and ended:
                 break
         return last, inner, ended
 
     def word(self, word: str) -> list[int]:
-        """Tokens of every prefix of one pre-split lower-case word, by its characters."""
+        """Tokens of every prefix of one pre-split lower-case word, by its characters.
+
+        Words often begin alike, so short prefixes are remembered; longer ones have their place only.
+        """
+        if counts := self.words.get(word):
+            return counts
         if len(self.known) > self.max_known:
-            self.known = {"": ("", 0, 0)}
-        known, counts = self.known, [0]
+            self.known, self.words = {}, {}
         letters = word if word.isascii() and word.isprintable() else "".join([self.letters[b] for b in word.encode()])
-        for stop in range(1, len(letters) + 1):
-            prefix = letters[:stop]
-            state = known.get(prefix)
-            if state is None:
-                state = known[prefix] = self._extend(prefix)
-            counts.append(state[2])
+        known, same = self.known, min(len(letters), REMEMBERED_LETTERS)
+        while same and (states := known.get(letters[:same])) is None:
+            same -= 1
+        states = states[: same + 1] if same else [("", 0, 0)]
+        for stop in range(same + 1, len(letters) + 1):
+            states.append(self._extend(letters, states))
+            if stop <= REMEMBERED_LETTERS:
+                known[letters[:stop]] = states
+        counts = [s[2] for s in states]
         if len(letters) != len(word):  # keep the counts at whole characters
             counts = [counts[i] for i in accumulate((len(c.encode()) for c in word), initial=0)]
+        if len(word) <= REMEMBERED_LETTERS:
+            self.words[word] = counts
         return counts
 
     def count(self, text: str) -> int:
@@ -142,26 +163,68 @@ class PrefixCounter:
         # Character by character: lower() of a whole text treats a final sigma specially.
         return "".join([c.lower() for c in unicodedata.normalize("NFC", text)])
 
+    def _plain(self, folded: str) -> tuple[list[int], list[int]]:
+        """Tokens of every prefix of a folded text without special tokens, and the words' starts."""
+        counts, words = [0], []
+        done = 0
+        for match in self.split.finditer(folded):
+            word, start = match[0], match.start()
+            counts += [done] * (start + 1 - len(counts))
+            words.append(start)
+            ended = self.word(word)
+            if word[0] == "'" and word[1:].isalpha():  # a contraction, which is not one until it is complete
+                ended = [0, *(self.count(word[:i]) for i in range(1, len(word))), ended[-1]]
+            counts += [done + n for n in ended[1:]] if done else ended[1:]
+            done += ended[-1]
+        counts += [done] * (len(folded) + 1 - len(counts))
+        return counts, words
+
+    def _counts(self, text: str) -> list[int]:
+        """Tokens of every prefix of a text.
+
+        Only prefixes that end inside a special token or a composed character are
+        encoded from their last word on; they differ from the text there.
+        """
+        if "<|" not in text:
+            folded = text.lower() if text.isascii() else self._folded(text)
+            if text.isascii() or len(folded) == len(text) and unicodedata.is_normalized("NFC", text):
+                return self._plain(folded)[0]
+        counts, last = [0], 0
+        for part in self.split_specials.split(text):
+            at, before = len(counts) - 1, counts[-1]
+            if part in self.specials:
+                counts += [counts[last] + self.count(text[last:i]) for i in range(at + 1, at + len(part))] + [before + 1]
+                last = at + len(part)
+                continue
+            units = part if unicodedata.is_normalized("NFC", part) else regex.findall(r"\X", part)
+            folded = [self._folded(u) for u in units]
+            whole = "".join(folded)
+            inner, words = self._plain(whole)
+
+            def start_of_last(place: int) -> int:
+                return words[i - 1] if (i := bisect_left(words, place)) else 0
+
+            raw_at = {0: at}  # places in the text by places in the folded text
+            place = 0
+            for unit, f in zip(units, folded):
+                if len(unit) > 1:  # from the last word on, with an apostrophe that the letters could belong to
+                    word = start_of_last(place)
+                    word = start_of_last(word) if whole[word - 1 : word] == "'" else word
+                    while word not in raw_at:  # within a character that is several when folded
+                        word = start_of_last(word)
+                    first = raw_at[word]
+                for i in range(len(counts), len(counts) + len(unit) - 1):
+                    counts.append(counts[first] + self.count(text[first:i]))
+                place += len(f)
+                counts.append(before + inner[place])
+                raw_at[place] = len(counts) - 1
+            last = raw_at.get(start_of_last(len(whole)), at)
+        return counts
+
     def _steps(self, pieces: list[bytes]) -> list[bytes]:
         out = []
         for piece in pieces:
-            text = piece.decode()
-            folded = text.lower() if text.isascii() else self._folded(text)
-            # A prefix of such a text is folded and split like the text itself.
-            plain = text.isascii() or len(folded) == len(text) and unicodedata.is_normalized("NFC", text)
-            if plain and "'" not in text and "<|" not in text:
-                counts = [0] * (len(text) + 1)
-                done = 0
-                at = 0
-                for match in self.split.finditer(folded):
-                    start, stop = match.span()
-                    counts[at : start + 1] = [done] * (start + 1 - at)
-                    ended = self.word(match[0])
-                    counts[start : stop + 1] = [done + n for n in ended]
-                    done, at = done + ended[-1], stop
-                counts[at:] = [done] * (len(text) + 1 - at)
-            else:  # contractions, special tokens, changes of length
-                counts = [self.count(text[:i]) for i in range(len(text) + 1)]
+            counts = self._counts(piece.decode())
             out.append(bytes([b - a & 255 for a, b in zip(counts, counts[1:])]))
         return out
 
