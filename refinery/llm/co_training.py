@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm import chunks
+from refinery.llm.expressions import about
 
 TEXT_FEATURES = 512  # hashed pairs of neighbouring bytes
 DAMPING = 100  # byte pairs
@@ -146,14 +147,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> Model:
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.max("quality").cast("double").alias("label"))
 
-    def about(df: DataFrame, n: int) -> DataFrame:
-        share = min(1.0, n / max(1, df.count()))
-        return df.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    def some(df: DataFrame) -> DataFrame:
+        return df.where(about(F.xxhash64("doc_id"), sample, df.count()))
 
-    known = F.broadcast(about(labels, sample))  # about ``sample`` rows of two numbers
+    known = F.broadcast(some(labels))  # about ``sample`` rows of two numbers
     columns = ["doc_id", "text", "source", "lang"]
     rows = docs.select(columns).join(known, "doc_id").unionByName(
-        about(docs.select(columns), sample).join(known, "doc_id", "left_anti").withColumn("label", F.lit(None).cast("double")))
+        some(docs.select(columns)).join(known, "doc_id", "left_anti").withColumn("label", F.lit(None).cast("double")))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks.small_batches(batches):

@@ -25,3 +25,10 @@ def words_of(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(WHITESPACE))
     return F.when(F.length(trimmed) > 0, F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(
         F.array().cast("array<string>"))
+
+
+def about(hashed: Column, wanted: int, total: int) -> Column:
+    """Whether a row with this 64-bit hash is among about ``wanted`` of ``total`` rows; all are if there are no more."""
+    if total <= wanted:
+        return F.lit(True)
+    return hashed < F.lit((wanted << 64) // total - (1 << 63)).cast("long")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm import chunks
+from refinery.llm.expressions import about
 
 log = logging.getLogger(__name__)
 
@@ -105,9 +106,7 @@ def train(docs: DataFrame, sample_docs: int = 40_000) -> Model:
     there are no more than that, all of them.
     """
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
-    share = sample_docs / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = labelled.where(about(F.xxhash64("text"), sample_docs, labelled.count()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -173,7 +173,8 @@ def keep_clean(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFra
 
     ``n_chars``, where present, is set to the new length.
     """
-    judged = docs.select(F.struct("*").alias("doc"), assess(F.col("text"), rules).alias("quality"))
+    # As a generated row, the verdict is there before the filter, which would otherwise work it out again.
+    judged = docs.select(F.struct("*").alias("doc"), F.explode(F.array(assess(F.col("text"), rules))).alias("quality"))
     new = {"text": F.col("quality.clean_text"), "n_chars": F.length("quality.clean_text").cast(
         docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
     return judged.where("quality.kept").select(

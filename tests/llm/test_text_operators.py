@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from refinery.llm import languages, licenses, quality_rules
+from refinery.llm.expressions import about
 from tests.conftest import data_root
 from tests.llm.conftest import PROSE, TEXTS
 
@@ -133,3 +134,14 @@ def test_unlabelled_documents_pass_the_language_filter(odd_documents, no_documen
     assert kept.columns == unlabelled.columns
     assert Counter(map(str, kept.collect())) == Counter(map(str, unlabelled.collect()))
     assert languages.keep_identified(no_documents, languages.train(no_documents)).count() == 0
+
+
+def test_the_sampling_share_holds_for_any_number_of_rows(spark):
+    hashes = spark.range(1_000_000).select(F.xxhash64("id").alias("h"))
+    for wanted, total in ((6_000, 100_000_000_000), (500_000_000, 1_000_000_000), (10, 10), (10, 0)):
+        share = hashes.where(about(F.col("h"), wanted, total)).count() / 1_000_000
+        assert abs(share - min(1, wanted / max(1, total))) < 0.01
+    # The bound itself, which a million rows cannot show: 6,000 of 100 billion hashes lie below it.
+    low = hashes.select((F.lit(-(1 << 63) + (6_000 << 64) // 100_000_000_000 - 1)).alias("h")).limit(1)
+    assert low.where(about(F.col("h"), 6_000, 100_000_000_000)).count() == 1
+    assert low.select((F.col("h") + 1).alias("h")).where(about(F.col("h"), 6_000, 100_000_000_000)).count() == 0

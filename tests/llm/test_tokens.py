@@ -52,6 +52,29 @@ def test_token_counts_of_every_prefix(mixed_texts):
         assert prefix_counts.tokens_at(steps).tolist() == [len(p.ids) for p in prefixes]
 
 
+def test_token_counts_inside_contractions_specials_and_composed_characters():
+    random.seed(2)
+    parts = ["a", "don", "'", "s", "t", "re", "ve", "ll", "<|", "endoftext", "|>", "<|endoftext|>", "<|startoftext|>", "!", " ", "\n",
+             "e\u0301", "\xe9", "\u0130", "\u03a3\u0391\u03a3", "\u65e5\u672c", "\u1112\u1161\u11ab", "\ud55c", "1", "<", ">", "The", "'RE",
+             "\u0301", "\U0001f600", "\ufb01", "A\u030a"]
+    path = tokenizer_file("word_bpe_49k.json")
+    library, counter = Tokenizer.from_file(path), prefix_counts.PrefixCounter(path)
+    for _ in range(1500):
+        text = "".join(random.choices(parts, k=random.randrange(1, 9)))
+        found = prefix_counts.tokens_at(counter.steps(pa.array([text]))[0]).tolist()
+        assert found == [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)], text
+
+
+def test_a_word_of_a_hundred_thousand_letters_is_counted():
+    path = tokenizer_file("word_bpe_49k.json")
+    random.seed(3)
+    word = "".join(random.choices("abcdefghij", k=100_000))
+    counter = prefix_counts.PrefixCounter(path)
+    steps = counter.steps(pa.array([word]))[0]
+    assert prefix_counts.tokens_at(steps)[-1] == len(Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids)
+    assert max(map(len, counter.known)) <= prefix_counts.REMEMBERED_LETTERS
+
+
 def test_longest_prefix_in_a_budget():
     counts = np.array([0, 1, 2, 1, 2, 3, 2, 3])
     assert [prefix_counts.fitting(counts, b) for b in (0, 1, 2, 3)] == [0, 3, 6, 7]
