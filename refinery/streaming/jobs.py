@@ -69,18 +69,29 @@ def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool):
 
 # -- cleansed customers -------------------------------------------------------------
 
+def _stored_customers(spark: SparkSession, table: str) -> DataFrame:
+    """The stored customers with their order; a table built by a whole cleansing has load times only."""
+    if not catalog.table_exists(spark, table) or "_order" in spark.read.table(table).columns:
+        return _stored(spark, table, SILVER_STATE)
+    order = F.struct(F.col("ingestion_timestamp").alias("landed_at"), F.lit(None).cast("string").alias("source_file"),
+                     F.lit(None).cast("int").alias("line_no"))
+    return catalog.scan_table(spark, table).withColumn("_order", order).select(*SILVER_STATE.fieldNames())
+
+
 def merge_customers(spark: SparkSession, table: str, batch_rows: DataFrame,
                     now: datetime | None = None) -> DataFrame:
     """Upsert a batch of landed rows into the cleansed table in one atomic step.
 
     An incoming row replaces the stored one only when it is later by
     (landed_at, source_file, line_no); an equal record leaves the stored row.
+    ``table`` may come from ``cleanse.cleanse_customers``: its rows then have a load
+    time only, and a record of the same load replaces them.
     Returns one row per valid key of the batch with its action: 'inserted',
     'updated' or 'unchanged'.
     """
     ensure_checkpoint_dir(spark)
     incoming = cleanse.cleanse_with_order(batch_rows, now or datetime.now(timezone.utc)).alias("i")
-    stored = _stored(spark, table, SILVER_STATE).alias("s")
+    stored = _stored_customers(spark, table).alias("s")
     both = stored.join(incoming, F.col("s.customer_id") == F.col("i.customer_id"), "full_outer")
     take_new = F.col("s.customer_id").isNull() | (
         F.col("i.customer_id").isNotNull() & (F.col("i._order") > F.col("s._order")))
@@ -97,7 +108,7 @@ def merge_customers(spark: SparkSession, table: str, batch_rows: DataFrame,
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
     """The cleansed customers held by an upsert table."""
-    return _stored(spark, table, SILVER_STATE).drop("_order")
+    return _stored_customers(spark, table).drop("_order")
 
 
 def run_silver_stream(spark: SparkSession, rows_stream: DataFrame, table: str,

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from refinery.operators import cleanse
 from refinery.session import new_namespace
 from refinery.sources import catalog
 from refinery.streaming import jobs
@@ -32,6 +33,16 @@ def test_upserts_keep_the_latest_record(spark):
     assert len(got) == 199 and got[7].customer_name == "new" and got[7].email is None
 
 
+def test_a_batch_is_merged_into_a_table_built_by_a_whole_cleansing(spark):
+    table = f"{new_namespace(spark)}.silver_customers"
+    rows = _rows(spark, [("1", "a", None, None, "a.csv", 2, T1), ("2", "b", None, None, "a.csv", 3, T0)])
+    catalog.replace_table(cleanse.cleanse_customers(rows, T1), table)
+    batch = _rows(spark, [("1", "late", None, None, "b.csv", 2, T0), ("2", "new", None, None, "b.csv", 3, T1), ("3", "c", None, None, "b.csv", 4, T0)])
+    actions = dict(jobs.merge_customers(spark, table, batch, T1).collect())
+    assert actions == {1: "unchanged", 2: "updated", 3: "inserted"}
+    assert {r.customer_id: r.customer_name for r in jobs.read_silver(spark, table).collect()} == {1: "a", 2: "new", 3: "c"}
+
+
 def test_appends_skip_stored_loads_and_replace_a_replayed_batch(spark):
     table = f"{new_namespace(spark)}.bronze_customers"
     load = [("1", "a", None, None, "a.csv", 2, T0), ("2", "b", None, None, "a.csv", 3, T0)]
