@@ -55,7 +55,17 @@ class PrefixCounter:
         self.tokens = model["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.tokens)
+        self.kinds: dict[str, int] = {}  # 1: can go on, 2: can end a word
+        for token in self.tokens:
+            body = token.removesuffix(self.end)
+            self.kinds[body] = self.kinds.get(body, 0) | (1 if body == token else 2)
+        # Lengths of the tokens that end with the same three letters, or are as short themselves.
+        self.short = (1, 2, 3)
+        lengths: dict[str, set[int]] = {}
+        for body in self.kinds:
+            if len(body) > 3:
+                lengths.setdefault(body[-3:], {1, 2, 3}).add(len(body))
+        self.lengths = {end: tuple(sorted(found)) for end, found in lengths.items()}
         self.specials = [t["content"] for t in spec["added_tokens"]]
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.split_specials = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")")
@@ -64,11 +74,7 @@ class PrefixCounter:
         self.agreed: dict[tuple[str, str], bool] = {}
         self.known: dict[str, list[tuple[str, int, int]]] = {}  # states of words that begin so
         self.words: dict[str, list[int]] = {}  # tokens of every prefix of short words
-        self.kinds: dict[str, int] = {}  # 1: can go on, 2: can end a word
-        for token in self.tokens:
-            body = token.removesuffix(self.end)
-            self.kinds[body] = self.kinds.get(body, 0) | (1 if body == token else 2)
-        self.pieces = chunks.Remembered(self._steps)
+        self.pieces = chunks.Remembered(self._steps, limit=250_000)
 
     @classmethod
     def of(cls, path: str) -> "PrefixCounter":
@@ -109,7 +115,10 @@ class PrefixCounter:
         """
         size = len(states)
         last, inner, ended = "", 0, 0
-        for start in range(max(0, size - self.longest), size):
+        for length in self.lengths.get(letters[max(0, size - 3) : size], self.short):
+            if length > size:
+                continue
+            start = size - length
             part = letters[start:size]
             kind = self.kinds.get(part)
             if kind is None:
@@ -188,6 +197,9 @@ class PrefixCounter:
         if "<|" not in text:
             folded = text.lower() if text.isascii() else self._folded(text)
             if text.isascii() or len(folded) == len(text) and unicodedata.is_normalized("NFC", text):
+                word = folded.lstrip()
+                if word.isalpha():  # most pieces are one word
+                    return [0] * (len(folded) - len(word)) + self.word(word)
                 return self._plain(folded)[0]
         counts, last = [0], 0
         for part in self.split_specials.split(text):
