@@ -11,7 +11,7 @@ from refinery.functions.keys import int_key, key_reject_reason
 from refinery.functions.rules import Rule, category, release_tier
 from refinery.functions.text import clean_email, clean_name, clean_phone, ellipsize
 from refinery.operators import checks, cleanse, coverage, digest, extract, profile
-from refinery.operators.clusters import duplicate_clusters
+from refinery.operators.clusters import contact_edges, duplicate_clusters
 from refinery.operators.ranking import global_rank
 from refinery.sources import catalog
 
@@ -246,6 +246,14 @@ def test_duplicate_clusters_follow_chains_and_hot_groups(spark):
     assert 5 not in got and 6 not in got and 7 not in got
 
 
+def test_only_keys_with_shared_contacts_are_linked(spark):
+    # Made-up cleansed contacts; '7' is an email of one customer and a phone of another.
+    rows = [(3, "a@x.test", "100"), (1, "a@x.test", "100"), (2, "b@x.test", "100"), (4, "7", None), (5, "", "7"), (5, "", "7")]
+    silver = spark.createDataFrame(rows, "customer_id int, email string, phone string")
+    edges = contact_edges(silver, "customer_id", ("email", "phone"))
+    assert {tuple(r) for r in edges.collect()} == {(3, 1), (2, 1)}
+
+
 def test_a_chain_of_5000_keys_converges_in_few_rounds(spark, monkeypatch):
     import random
 
