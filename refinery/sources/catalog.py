@@ -10,6 +10,8 @@ and clean-up outside the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,9 +70,11 @@ def restore_table(spark: SparkSession, table: str) -> None:
         _rename(spark, _set_aside(table), table)
 
 
-def replace_table(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> str:
+def replace_table(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT, files_only: Sequence[str] = ()) -> str:
     """Replace rows and schema of ``table`` (created when absent); returns the new location.
 
+    The files have the columns ``files_only`` too, the table has not.
+
     The rows are written to a new folder first.  Only then does the catalog entry
     change, so a failed write leaves the old rows and schema readable.  With another
     schema the old entry is set aside until the new one exists, and comes back if
@@ -80,7 +84,7 @@ def replace_table(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> str:
     spark = df.sparkSession
     location = fresh_location(spark, table)
     df.write.format(fmt).save(location)
-    stored = spark.read.format(fmt).load(location).schema
+    stored = spark.read.format(fmt).load(location).drop(*files_only).schema
     restore_table(spark, table)
     if table_exists(spark, table) and _shape(spark.read.table(table).schema) == _shape(stored):
         relocate_table(spark, table, location)

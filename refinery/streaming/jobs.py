@@ -89,7 +89,6 @@ def merge_customers(spark: SparkSession, table: str, batch_rows: DataFrame,
     Returns one row per valid key of the batch with its action: 'inserted',
     'updated' or 'unchanged'.
     """
-    ensure_checkpoint_dir(spark)
     incoming = cleanse.cleanse_with_order(batch_rows, now or datetime.now(timezone.utc)).alias("i")
     stored = _stored_customers(spark, table).alias("s")
     both = stored.join(incoming, F.col("s.customer_id") == F.col("i.customer_id"), "full_outer")
@@ -101,9 +100,10 @@ def merge_customers(spark: SparkSession, table: str, batch_rows: DataFrame,
                           .when(F.col("s.customer_id").isNull(), F.lit("inserted"))
                           .when(take_new, F.lit("updated"))
                           .otherwise(F.lit("unchanged")).alias("_action"))
-    merged = merged.checkpoint(eager=True)
-    catalog.replace_table(merged.drop("_action"), table)
-    return merged.where(F.col("_action").isNotNull()).select("customer_id", F.col("_action").alias("action"))
+    # The new files hold the actions as well, so the join runs once and its rows are written once.
+    written = spark.read.format(catalog.DEFAULT_FORMAT).load(
+        catalog.replace_table(merged, table, files_only=["_action"]))
+    return written.where(F.col("_action").isNotNull()).select("customer_id", F.col("_action").alias("action"))
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:

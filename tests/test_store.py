@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.operators import cleanse
@@ -84,3 +85,15 @@ def test_old_rows_stay_readable_when_a_new_schema_fails(spark, monkeypatch):
     catalog.replace_table(other, table)
     assert catalog.scan_table(spark, table).columns == ["id", "extra"]
     assert not catalog.table_exists(spark, f"{table}__replaced")
+
+
+def test_a_merge_stores_its_rows_once(spark, monkeypatch):
+    table = f"{new_namespace(spark)}.silver_customers"
+    monkeypatch.delattr(DataFrame, "checkpoint")
+    monkeypatch.delattr(type(spark.range(1)), "checkpoint", raising=False)
+    jobs.merge_customers(spark, table, _rows(spark, [("7", "old", None, None, "a.csv", 1, T0)]), T0)
+    actions = jobs.merge_customers(spark, table, _rows(spark, [("7", "new", None, None, "b.csv", 1, T1)]), T1)
+    jobs.merge_customers(spark, table, _rows(spark, [("8", "other", None, None, "b.csv", 2, T1)]), T1)
+    assert [tuple(r) for r in actions.collect()] == [(7, "updated")]  # whatever was merged since
+    assert spark.read.table(table).columns == jobs.SILVER_STATE.fieldNames()
+    assert {r.customer_name for r in jobs.read_silver(spark, table).collect()} == {"new", "other"}
