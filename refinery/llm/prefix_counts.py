@@ -197,7 +197,7 @@ class PrefixCounter:
         if "<|" not in text:
             folded = text.lower() if text.isascii() else self._folded(text)
             if text.isascii() or len(folded) == len(text) and unicodedata.is_normalized("NFC", text):
-                word = folded.lstrip()
+                word = folded.lstrip(" \t\n\v\f\r")  # U+001C to U+001F are tokens, not white space
                 if word.isalpha():  # most pieces are one word
                     return [0] * (len(folded) - len(word)) + self.word(word)
                 return self._plain(folded)[0]

@@ -65,6 +65,14 @@ def test_token_counts_inside_contractions_specials_and_composed_characters():
         assert found == [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)], text
 
 
+def test_separator_characters_before_a_word_are_counted():
+    path = tokenizer_file("word_bpe_49k.json")
+    library, counter = Tokenizer.from_file(path), prefix_counts.PrefixCounter(path)
+    for text in ("\x1cthe", "\n\x1dthe", "\x1e", " \x1f the", "\x85the", "\u3000the"):
+        found = prefix_counts.tokens_at(counter.steps(pa.array([text]))[0]).tolist()
+        assert found == [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)], text
+
+
 def test_a_word_of_a_hundred_thousand_letters_is_counted():
     path = tokenizer_file("word_bpe_49k.json")
     random.seed(3)
