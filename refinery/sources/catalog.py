@@ -20,6 +20,9 @@ from refinery.session import new_work_dir
 
 DEFAULT_FORMAT = "parquet"
 
+MAX_SCAN_TASKS = "spark.sql.files.maxPartitionNum"
+SCAN_TASKS_PER_CORE = 16
+
 
 class SchemaChangeError(ValueError):
     """A write would change the columns, types or column order of a table."""
@@ -169,8 +172,20 @@ def compact_table(spark: SparkSession, source: DataFrame, dest: str, fmt: str =
     The ``rebalance`` hint lets adaptive execution size the output partitions to
     its advisory partition size, so the file count follows the data volume and
     not the number of input files.  Never write over the table being read.
+
+    Spark reads only a few small files in a task, and each task sends rows to every
+    output partition, so the work would grow faster than the table.  For the time of
+    the write, the session therefore deals the files to a bounded number of tasks.
     """
-    source.hint("rebalance").write.format(fmt).mode("errorifexists").save(dest)
+    conf = source.sparkSession.conf
+    before = conf.get(MAX_SCAN_TASKS, None)
+    if before is None:
+        conf.set(MAX_SCAN_TASKS, SCAN_TASKS_PER_CORE * source.sparkSession.sparkContext.defaultParallelism)
+    try:
+        source.hint("rebalance").write.format(fmt).mode("errorifexists").save(dest)
+    finally:
+        if before is None:
+            conf.unset(MAX_SCAN_TASKS)
 
 
 def file_count(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> int:

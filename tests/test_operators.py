@@ -313,6 +313,25 @@ def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(dest).collect())) == sorted(map(tuple, spark.read.parquet(src).collect()))
 
 
+def test_compaction_reads_many_small_files_in_few_tasks(spark, tmp_path):
+    src, dest = str(tmp_path / "src"), str(tmp_path / "dest")
+    spark.range(300).repartition(300).write.parquet(src)
+    context = spark.sparkContext
+    most = catalog.SCAN_TASKS_PER_CORE * context.defaultParallelism
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # a task for each file, unless it is bounded
+    context.setJobGroup("compaction", "compaction")
+    try:
+        catalog.compact_table(spark, spark.read.parquet(src), dest)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("compaction") for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= most < 300
+    assert spark.conf.get(catalog.MAX_SCAN_TASKS, None) is None
+    assert sorted(r.id for r in spark.read.parquet(dest).collect()) == list(range(300))
+
+
 def test_deprecation_entries(spark):
     # Made-up entries of two feeds.
     rows = [("f", 2025, 5, 1, "Legacy runtime is deprecated", "x", "d", "Other", 3, "u1"),
