@@ -29,6 +29,9 @@ from refinery.session import new_work_dir
 
 END_OF_DOCUMENT = 0
 
+# Pieces of text that are encoded together.
+JOINED_PIECES = 256
+
 
 class Encoder:
     """Encodes texts with a tokenizers file; made once in each Python worker."""
@@ -40,6 +43,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Byte-level entries have a character for each byte; added tokens stand as they are.
+        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab().items()}
+        sizes |= {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.sizes = np.zeros(max(sizes) + 1, np.int64)
+        self.sizes[list(sizes)] = list(sizes.values())
         self.pieces = chunks.Remembered(self._encode)
 
     @classmethod
@@ -48,9 +56,34 @@ class Encoder:
             cls.made[path] = cls(path)
         return cls.made[path]
 
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
     def _encode(self, pieces: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        """The ids of each piece.
+
+        A call for every short piece costs more than its encoding.  Tokens never reach
+        from other characters into white space after them, so pieces are encoded many
+        at once, and the tokens' lengths tell where each piece ends.
+        """
+        out: list[bytes] = [b""] * len(pieces)
+        texts = [p.decode() for p in pieces]
+        joint, alone = [], []
+        for i, text in enumerate(texts):
+            (joint if text[0] in " \t\n\x0b\x0c\r" and not text[-1].isspace() else alone).append(i)
+        runs = [joint[a : a + JOINED_PIECES] for a in range(0, len(joint), JOINED_PIECES)]
+        for run, ids in zip(runs, self._ids(["".join([texts[i] for i in run]) for run in runs])):
+            token_ends, ends = np.cumsum(self.sizes[ids]), np.cumsum([len(pieces[i]) for i in run])
+            last = np.searchsorted(token_ends, ends)
+            if len(ids) != last[-1] + 1 or (token_ends[last] != ends).any():  # an added token took in white space
+                alone += run
+                continue
+            data, cuts = ids.tobytes(), [0, *(4 * (last + 1)).tolist()]
+            for i, a, b in zip(run, cuts, cuts[1:]):
+                out[i] = data[a:b]
+        for i, ids in zip(alone, self._ids([texts[i] for i in alone])):
+            out[i] = ids.tobytes()
+        return out
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text and the end-of-document id, as little-endian unsigned 32-bit integers."""

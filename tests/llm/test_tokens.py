@@ -131,3 +131,21 @@ def test_plan_uses_every_length_and_wastes_little():
             used[k] += n
     assert used == counts
     assert sum(k * n for k, n in counts.items()) > 0.99 * 1024 * sum(n for _, n in plan)
+
+
+def test_many_new_words_are_encoded_in_few_calls():
+    # Made-up words; the last texts hold a special token's string, odd white space and control characters.
+    texts = [" ".join(f"w{i * 7919 % 10_007}x{j}" for j in range(100)) for i in range(50)]
+    texts += ["a<|endoftext|> b <|endoftext|>\n c", "x \u2003 y\x1c z\x85 w", " \n", "日本 語\u3000 x é\t's"]
+    encoder = packing.Encoder(tokenizer_file("byte_bpe_50k.json"))
+    library, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, batch, **options):
+            given.extend(batch)
+            return library.encode_batch_fast(batch, **options)
+
+    encoder.tokenizer = Counting()
+    expected = [np.array([*library.encode(t, add_special_tokens=False).ids, 0], "<u4").tobytes() for t in texts]
+    assert encoder.encode(pa.array(texts)) == expected
+    assert len(given) < 200
