@@ -100,7 +100,10 @@ class Remembered:
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
                   most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most`` bytes of text; a longer text stands alone."""
+    """The same rows in batches of about ``most`` bytes of text; a longer text stands alone.
+
+    Python workers outlive their tasks, so memory that Arrow has no more use for is given back.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -109,3 +112,4 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges[:-1], edges[1:]):
             yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()

@@ -7,7 +7,9 @@ word, with a penalty for switching, so that a text falls into few spans; the
 document's language is the one that covers most of it.
 
 Sequences are counted in hashed buckets, so a model has a fixed size.  Scoring
-works on whole Arrow buffers, and on all texts of a batch at once.
+works on whole Arrow buffers, and on all texts of a batch at once; only the
+sequences, which take far more room than their text, are made for some words at
+a time.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ log = logging.getLogger(__name__)
 UNKNOWN = "und"
 GRAMS = (3, 4, 5)  # lengths of the byte sequences
 BITS = 16  # log2 of the buckets for each length
-BATCH_BYTES = 4 << 20  # of text at a time; the arrays for it take about forty times as much
+BATCH_BYTES = 4 << 20  # of text at a time
+BLOCK = 1 << 18  # sequences of each length at a time
 PAD = 8  # spaces between texts, more than the longest sequence
 
 # First byte of the first letter in UTF-8 -> script group.
@@ -55,40 +58,58 @@ _FOLD[65:91] = _FOLD[97:123] = np.arange(97, 123)
 class Words(NamedTuple):
     """The words of some texts, in order."""
 
-    first: np.ndarray  # offset of each word in ``buckets``
+    data: np.ndarray  # bytes of the texts, with spaces for all that is no letter and between texts
+    first: np.ndarray  # where in ``data`` the space before each word is
     size: np.ndarray  # bytes
     script: np.ndarray
-    buckets: list[np.ndarray]  # by length: the bucket of each sequence that starts in a word or at the space before
     bounds: np.ndarray  # text i has words bounds[i]:bounds[i + 1]
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Cut texts into runs of letters and hash the byte sequences in them."""
+    """Cut texts into runs of letters."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     base, size = offsets[0], int(offsets[-1] - offsets[0])
     # Spaces around every text keep its sequences apart from its neighbours'.
+    gaps = offsets - base + np.arange(len(texts) + 1) * PAD
     data = np.full(size + PAD * (len(texts) + 1), 32, np.uint8)
     if size:
-        shift = np.repeat(np.arange(1, len(texts) + 1) * PAD, np.diff(offsets))
-        data[np.arange(size) + shift] = _FOLD[np.frombuffer(texts.buffers()[2], np.uint8)[base : base + size]]
+        inside = np.ones(len(data), bool)
+        inside[gaps[:, None] + np.arange(PAD)] = False
+        data[inside] = _FOLD[np.frombuffer(texts.buffers()[2], np.uint8)[base : base + size]]
     space = data == 32
     first = np.flatnonzero(space[:-1] & ~space[1:])
     last = np.flatnonzero(~space[:-1] & space[1:])
-    sizes = last - first
-    # Only positions inside words, and the space before each, start a sequence.
-    ends = np.cumsum(sizes + 1)
-    at = np.repeat((first - (ends - sizes - 1)).astype(np.int32), sizes + 1)
-    at += np.arange(len(at), dtype=np.int32)
-    buckets = []
-    rolling = np.zeros(len(at), np.uint32)
-    for k in range(max(GRAMS)):
-        rolling = (rolling + data[at + k]) * np.uint32(0x9E3779B1)
-        rolling ^= rolling >> np.uint32(15)
-        if k + 1 in GRAMS:
-            buckets.append((rolling >> np.uint32(32 - BITS)).astype(np.uint16))
-    bounds = np.searchsorted(first, np.append(offsets[:-1] - base + np.arange(len(texts)) * PAD, len(data)))
-    return Words(ends - sizes - 1, sizes, SCRIPT[data[first + 1]], buckets, bounds)
+    bounds = np.searchsorted(first, np.append(gaps[:-1], len(data)))
+    return Words(data, first, last - first, SCRIPT[data[first + 1]], bounds)
+
+
+class Sequences(NamedTuple):
+    """The byte sequences that start in some words or at the space before each."""
+
+    words: slice
+    first: np.ndarray  # offset of each of these words in ``buckets``
+    buckets: list[np.ndarray]  # by length: the bucket of each sequence
+
+
+def hashed_sequences(words: Words) -> Iterator[Sequences]:
+    """The sequences of all words, about ``BLOCK`` of each length at a time."""
+    sizes = words.size + 1
+    ends = np.cumsum(sizes)
+    edges = np.unique([0, *np.searchsorted(ends, np.arange(BLOCK, sizes.sum(), BLOCK)), len(sizes)])
+    for a, b in zip(edges[:-1], edges[1:]):
+        first = ends[a:b] - sizes[a:b]
+        first -= first[0]
+        at = np.repeat(words.first[a:b] - first, sizes[a:b])
+        at += np.arange(len(at))
+        buckets = []
+        rolling = np.zeros(len(at), np.uint32)
+        for k in range(max(GRAMS)):
+            rolling = (rolling + words.data[at + k]) * np.uint32(0x9E3779B1)
+            rolling ^= rolling >> np.uint32(15)
+            if k + 1 in GRAMS:
+                buckets.append((rolling >> np.uint32(32 - BITS)).astype(np.uint16))
+        yield Sequences(slice(a, b), first, buckets)
 
 
 class Model(NamedTuple):
@@ -115,11 +136,13 @@ def train(docs: DataFrame, sample_docs: int = 40_000) -> Model:
             langs = batch.column("lang").to_pylist()
             names = sorted(set(langs))
             owner = np.repeat(np.array([names.index(x) for x in langs], np.int16), np.diff(words.bounds))
-            grams = np.repeat(owner, words.size + 1)
-            for i, name in enumerate(names):
-                seen = np.concatenate([np.bincount(b[grams == i], minlength=1 << BITS) for b in words.buckets]
-                                      + [np.bincount(words.script[owner == i], minlength=len(_NAMES))])
-                totals[name] = totals.get(name, 0) + seen
+            for part in hashed_sequences(words):
+                owners, scripts = owner[part.words], words.script[part.words]
+                grams = np.repeat(owners, words.size[part.words] + 1)
+                for i in np.unique(owners):
+                    seen = np.concatenate([np.bincount(b[grams == i], minlength=1 << BITS) for b in part.buckets]
+                                          + [np.bincount(scripts[owners == i], minlength=len(_NAMES))])
+                    totals[names[i]] = totals.get(names[i], 0) + seen
         for name, seen in totals.items():
             used = np.flatnonzero(seen)
             yield pa.RecordBatch.from_pydict({
@@ -175,12 +198,13 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nd
 
 def word_scores(words: Words, model: Model) -> np.ndarray:
     """Log-likelihood of each word in each language, relative to the best; other scripts' languages are out."""
-    if not len(words.first):
-        return np.zeros((0, len(model.languages)), np.float32)
-    scores = sum(np.add.reduceat(model.scores[i << BITS : (i + 1) << BITS][b], words.first, axis=0)
-                 for i, b in enumerate(words.buckets))
+    scores = np.empty((len(words.first), len(model.languages)), np.float32)
+    for part in hashed_sequences(words):
+        scores[part.words] = sum(np.add.reduceat(model.scores[i << BITS : (i + 1) << BITS][b], part.first, axis=0)
+                                 for i, b in enumerate(part.buckets))
     possible = model.scripts[words.script]
-    return np.where(possible | ~possible.any(axis=1, keepdims=True), scores, np.float32(-1e4))
+    scores[~possible & possible.any(axis=1, keepdims=True)] = -1e4
+    return scores
 
 
 SPAN = pa.struct([("language", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])

@@ -32,6 +32,8 @@ END_OF_DOCUMENT = 0
 # Pieces of text that are encoded together.
 JOINED_PIECES = 256
 
+BATCH_BYTES = 4 << 20  # of text at a time
+
 
 class Encoder:
     """Encodes texts with a tokenizers file; made once in each Python worker."""
@@ -105,7 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 1024) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = Encoder.of(tokenizer_file), TaskContext.get().partitionId()
         seen = [0] * (window + 1)
-        for batch in chunks.small_batches(batches):
+        for batch in chunks.small_batches(batches, most=BATCH_BYTES):
             rows: dict[str, list] = {c: [] for c in ("start", "length", "doc_tokens", "part", "nth", "token_ids")}
             owner = []
             for i, ids in enumerate(encoder.encode(batch.column("text"))):

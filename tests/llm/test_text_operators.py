@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from refinery.llm import languages, licenses, quality_rules
@@ -120,6 +123,19 @@ def test_mixed_text_falls_into_spans(spark):
     assert all((got[i].language, got[i].share, got[i].spans) == ("und", 0.0, []) for i in (2, 3, 4))
 
 
+def test_language_scoring_takes_little_more_memory_than_its_text():
+    texts = pa.array([PROSE * 50] * 250)
+    grams, scripts = languages.BUCKETS - len(languages._NAMES), len(languages._NAMES)
+    model = languages.Model(["de", "en"], np.zeros((grams, 2), np.float32), np.ones((scripts, 2), bool))
+    tracemalloc.start()
+    try:
+        languages.describe(texts, pa.array([True] * len(texts)), model, 12.0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
+
+
 def test_language_filter_on_odd_documents(odd_documents, no_documents):
     model = languages.train(odd_documents)
     kept = languages.keep_identified(odd_documents, model)
